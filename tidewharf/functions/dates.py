@@ -36,11 +36,6 @@ def hours_between(start: Column, end: Column) -> Column:
     return (F.unix_seconds(end) - F.unix_seconds(start)) / SECONDS_PER_HOUR
 
 
-def week_start(day: Column) -> Column:
-    """The Monday of the day's week."""
-    return F.date_sub(day, F.weekday(day))
-
-
 def date_key(day: Column) -> Column:
     """The day as the integer ``yyyyMMdd``, which keys the calendar dimension."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewharf.plans.catalog import BRONZE, QUALITY_LOG, TABLES, layer_of, short_name
 from tidewharf.plans.run import Run
 from tidewharf.session import side_by_side
-from tidewharf.sources.extracts import read_extract, read_quality_log
+from tidewharf.sources.extracts import extract_path, read_extract, read_quality_log
 from tidewharf.sources.landing import add_lineage
 from tidewharf.sources.tables import append_log, read_log, read_table, write_table
 
@@ -78,7 +78,8 @@ class Extracts:
         if table in BRONZE:
             entity = short_name(table)
             raw = read_extract(self.spark, self.folder, entity)
-            return add_lineage(raw, entity, F.lit(self.run.started_at))
+            path = extract_path(self.folder, entity)
+            return add_lineage(raw, entity, F.lit(self.run.started_at), path)
         return TABLES[table].build(self)
 
     def store(self, warehouse: Warehouse, tables: Iterable[str]) -> None:

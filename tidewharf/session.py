@@ -21,8 +21,8 @@ MAX_CONCURRENT_JOBS = 9
 
 
 def build_session(app_name: str = "tidewharf") -> SparkSession:
-    """A session for command-line runs. Master and sizes come from spark-submit."""
-    return (
+    """The running session, or a new one. Master and sizes come from spark-submit."""
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

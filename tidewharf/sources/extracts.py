@@ -15,15 +15,20 @@ from tidewharf.sources.schemas import (
 FULL_EXTRACT_SUFFIX = "_full.csv"
 
 
+def extract_path(folder: str, name: str) -> str:
+    """The file, or folder of files, that holds a table."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_extract(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """The entity's raw rows, in its declared columns."""
-    return spark.read.schema(entity_schema(entity)).parquet(f"{folder}/{entity}.parquet")
+    return spark.read.schema(entity_schema(entity)).parquet(extract_path(folder, entity))
 
 
 def read_extract_with_source(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """The raw rows and ``source_file``, which is null for an entity that has a single extract."""
     schema = f"{entity_schema(entity)}, source_file STRING"
-    return spark.read.schema(schema).parquet(f"{folder}/{entity}.parquet")
+    return spark.read.schema(schema).parquet(extract_path(folder, entity))
 
 
 def stream_extracts(spark: SparkSession, inbox: str, entity: str, **options: object) -> DataFrame:
@@ -42,10 +47,10 @@ def is_full_row() -> Column:
 
 def read_booking_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the booking files that agents sent."""
-    return spark.read.schema(CSV_LINES_SCHEMA).parquet(f"{folder}/booking_csv_lines.parquet")
+    return spark.read.schema(CSV_LINES_SCHEMA).parquet(extract_path(folder, "booking_csv_lines"))
 
 
 def read_quality_log(spark: SparkSession, folder: str) -> DataFrame:
     """The check results of earlier loads."""
     schema = text_schema(QUALITY_LOG_COLUMNS)
-    return spark.read.schema(schema).parquet(f"{folder}/quality_log.parquet")
+    return spark.read.schema(schema).parquet(extract_path(folder, "quality_log"))

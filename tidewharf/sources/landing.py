@@ -57,14 +57,17 @@ def stream_landing(
     )
 
 
-def add_lineage(scan: DataFrame, entity: str, ingested_at: Column) -> DataFrame:
-    """Record when the rows of a file scan were ingested and which file each came from."""
+def add_lineage(
+    scan: DataFrame, entity: str, ingested_at: Column, source_path: str | None = None
+) -> DataFrame:
+    """Record when rows were ingested and where from: by default, the file that each was in."""
     day = utc_day(ingested_at)
+    path = F.lit(source_path) if source_path else F.col("_metadata.file_path")
     return scan.select(
         "*",
         ingested_at.alias("_bronze_ingested_at"),
         F.lit(entity).alias("_source_object"),
-        F.col("_metadata.file_path").alias("_source_path"),
+        path.alias("_source_path"),
         F.year(day).alias("_bronze_year"),
         F.month(day).alias("_bronze_month"),
     )
