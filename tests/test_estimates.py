@@ -52,11 +52,16 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, source_dir):
             assert value in ordered[max(first - 1, 0) : last]
 
 
-def test_hot_keys_are_exactly_those_above_one_percent(spark, source_dir):
-    exact = " UNION ALL ".join(
+def test_hot_keys_include_all_above_one_percent_and_none_below_half(spark, source_dir):
+    counts = " UNION ALL ".join(
         f"""SELECT '{table}', '{column}', {column}, count(*) AS n, sum(count(*)) OVER () AS whole
-        FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} QUALIFY n * 100 > whole"""
+        FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} QUALIFY n * 200 >= whole"""
         for table, columns in WATCHED_KEYS.items()
         for column in columns
     )
-    assert rows(estimates.approx_hot_keys(spark, source_dir)) == sql_rows(exact, source_dir)
+    exact = {row[:3]: row[3:] for row in sql_rows(counts, source_dir)}
+    found = {row[:3]: row[3:] for row in rows(estimates.approx_hot_keys(spark, source_dir))}
+    assert {key for key, (n, whole) in exact.items() if n * 100 > whole} <= set(found) <= set(exact)
+    for key, (estimate, total) in found.items():
+        assert total == exact[key][1]
+        assert abs(estimate - exact[key][0]) * 400 <= total

@@ -92,11 +92,13 @@ def test_frequent_values_are_found_among_many_rare_ones_and_nulls(spark):
         F.when(number % 10 > 0, None)
         .when(number % 900 == 0, "scattered")
         .when(number >= 197_000, "only at the end")
-        .when(number % 1300 == 0, "nearly")
+        .when(number % 2030 == 0, "under half the share")
         .otherwise(number.cast("string"))
     )
     df = spark.range(200_000, numPartitions=7).select(value.alias("value"))
     counts = Counter(value for (value,) in rows(df) if value is not None)
-    assert rows(frequent_values(df, "value", 0.01)) == [
-        (name, counts[name], 20_000) for name in ("only at the end", "scattered")
-    ]
+    found = rows(frequent_values(df, ["value"], 0.01), "key_value", "approx_rows", "total_rows")
+    assert [row[0] for row in found] == ["only at the end", "scattered"]
+    for name, estimate, total in found:
+        assert total == 20_000
+        assert abs(estimate - counts[name]) <= 0.0025 * total

@@ -12,7 +12,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from tidewharf.plans.load import LoadFailed, load_warehouse
+from tidewharf.plans.load import STEPS, LoadFailed, load_warehouse
 from tidewharf.plans.warehouse import Warehouse
 from tidewharf.quality.checks import QualityGateError, require_no_fatal
 from tidewharf.quality.log import verdict_by_layer
@@ -80,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--landing", required=True, help="folder with one subfolder per entity")
     load.add_argument("--warehouse", required=True)
     load.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
+    load.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS, help="default: all")
     load.set_defaults(command=_load)
 
     check = commands.add_parser("check", help="run and log the quality checks on a warehouse")
@@ -98,7 +99,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _load(options: argparse.Namespace) -> None:
-    print(load_warehouse(build_session(), options.landing, options.warehouse, options.run_date))
+    folders = (options.landing, options.warehouse)
+    print(load_warehouse(build_session(), *folders, options.run_date, options.steps))
 
 
 def _check(options: argparse.Namespace) -> None:

@@ -1,6 +1,6 @@
 """Ready-to-run jobs. Each takes a session and a source folder and returns a DataFrame.
 
-The source is a folder of Parquet extracts. Jobs that only read also accept a loaded warehouse.
+The source is a folder of Parquet extracts, or a loaded warehouse, whose stored layers are used.
 Jobs that store something take ``warehouse_dir`` or ``model_dir``; without one they write to a
 scratch folder that lasts as long as the application.
 

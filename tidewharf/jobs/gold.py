@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewharf.jobs.inputs import REPORTING_DAY, build_table, build_tables, open_source
-from tidewharf.plans.catalog import AUDIT_COLUMNS, DIMENSIONS, FACT_GRAINS, FACTS
+from tidewharf.plans.catalog import AUDIT_COLUMNS, DIMENSIONS, FACTS
 from tidewharf.plans.summaries import dimensions_summary, facts_summary
-from tidewharf.plans.warehouse import Extracts
-from tidewharf.quality.integrity import warn_of_duplicates
+from tidewharf.plans.warehouse import PartialBuild
+from tidewharf.quality.integrity import report_duplicates
 from tidewharf.reports import calendar
 
 
@@ -21,7 +21,7 @@ def gold_dimensions_build(
     today: date = REPORTING_DAY,
 ) -> DataFrame:
     """Replace the six dimensions and report their stored sizes and keys."""
-    stored = build_tables(spark, source_dir, warehouse_dir, [*DIMENSIONS], today=today)
+    stored = build_tables(spark, source_dir, warehouse_dir, DIMENSIONS, today=today)
     return dimensions_summary(stored)
 
 
@@ -66,14 +66,20 @@ def gold_facts_build(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace the three facts and profile their grain, key resolution, delays and breaches."""
-    return facts_summary(_build_facts(spark, source_dir, warehouse_dir, [*FACTS]))
+    return facts_summary(_build_facts(spark, source_dir, warehouse_dir, *FACTS))
 
 
 def fact_bookings(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Publish bookings, tied to the account, vessel and port versions of their booking day."""
-    return _build_fact(spark, source_dir, warehouse_dir, "gold.fact_bookings")
+    """Publish bookings, tied to the account, vessel and port versions of their booking day.
+
+    Booking ids that occur more than once are listed in ``findings/repeated_bookings``.
+    """
+    build = _build_facts(spark, source_dir, warehouse_dir, "gold.fact_bookings")
+    fact = build.read("gold.fact_bookings")
+    report_duplicates(build.warehouse, "repeated_bookings", fact, "booking_id")
+    return fact.drop(*AUDIT_COLUMNS)
 
 
 def fact_cargo_events(
@@ -89,8 +95,8 @@ def fact_cases(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 
 
 def _build_facts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None, facts: list[str]
-) -> Extracts:
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, *facts: str
+) -> PartialBuild:
     """Store the facts' dimensions first, so that every key in a fact comes from a stored row."""
     needed = [table for table in DIMENSIONS if any(table in FACTS[fact].inputs for fact in facts)]
     return build_tables(spark, source_dir, warehouse_dir, needed, facts)
@@ -99,9 +105,7 @@ def _build_facts(
 def _build_fact(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, fact: str
 ) -> DataFrame:
-    rows = _build_facts(spark, source_dir, warehouse_dir, [fact]).read(fact)
-    warn_of_duplicates(rows, FACT_GRAINS[fact], fact)
-    return rows.drop(*AUDIT_COLUMNS)
+    return _build_facts(spark, source_dir, warehouse_dir, fact).read(fact).drop(*AUDIT_COLUMNS)
 
 
 def bookings_in_date_range(

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tidewharf.jobs.inputs import build_tables, cleaned, open_source
 from tidewharf.model.histories import ACCOUNTS
 from tidewharf.operators.history import build_history, compact_history, snapshot_as_of, versions_of
+from tidewharf.plans.bronze import traced_rows
 from tidewharf.plans.catalog import AUDIT_COLUMNS, HISTORY, history_table
 from tidewharf.plans.summaries import histories_summary
 from tidewharf.quality.integrity import verify_history
 from tidewharf.reports import accounts
-from tidewharf.sources.extracts import is_full_row, read_extract_with_source
+from tidewharf.session import cut_lineage
+from tidewharf.sources.extracts import is_full_row
 
 SNAPSHOT_DAY = date(2023, 10, 1)
 
@@ -24,7 +26,7 @@ def scd2_build_all(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the histories of accounts, vessels and ports, and count what was stored."""
-    return histories_summary(build_tables(spark, source_dir, warehouse_dir, [*HISTORY]))
+    return histories_summary(build_tables(spark, source_dir, warehouse_dir, HISTORY))
 
 
 def scd2_accounts(
@@ -49,9 +51,9 @@ def scd2_ports(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 def _rebuild(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, entity: str
 ) -> DataFrame:
-    source = build_tables(spark, source_dir, warehouse_dir, [history_table(entity)])
-    verify_history(source, entity)
-    return source.read(history_table(entity)).drop(*AUDIT_COLUMNS)
+    build = build_tables(spark, source_dir, warehouse_dir, [history_table(entity)])
+    verify_history(build.warehouse, entity)
+    return build.read(history_table(entity)).drop(*AUDIT_COLUMNS)
 
 
 def scd2_accounts_changes_only(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,8 +94,8 @@ def account_versions_lookup(
     """All versions of the given accounts; by default, of those named in the change extracts."""
     (states,) = cleaned(spark, source_dir, "accounts")
     if account_ids is None:
-        changes = read_extract_with_source(spark, source_dir, "accounts").where(~is_full_row())
-        states = versions_of(states, changes.select("account_id"))
+        changes = traced_rows(open_source(spark, source_dir), "accounts").where(~is_full_row())
+        states = versions_of(states, cut_lineage(changes.select("account_id").distinct()))
     else:
         states = states.where(F.col("account_id").isin(*account_ids))
     return (

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewharf.plans.catalog import AUDIT_COLUMNS, Layers, silver_table
 from tidewharf.plans.run import Run
-from tidewharf.plans.warehouse import Extracts, Warehouse
+from tidewharf.plans.warehouse import Extracts, PartialBuild, Warehouse
 from tidewharf.session import scratch_folder
 from tidewharf.sources import files
 
@@ -39,15 +40,15 @@ def build_tables(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None,
-    *stages: list[str],
+    *stages: Collection[str],
     today: date = REPORTING_DAY,
-) -> Extracts:
-    """Store the tables of each stage in turn, and return the source that now reads them back."""
-    source = Extracts(spark, source_dir, Run(today))
-    warehouse = Warehouse(spark, output_folder(spark, warehouse_dir), source.run)
+) -> PartialBuild:
+    """Store the tables of each stage in turn. Later stages and the result read them back."""
+    source = open_source(spark, source_dir, today)
+    build = PartialBuild(source, Warehouse(spark, output_folder(spark, warehouse_dir), source.run))
     for tables in stages:
-        source.store(warehouse, tables)
-    return source
+        build.store(tables)
+    return build
 
 
 def build_table(
@@ -58,5 +59,5 @@ def build_table(
     today: date = REPORTING_DAY,
 ) -> DataFrame:
     """Store one table and return its stored rows without the audit columns."""
-    source = build_tables(spark, source_dir, warehouse_dir, [table], today=today)
-    return source.read(table).drop(*AUDIT_COLUMNS)
+    build = build_tables(spark, source_dir, warehouse_dir, [table], today=today)
+    return build.read(table).drop(*AUDIT_COLUMNS)

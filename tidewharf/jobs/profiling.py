@@ -8,7 +8,7 @@ from tidewharf.jobs.inputs import cleaned, open_source, output_folder
 from tidewharf.quality import integrity, profiles
 from tidewharf.sources import csv_lines
 from tidewharf.sources.extracts import read_booking_lines
-from tidewharf.sources.tables import write_table
+from tidewharf.sources.tables import read_table, write_table
 
 
 def landing_parse_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -20,10 +20,10 @@ def landing_file_audit(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count each booking file's damaged records and set them aside in ``quarantine/``."""
-    classified = csv_lines.classify_lines(read_booking_lines(spark, source_dir), "bookings")
+    lines = read_booking_lines(spark, source_dir)
     quarantine = f"{output_folder(spark, warehouse_dir)}/quarantine/booking_lines"
-    write_table(csv_lines.rejected_lines(classified), quarantine)
-    return csv_lines.audit_files(classified)
+    write_table(csv_lines.rejected_lines(lines, "bookings"), quarantine)
+    return csv_lines.audit_files(lines, read_table(spark, quarantine), "bookings")
 
 
 def profile_raw_bookings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,14 +28,16 @@ def quality_suite_run(
     today: date = REPORTING_DAY,
     stop_on_fatal: bool = False,
 ) -> DataFrame:
-    """Store all layers, run and log the 42 checks on them, and give a verdict per layer.
+    """Run and log the 42 checks on the stored layers, and give a verdict per layer.
 
-    With ``stop_on_fatal`` a fatal result raises instead, after it has been logged.
+    Extracts are first stored as a warehouse. With ``stop_on_fatal`` a fatal result raises, after
+    it has been logged.
     """
-    root = output_folder(spark, warehouse_dir)
-    stages = (catalog.BRONZE, catalog.SILVER, catalog.HISTORY, catalog.DIMENSIONS, catalog.FACTS)
-    source = build_tables(spark, source_dir, root, *map(list, stages), today=today)
-    results = suite.run_and_log(Warehouse(spark, root, source.run))
+    warehouse = open_source(spark, source_dir, today)
+    if not isinstance(warehouse, Warehouse):
+        build = build_tables(spark, source_dir, warehouse_dir, *catalog.STAGES, today=today)
+        warehouse = build.warehouse
+    results = suite.run_and_log(warehouse)
     if stop_on_fatal:
         require_no_fatal(results)
     return log.verdict_by_layer(results)

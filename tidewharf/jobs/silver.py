@@ -18,7 +18,7 @@ def silver_clean_all(
     today: date = REPORTING_DAY,
 ) -> DataFrame:
     """Replace all nine silver tables and report how many values each lost to the rules."""
-    return cleaning_summary(build_tables(spark, source_dir, warehouse_dir, [*SILVER], today=today))
+    return cleaning_summary(build_tables(spark, source_dir, warehouse_dir, SILVER, today=today))
 
 
 def clean_users(

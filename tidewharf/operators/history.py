@@ -197,8 +197,8 @@ def snapshot_as_of(history: DataFrame, day: date) -> DataFrame:
 
 
 def versions_of(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """All versions of the keys listed in a one-column frame."""
-    return history.join(keys.distinct(), keys.columns, "left_semi").select(history.columns)
+    """All versions of the keys listed, once each, in a one-column frame."""
+    return history.join(keys, keys.columns, "left_semi").select(history.columns)
 
 
 def history_summary(history: DataFrame, key: str) -> DataFrame:

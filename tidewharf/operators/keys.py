@@ -26,11 +26,16 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> D
     return _rows_per_key(child, column, "child_rows").join(known, "key_value", "left_anti")
 
 
-def key_cardinality(df: DataFrame, key: str) -> DataFrame:
-    """One row that tells exact repeats from further states of the same key."""
+def key_cardinality(df: DataFrame, key: str, *version: str) -> DataFrame:
+    """One row that tells exact repeats from further states of the same key.
+
+    Only the key, the ``version`` columns and a 64-bit hash of the row are shuffled. The hash has
+    to tell apart no more than the rows that agree in those columns.
+    """
     rows = F.col("rows")
+    content = F.xxhash64(*df.columns, *map(F.isnull, df.columns))
     return (
-        df.groupBy(df.columns)
+        df.groupBy(key, *version, content)
         .agg(F.count("*").alias("_copies"))
         .groupBy(key)
         .agg(F.sum("_copies").alias("rows"), F.count("*").alias("states"))

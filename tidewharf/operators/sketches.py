@@ -1,26 +1,35 @@
-"""Frequent values, found without shuffling a column's distinct values."""
+"""Frequent values, found in one pass without shuffling a column's distinct values."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The sketches of all input partitions are first merged in this many groups, not by one task.
+MERGE_GROUPS = 256
+
 
-def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values held by more than ``min_share`` of the column's non-null rows.
+def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
+    """Per text column, the values held by more than ``min_share`` of its non-null rows.
 
-    A first pass keeps a Misra-Gries summary of ``2 / min_share`` candidates, which cannot miss
-    such a value. A second pass counts just those, so ``key_rows`` and ``total_rows`` are exact.
+    A frequent-items sketch is sized to miscount by less than a quarter of ``min_share``, and
+    values are reported from three quarters of it. So none above ``min_share`` is missed, and none
+    below half of it is reported. ``total_rows`` is exact.
     """
-    values = df.select(F.col(column).alias("key_value")).dropna()
-    candidates = values.freqItems(["key_value"], min_share / 2).scalar()
-    candidate = F.when(F.array_contains(candidates, F.col("key_value")), F.col("key_value"))
-    counts = values.select(candidate.alias("key_value")).groupBy("key_value").count()
+    tracked, reported = math.ceil(12 / min_share), math.ceil(2 / min_share)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("key_value"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(reported))
     return (
-        counts.agg(
-            F.collect_list(F.struct("key_value", F.col("count").alias("key_rows"))).alias("found"),
-            F.sum("count").alias("total_rows"),
-        )
-        .select(F.inline("found"), "total_rows")
-        .where(F.isnotnull("key_value") & (F.col("key_rows") > F.col("total_rows") * min_share))
+        df.unpivot([], list(columns), "column_name", "key_value")
+        .dropna()
+        .groupBy("column_name", F.spark_partition_id() % MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("column_name")
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("total_rows"))
+        .select("column_name", F.inline("leaders").alias("key_value", "approx_rows"), "total_rows")
+        .where(F.col("approx_rows") > F.col("total_rows") * min_share * 0.75)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewharf.functions.measures import total
 from tidewharf.operators.frames import labelled, union_all
-from tidewharf.plans.catalog import bronze_table
+from tidewharf.plans.catalog import Layers, bronze_table
 from tidewharf.plans.warehouse import Warehouse
 from tidewharf.session import side_by_side
 from tidewharf.sources.landing import add_lineage, extract_name, read_landing
@@ -122,9 +122,9 @@ def _bronze_figures(warehouse: Warehouse, outcome: Ingestion) -> DataFrame:
     )
 
 
-def traced_rows(warehouse: Warehouse, entity: str) -> DataFrame:
+def traced_rows(layers: Layers, entity: str) -> DataFrame:
     """An entity's bronze rows, each with the name of the extract it came in."""
-    return warehouse.read(bronze_table(entity)).select(
+    return layers.read(bronze_table(entity)).select(
         *ENTITY_COLUMNS[entity],
         "_source_object",
         extract_name(F.col("_source_path")).alias("source_file"),

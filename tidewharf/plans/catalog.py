@@ -159,7 +159,9 @@ FACTS = {
     ),
 }
 
-TABLES = BRONZE | SILVER | HISTORY | DIMENSIONS | FACTS
+# In build order. The tables of a stage depend only on those of earlier stages.
+STAGES = (BRONZE, SILVER, HISTORY, DIMENSIONS, FACTS)
+TABLES = {name: table for stage in STAGES for name, table in stage.items()}
 
 # The one table that is appended to rather than replaced.
 QUALITY_LOG = "gold.dq_results_log"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import astuple, dataclass
 from datetime import date
 
@@ -40,6 +40,7 @@ STEP_TABLES = {
     "gold_facts": tuple(catalog.FACTS),
     "quality_checks": (catalog.QUALITY_LOG,),
 }
+STEPS = tuple(STEP_TABLES)
 
 
 @dataclass(frozen=True)
@@ -84,15 +85,24 @@ class LoadFailed(RuntimeError):
 
 
 def load_warehouse(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str, run_date: date | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    run_date: date | None = None,
+    steps: Collection[str] = STEPS,
 ) -> LoadReport:
-    """Rebuild the warehouse from everything that has landed, as of ``run_date`` or today."""
+    """Rebuild the warehouse from everything that has landed, as of ``run_date`` or today.
+
+    Name ``steps`` to redo only those, on the tables that the others stored earlier.
+    """
     run = Run(run_date) if run_date else Run()
-    return run_load(landing_dir, Warehouse(spark, warehouse_dir, run))
+    return run_load(landing_dir, Warehouse(spark, warehouse_dir, run), steps)
 
 
-def run_load(landing_dir: str, warehouse: Warehouse) -> LoadReport:
+def run_load(landing_dir: str, warehouse: Warehouse, steps: Collection[str] = STEPS) -> LoadReport:
     """Run the steps in order. A failure skips the rest and raises :class:`LoadFailed`."""
+    if unknown := set(steps) - set(STEPS):
+        raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {STEPS}")
     actions: dict[str, Callable[[], object]] = {
         "bronze_ingestion": lambda: ingest(landing_dir, warehouse),
         "silver_cleaning": lambda: warehouse.refresh(catalog.SILVER),
@@ -103,8 +113,8 @@ def run_load(landing_dir: str, warehouse: Warehouse) -> LoadReport:
     }
     outcomes = []
     failure = None
-    for number, step in enumerate(STEP_TABLES, start=1):
-        if failure is not None:
+    for number, step in enumerate(STEPS, start=1):
+        if failure is not None or step not in steps:
             outcomes.append(StepOutcome(number, step, SKIPPED))
             continue
         started = time.monotonic()
@@ -144,7 +154,7 @@ def load_inventory(warehouse: Warehouse, run_id: str) -> DataFrame:
     return counts.join(findings, ["layer", "table_name"], "left").fillna(0)
 
 
-def rows_by_step(warehouse: Warehouse, steps: list[str]) -> DataFrame:
+def rows_by_step(warehouse: Warehouse, steps: Collection[str]) -> DataFrame:
     """``step`` and ``stored_rows``: what the tables of each of those steps hold now."""
     counts = union_all(
         row_counts(warehouse, STEP_TABLES[step]).withColumn("step", F.lit(step)) for step in steps

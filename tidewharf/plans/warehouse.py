@@ -1,17 +1,23 @@
-"""The two places that tables are read from: a stored warehouse and a folder of raw extracts."""
+"""The places that tables are read from: a stored warehouse, raw extracts, or a mix of both."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidewharf.plans.catalog import BRONZE, QUALITY_LOG, TABLES, layer_of, short_name
+from tidewharf.plans.catalog import (
+    BRONZE,
+    DIMENSIONS,
+    QUALITY_LOG,
+    TABLES,
+    Layers,
+    layer_of,
+    short_name,
+)
 from tidewharf.plans.run import Run
-from tidewharf.session import side_by_side
-from tidewharf.sources.extracts import extract_path, read_extract, read_quality_log
-from tidewharf.sources.landing import add_lineage
+from tidewharf.session import cut_lineage, side_by_side
+from tidewharf.sources.extracts import read_as_bronze, read_quality_log
 from tidewharf.sources.tables import append_log, read_log, read_table, write_table
 
 
@@ -47,7 +53,7 @@ class Warehouse:
             file_format=self.file_format,
         )
 
-    def refresh(self, tables: Iterable[str]) -> None:
+    def refresh(self, tables: Collection[str]) -> None:
         """Rebuild tables that do not depend on each other from their stored inputs."""
         side_by_side(self.spark, lambda table: self.write(table, TABLES[table].build(self)), tables)
 
@@ -59,31 +65,53 @@ class Warehouse:
 class Extracts:
     """Any table, derived on demand from a folder of Parquet extracts that stand for bronze.
 
-    Nothing is stored on the way, so Spark reads only the columns that a result needs. Once a
-    table has been stored through :meth:`store`, everything built on it reads the stored rows.
+    Spark sees the whole derivation, so it reads only the columns that a result needs. Just the
+    dimensions of a fact are computed ahead, since its lookups use each of them several times.
     """
 
     def __init__(self, spark: SparkSession, folder: str, run: Run | None = None) -> None:
         self.spark = spark
         self.folder = folder
         self.run = run or Run()
-        self._stored: dict[str, Warehouse] = {}
+        self._computed: dict[str, DataFrame] = {}
 
     def read(self, table: str) -> DataFrame:
         """The table's rows. A fact gets its own row key only when it is stored."""
-        if table in self._stored:
-            return self._stored[table].read(table)
+        if table in self._computed:
+            return self._computed[table]
         if table == QUALITY_LOG:
             return read_quality_log(self.spark, self.folder)
         if table in BRONZE:
-            entity = short_name(table)
-            raw = read_extract(self.spark, self.folder, entity)
-            path = extract_path(self.folder, entity)
-            return add_lineage(raw, entity, F.lit(self.run.started_at), path)
+            return read_as_bronze(self.spark, self.folder, short_name(table), self.run.started_at)
+
+        ahead = [t for t in TABLES[table].inputs if t in DIMENSIONS and t not in self._computed]
+        computed = side_by_side(self.spark, lambda name: cut_lineage(self.read(name)), ahead)
+        self._computed.update(zip(ahead, computed))
         return TABLES[table].build(self)
 
-    def store(self, warehouse: Warehouse, tables: Iterable[str]) -> None:
-        """Write tables that do not depend on each other to a warehouse."""
-        names = [table for table in tables if self._stored.get(table) is not warehouse]
-        side_by_side(self.spark, lambda table: warehouse.write(table, self.read(table)), names)
-        self._stored.update(dict.fromkeys(names, warehouse))
+
+class PartialBuild:
+    """Stores chosen tables in a warehouse. It reads those back, and all others from a source."""
+
+    def __init__(self, source: Layers, warehouse: Warehouse) -> None:
+        self.spark = source.spark
+        self.run = source.run
+        self.source = source
+        self.warehouse = warehouse
+        self._stored: set[str] = set()
+
+    def read(self, table: str) -> DataFrame:
+        """The table's rows."""
+        return (self.warehouse if table in self._stored else self.source).read(table)
+
+    def store(self, tables: Collection[str]) -> None:
+        """Replace tables that do not depend on each other."""
+
+        def store_table(table: str) -> None:
+            rows = self.source.read(table) if table in BRONZE else TABLES[table].build(self)
+            self.warehouse.write(table, rows)
+
+        if isinstance(self.source, Warehouse) and not BRONZE.keys().isdisjoint(tables):
+            raise ValueError("bronze tables come from extracts, not from another warehouse")
+        side_by_side(self.spark, store_table, tables)
+        self._stored.update(tables)

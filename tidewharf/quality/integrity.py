@@ -12,13 +12,14 @@ from tidewharf.model.cleaning import booking_day
 from tidewharf.model.histories import HISTORIES
 from tidewharf.operators import keys
 from tidewharf.operators.frames import labelled, union_all
+from tidewharf.operators.latest import EXTRACTED_AT
 from tidewharf.plans.catalog import Layers, bronze_table, history_table, silver_table
+from tidewharf.plans.warehouse import Warehouse
 from tidewharf.sources.schemas import ENTITIES, ENTITY_COLUMNS, id_column
+from tidewharf.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-EXAMPLES_IN_WARNING = 10
-
 # For each fact entity: the entity that each of its id columns points to.
 FOREIGN_KEYS = {
     "bookings": {
@@ -53,23 +54,21 @@ class SurrogateKeyCollision(RuntimeError):
     """Two versions hashed to the same surrogate key, so facts could not tell them apart."""
 
 
-def verify_history(layers: Layers, entity: str) -> None:
-    """Fail if a history's surrogate keys collide, and warn of ids with several current versions."""
+def verify_history(warehouse: Warehouse, entity: str) -> None:
+    """Fail if a history's surrogate keys collide, and report ids with several current versions."""
     spec, table = HISTORIES[entity], history_table(entity)
-    history = layers.read(table)
-    if warn_of_duplicates(history, spec.surrogate_key, table):
+    history = warehouse.read(table)
+    if not keys.duplicate_keys(history, spec.surrogate_key).isEmpty():
         raise SurrogateKeyCollision(f"{spec.surrogate_key} is not unique in {table}")
-    warn_of_duplicates(history.where("is_current"), spec.key, f"the current versions of {table}")
+    report_duplicates(warehouse, f"several_current_{entity}", history.where("is_current"), spec.key)
 
 
-def warn_of_duplicates(df: DataFrame, key: str, place: str) -> int:
-    """Log how many keys occur more than once, with examples, and return that number."""
-    repeated = keys.duplicate_keys(df, key)
-    examples = [row.key_value for row in repeated.orderBy("key_value").take(EXAMPLES_IN_WARNING)]
-    count = len(examples) if len(examples) < EXAMPLES_IN_WARNING else repeated.count()
-    if count:
-        log.warning("%d values of %s repeat in %s, such as %s", count, key, place, examples)
-    return count
+def report_duplicates(warehouse: Warehouse, finding: str, rows: DataFrame, key: str) -> None:
+    """List all keys that repeat in the table ``findings.<finding>``, and warn if there are any."""
+    table = f"findings.{finding}"
+    write_table(keys.duplicate_keys(rows, key), warehouse.path(table))
+    if count := warehouse.read(table).count():
+        log.warning("%d values of %s are listed in %s", count, key, warehouse.path(table))
 
 
 def key_cardinality(layers: Layers) -> DataFrame:
@@ -77,7 +76,9 @@ def key_cardinality(layers: Layers) -> DataFrame:
     return union_all(
         labelled(
             keys.key_cardinality(
-                layers.read(bronze_table(entity)).select(ENTITY_COLUMNS[entity]), id_column(entity)
+                layers.read(bronze_table(entity)).select(ENTITY_COLUMNS[entity]),
+                id_column(entity),
+                EXTRACTED_AT,
             ),
             table_name=entity,
             key_column=id_column(entity),

@@ -65,9 +65,7 @@ def rate_percentiles(bookings: DataFrame) -> DataFrame:
 
 def hot_keys(tables: Mapping[str, DataFrame], min_share: float = 0.01) -> DataFrame:
     """The values of the watched keys that hold more than ``min_share`` of their column."""
-    found = union_all(
-        labelled(frequent_values(rows, column, min_share), table_name=table, column_name=column)
+    return union_all(
+        labelled(frequent_values(rows, WATCHED_KEYS[table], min_share), table_name=table)
         for table, rows in tables.items()
-        for column in WATCHED_KEYS[table]
     )
-    return found.withColumnRenamed("key_rows", "approx_rows")

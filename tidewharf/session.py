@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +22,10 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 9
 
+# How many open ``default_settings`` blocks rely on each setting of each session.
+_setting_users: Counter[tuple[int, str]] = Counter()
+_settings_lock = threading.Lock()
+
 
 def build_session(app_name: str = "tidewharf") -> SparkSession:
     """The running session, or a new one. Master and sizes come from spark-submit."""
@@ -30,21 +37,30 @@ def build_session(app_name: str = "tidewharf") -> SparkSession:
     )
 
 
-def apply_storage_defaults(spark: SparkSession) -> None:
-    """Suit the session to tables with many partitions. Settings made by the caller are kept.
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the caller has not chosen.
 
-    Spark's own defaults write a small load of a thousand days from a single task and list the
-    result with one task per folder.
+    Blocks may overlap across threads; the last one to end leaves the session as it was found.
     """
-    defaults = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            max(spark.sparkContext.defaultParallelism, 16)
-        ),
-    }
-    for setting, value in defaults.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    with _settings_lock:
+        borrowed = [
+            (id(spark), name)
+            for name in defaults
+            if _setting_users[id(spark), name] or spark.conf.get(name, None) is None
+        ]
+        _setting_users.update(borrowed)
+        for _, name in borrowed:
+            spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _setting_users.subtract(borrowed)
+            for session, name in borrowed:
+                if not _setting_users[session, name]:
+                    del _setting_users[session, name]
+                    spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,9 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tidewharf-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        folder = tempfile.gettempdir()
     return folder.rstrip("/")
 
 
@@ -71,9 +85,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    A written table is used rather than ``checkpoint()`` because Spark then plans with its real
+    size. A checkpoint keeps the estimate of the plan before it, which compounds in a loop.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, 'interim')}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def side_by_side(

@@ -25,49 +25,51 @@ def parse_lines(lines: DataFrame, entity: str) -> DataFrame:
 
     Missing fields and unreadable numbers become null, and extra fields are ignored.
     """
-    records = lines.where(~_is_header() & ~_is_blank())
-    return _with_fields(records, entity).select(
+    return _records(lines, entity).select(
         "file_name", *(_value(name).alias(name) for name in ENTITY_COLUMNS[entity])
     )
 
 
-def classify_lines(lines: DataFrame, entity: str) -> DataFrame:
-    """Add each line's ``verdict``: its kind, its first defect, or ``accepted``."""
+def rejected_lines(lines: DataFrame, entity: str) -> DataFrame:
+    """The records that :func:`parse_lines` would silently damage, each with its first defect."""
     columns = ENTITY_COLUMNS[entity]
-    unquoted = F.regexp_replace("line_text", QUOTED_TEXT, "")
+    field_count = F.size(F.split(F.regexp_replace("line_text", QUOTED_TEXT, ""), ","))
     unreadable = [
         _text(name).isNotNull() & _value(name).isNull() for name in columns if name in NUMERIC_TYPES
     ]
-    verdict = first_match(
+    reason = first_match(
         [
-            (_is_header() & (F.col("line_text") == ",".join(columns)), "header"),
-            (_is_header(), "wrong_header"),
-            (_is_blank(), "blank"),
-            (F.size(F.split(unquoted, ",")) != len(columns), "wrong_field_count"),
+            (field_count != len(columns), "wrong_field_count"),
             (_text(columns[0]).isNull(), "missing_id"),
             (reduce(or_, unreadable, F.lit(False)), "bad_number"),
         ],
-        "accepted",
+        None,
     )
-    return _with_fields(lines, entity).select(*lines.columns, verdict.alias("verdict"))
-
-
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """The records that need repair, each with its place and reason."""
-    return classified.where(F.col("verdict").isin(*DEFECTS)).select(
-        "file_name", "line_no", "line_text", F.col("verdict").alias("reason")
+    return (
+        _records(lines, entity)
+        .select("file_name", "line_no", "line_text", reason.alias("reason"))
+        .dropna(subset="reason")
     )
 
 
-def audit_files(classified: DataFrame) -> DataFrame:
-    """One row per file: whether its header is right, and its records by verdict."""
-    verdict = F.col("verdict")
-    outcomes = (*DEFECTS, "accepted")
-    return classified.groupBy("file_name").agg(
-        F.bool_or(verdict == "header").alias("header_ok"),
-        F.count_if(verdict == "blank").alias("blank_lines"),
-        F.count_if(verdict.isin(*outcomes)).alias("records"),
-        *(F.count_if(verdict == outcome).alias(outcome) for outcome in outcomes),
+def audit_files(lines: DataFrame, rejected: DataFrame, entity: str) -> DataFrame:
+    """One row per file: whether its header is right, and its records by defect."""
+    kinds = lines.select(
+        "file_name",
+        (_is_header() & (F.col("line_text") == ",".join(ENTITY_COLUMNS[entity]))).alias("header"),
+        (~_is_header() & _is_blank()).alias("blank"),
+        (~_is_header() & ~_is_blank()).alias("record"),
+    )
+    return (
+        kinds.unionByName(rejected.select("file_name", "reason"), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.bool_or("header").alias("header_ok"),
+            F.count_if("blank").alias("blank_lines"),
+            F.count_if("record").alias("records"),
+            *(F.count_if(F.col("reason") == defect).alias(defect) for defect in DEFECTS),
+            (F.count_if("record") - F.count("reason")).alias("accepted"),
+        )
     )
 
 
@@ -79,9 +81,14 @@ def _is_blank() -> Column:
     return F.trim("line_text") == ""
 
 
-def _with_fields(lines: DataFrame, entity: str) -> DataFrame:
-    schema = text_schema(ENTITY_COLUMNS[entity])
-    return lines.withColumn("_fields", F.from_csv("line_text", schema, CSV_DIALECT))
+def _records(lines: DataFrame, entity: str) -> DataFrame:
+    """The record lines with their fields as text.
+
+    The one-element ``explode`` keeps a later filter from repeating the parse for every field.
+    """
+    fields = F.from_csv("line_text", text_schema(ENTITY_COLUMNS[entity]), CSV_DIALECT)
+    records = lines.where(~_is_header() & ~_is_blank())
+    return records.withColumn("_fields", F.explode(F.array(fields)))
 
 
 def _text(name: str) -> Column:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewharf.sources.landing import add_lineage
 from tidewharf.sources.schemas import (
     CSV_LINES_SCHEMA,
     QUALITY_LOG_COLUMNS,
@@ -15,20 +18,28 @@ from tidewharf.sources.schemas import (
 FULL_EXTRACT_SUFFIX = "_full.csv"
 
 
-def extract_path(folder: str, name: str) -> str:
-    """The file, or folder of files, that holds a table."""
+def _path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
 def read_extract(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """The entity's raw rows, in its declared columns."""
-    return spark.read.schema(entity_schema(entity)).parquet(extract_path(folder, entity))
+    return spark.read.schema(entity_schema(entity)).parquet(_path(folder, entity))
 
 
 def read_extract_with_source(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """The raw rows and ``source_file``, which is null for an entity that has a single extract."""
     schema = f"{entity_schema(entity)}, source_file STRING"
-    return spark.read.schema(schema).parquet(extract_path(folder, entity))
+    return spark.read.schema(schema).parquet(_path(folder, entity))
+
+
+def read_as_bronze(
+    spark: SparkSession, folder: str, entity: str, ingested_at: datetime
+) -> DataFrame:
+    """The raw rows with bronze lineage. Each path ends in the row's ``source_file``, if any."""
+    path = F.concat_ws("/", F.lit(_path(folder, entity)), "source_file")
+    rows = read_extract_with_source(spark, folder, entity)
+    return add_lineage(rows, entity, F.lit(ingested_at), path).drop("source_file")
 
 
 def stream_extracts(spark: SparkSession, inbox: str, entity: str, **options: object) -> DataFrame:
@@ -47,10 +58,10 @@ def is_full_row() -> Column:
 
 def read_booking_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the booking files that agents sent."""
-    return spark.read.schema(CSV_LINES_SCHEMA).parquet(extract_path(folder, "booking_csv_lines"))
+    return spark.read.schema(CSV_LINES_SCHEMA).parquet(_path(folder, "booking_csv_lines"))
 
 
 def read_quality_log(spark: SparkSession, folder: str) -> DataFrame:
     """The check results of earlier loads."""
     schema = text_schema(QUALITY_LOG_COLUMNS)
-    return spark.read.schema(schema).parquet(extract_path(folder, "quality_log"))
+    return spark.read.schema(schema).parquet(_path(folder, "quality_log"))

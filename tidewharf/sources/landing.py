@@ -58,11 +58,11 @@ def stream_landing(
 
 
 def add_lineage(
-    scan: DataFrame, entity: str, ingested_at: Column, source_path: str | None = None
+    scan: DataFrame, entity: str, ingested_at: Column, source_path: Column | None = None
 ) -> DataFrame:
     """Record when rows were ingested and where from: by default, the file that each was in."""
     day = utc_day(ingested_at)
-    path = F.lit(source_path) if source_path else F.col("_metadata.file_path")
+    path = F.col("_metadata.file_path") if source_path is None else source_path
     return scan.select(
         "*",
         ingested_at.alias("_bronze_ingested_at"),

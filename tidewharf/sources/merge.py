@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewharf.operators.latest import latest_rows
+from tidewharf.session import cut_lineage
 from tidewharf.sources import files
 from tidewharf.sources.tables import (
     append_rows,
@@ -72,7 +73,8 @@ class MergeTable:
     def changes(self, batch: DataFrame, version: str) -> DataFrame:
         """The rows of the batch that an upsert would store; ``REPLACES`` is null for inserts."""
         self._recover()
-        stored = (self.read() if self.exists() else batch.limit(0)).select(
+        known = self._matching(self.read(), self._keys(batch)) if self.exists() else batch.limit(0)
+        stored = known.select(
             *self.key,
             F.col(version).alias("_stored_version"),
             F.struct(*self.partition_by).alias(REPLACES),
@@ -97,10 +99,7 @@ class MergeTable:
         partitions = rows.select(*self.partition_by)
         if former_partitions is not None:
             partitions = partitions.unionByName(former_partitions)
-        self._rewrite(
-            partitions,
-            lambda stored: stored.join(rows, list(self.key), "left_anti").unionByName(rows),
-        )
+        self._rewrite(partitions, lambda stored: self._without(stored, rows).unionByName(rows))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the batch's keys by ``combine`` of those rows and the batch.
@@ -113,14 +112,13 @@ class MergeTable:
             return
         self._recover()
         with _cached(batch):
-            on = list(self.key)
-            keys = batch.select(on).distinct()
-            holding = self.read().join(keys, on, "left_semi").select(*self.partition_by)
+            keys = self._keys(batch)
+            holding = self._matching(self.read(), keys).select(*self.partition_by)
 
             def merged(stored: DataFrame) -> DataFrame:
-                affected = stored.join(keys, on, "left_semi").select(batch.columns)
+                affected = self._matching(stored, keys).select(batch.columns)
                 combined = combine(affected.unionByName(batch))
-                return stored.join(keys, on, "left_anti").unionByName(combined)
+                return self._without(stored, keys).unionByName(combined)
 
             self._rewrite(holding.unionByName(batch.select(*self.partition_by)), merged)
 
@@ -136,7 +134,7 @@ class MergeTable:
         self._recover()
         with _cached(batch):
             stored = self.read().where(self._in_partitions_of(batch))
-            missing = batch.join(stored, list(self.key), "left_anti")
+            missing = self._without(batch, self._matching(stored, batch))
             append_rows(_occupied(missing), self.path, self.partition_by)
 
     def _rewrite(self, partitions: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -156,6 +154,19 @@ class MergeTable:
         ready.remove()
         staging.remove()
 
+    def _keys(self, batch: DataFrame) -> DataFrame:
+        """The batch's keys, written out so that Spark knows their size.
+
+        A small batch is then broadcast and the table only scanned for it, not shuffled.
+        """
+        return cut_lineage(batch.select(*self.key).distinct())
+
+    def _matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(keys, list(self.key), "left_semi")
+
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(keys, list(self.key), "left_anti")
+
     def _create(self, rows: DataFrame) -> None:
         write_table(_occupied(rows), self.path, self.partition_by)
 

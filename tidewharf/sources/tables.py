@@ -9,11 +9,11 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidewharf.session import apply_storage_defaults
+from tidewharf.session import default_settings
 from tidewharf.sources import files
 
 LAYOUT_FILE = "_layout.json"
@@ -23,6 +23,11 @@ LAYOUT_FILE = "_layout.json"
 FOLDER_SAFE_TEXT = r"\A[A-Za-z0-9]([A-Za-z0-9 _-]{0,62}[A-Za-z0-9])?\z"
 OTHER_FOLDER = "_other"
 
+# Left to itself, Spark writes a small load of a thousand days from a single task, and lists the
+# result with one task per folder.
+SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a completely written table is at ``path``."""
@@ -45,8 +50,7 @@ def write_table(
     rows = _clustered(df, partition_by)
     if identity:
         rows = rows.select(F.monotonically_increasing_id().alias(identity), "*")
-    writer = _writer(rows, partition_by, file_format)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+    _save(rows, path, partition_by, file_format, mode="overwrite", partitionOverwriteMode="static")
     layout = {
         "format": file_format,
         "partition_by": list(partition_by),
@@ -73,12 +77,12 @@ def read_table(
     Filters on numeric and date partition columns prune folders by themselves. To prune by a text
     column, name its value in ``partition``.
     """
-    apply_storage_defaults(spark)
     layout = _read_layout(spark, path)
     schema = StructType.fromJson(layout["schema"])
     texts = _text_columns(schema, layout["partition_by"])
     stored = StructType([*schema, *(StructField(_exact(name), StringType()) for name in texts)])
-    rows = spark.read.format(layout["format"]).schema(stored).load(path)
+    with default_settings(spark, {LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
+        rows = spark.read.format(layout["format"]).schema(stored).load(path)
 
     restored = {name: F.coalesce(_exact(name), name) for name in texts}
     for name, value in (partition or {}).items():
@@ -106,22 +110,24 @@ def _write_into(df: DataFrame, path: str, partition_by: Sequence[str], mode: str
     if layout["partition_by"] != list(partition_by):
         raise ValueError(f"{path} is partitioned by {layout['partition_by']}, not {partition_by}")
     rows = _clustered(df.select(StructType.fromJson(layout["schema"]).names), partition_by)
-    writer = _writer(rows, partition_by, layout["format"])
-    writer.mode(mode).option("partitionOverwriteMode", "dynamic").save(path)
+    _save(rows, path, partition_by, layout["format"], mode=mode, partitionOverwriteMode="dynamic")
 
 
 def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition's rows into few files; Spark splits a hot partition over tasks."""
-    apply_storage_defaults(df.sparkSession)
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def _writer(df: DataFrame, partition_by: Sequence[str], file_format: str) -> DataFrameWriter:
+def _save(
+    df: DataFrame, path: str, partition_by: Sequence[str], file_format: str, **options: str
+) -> None:
     encoded = {}
     for name in _text_columns(df.schema, partition_by):
         encoded[name] = _folder_name(F.col(name))
         encoded[_exact(name)] = F.when(~F.col(name).rlike(FOLDER_SAFE_TEXT), F.col(name))
-    return df.withColumns(encoded).write.format(file_format).partitionBy(*partition_by)
+    writer = df.withColumns(encoded).write.format(file_format).partitionBy(*partition_by)
+    with default_settings(df.sparkSession, SMALL_WRITE_TASKS if partition_by else {}):
+        writer.save(path, **options)
 
 
 def _read_layout(spark: SparkSession, path: str) -> dict:

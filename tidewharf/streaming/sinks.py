@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidewharf.functions.dates import utc_day
+from tidewharf.session import default_settings
+
+PERIOD = "period"
+
 # No row is too late for these jobs, so state is never evicted and must be able to outgrow memory.
 DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,11 +31,20 @@ class Sink:
     Both must be on storage that all executors share. With an ``interval`` such as ``"1 minute"``
     the job runs until it is stopped; without one it takes in what has arrived and ends. Either
     way the next start resumes from the checkpoint.
+
+    Tables that are merged into have one partition per ``period``, and a batch rewrites those it
+    touches. Choose a shorter period for heavy traffic, and keep it for the table's life.
     """
 
     table_path: str
     checkpoint_path: str
     interval: str | None = None
+    period: Literal["day", "week", "month"] = "month"
+
+    def period_of(self, moment: Column) -> Column:
+        """The partition column for rows dated by ``moment``."""
+        day = utc_day(moment)
+        return (day if self.period == "day" else F.trunc(day, self.period)).alias(PERIOD)
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append the stream to a Parquet table. Spark's file sink stores each batch once."""
@@ -42,12 +58,5 @@ class Sink:
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        conf = rows.sparkSession.conf
-        unset = [setting for setting in DISK_BACKED_STATE if conf.get(setting, None) is None]
-        for setting in unset:
-            conf.set(setting, DISK_BACKED_STATE[setting])
-        try:
+        with default_settings(rows.sparkSession, DISK_BACKED_STATE):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_path)
-        finally:
-            for setting in unset:
-                conf.unset(setting)

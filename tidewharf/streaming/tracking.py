@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewharf.functions.dates import SECONDS_PER_HOUR, utc_day
+from tidewharf.functions.dates import SECONDS_PER_HOUR
 from tidewharf.functions.measures import or_zero, total
 from tidewharf.model.cleaning import clean_cargo_events, clean_cases
 from tidewharf.model.facts import is_delay_event
 from tidewharf.operators.intervals import merge_periods
 from tidewharf.operators.latest import EXTRACTED_AT
 from tidewharf.sources.merge import MergeTable
-from tidewharf.streaming.sinks import Sink
+from tidewharf.streaming.sinks import PERIOD, Sink
 
-DELAY_PERIOD = "6 hours"
+DELAY_WINDOW = "6 hours"
 
 QUAYSIDE_EVENTS = ("On Board", "Sailed", "Berthed", "Unloaded")
 CALL_GAP_HOURS = 48
@@ -23,16 +23,17 @@ CALL_KEY = ("vessel_id", "port_id")
 CALL_COUNTS = ("messages", "loadings", "unloadings")
 
 CASE_FOLLOWS_WITHIN_DAYS = 7
+REPEAT_SALTS = 64
 
 
 def count_port_delays(raw_events: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep messages and delays per port and six-hour period, and flag congested periods.
+    """Keep messages and delays per port and six-hour window, and flag congested windows.
 
     There is no watermark, because a late message must still count. State is one small row per
-    port and period, so it grows with time and not with traffic. A period's message count only
+    port and window, so it grows with time and not with traffic. A window's message count only
     rises, which makes it the version by which a repeated batch is ignored.
     """
-    table = _delay_periods(raw_events.sparkSession, sink.table_path)
+    table = _delay_windows(raw_events.sparkSession, sink.table_path)
     messages, delayed = F.count("*"), F.count_if(is_delay_event())
     figures = {
         "messages": messages,
@@ -42,30 +43,30 @@ def count_port_delays(raw_events: DataFrame, sink: Sink) -> StreamingQuery:
         "is_congested": 2 * delayed > messages,
     }
     start = F.col("window.start")
-    periods = (
+    windows = (
         clean_cargo_events(raw_events)
         .dropna(subset=["port_id", "event_timestamp"])
-        .groupBy("port_id", F.window("event_timestamp", DELAY_PERIOD))
+        .groupBy("port_id", F.window("event_timestamp", DELAY_WINDOW))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .select("port_id", start.alias("window_start"), *figures, _month(start))
+        .select("port_id", start.alias("window_start"), *figures, sink.period_of(start))
     )
-    return sink.for_each_batch(periods, lambda batch, _: table.upsert(batch, "messages"))
+    return sink.for_each_batch(windows, lambda batch, _: table.upsert(batch, "messages"))
 
 
 def read_port_delays(spark: SparkSession, path: str) -> DataFrame:
     """The table kept by :func:`count_port_delays`."""
-    return _delay_periods(spark, path).read().drop("month")
+    return _delay_windows(spark, path).read().drop(PERIOD)
 
 
-def _delay_periods(spark: SparkSession, path: str) -> MergeTable:
-    return MergeTable(spark, path, ("port_id", "window_start"), ("month",))
+def _delay_windows(spark: SparkSession, path: str) -> MergeTable:
+    return MergeTable(spark, path, ("port_id", "window_start"), (PERIOD,))
 
 
 def track_bookings(raw_events: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep one row per booking with its last known event.
 
     The stored row is the only state. Minima and maxima are unaffected by repeats, so a batch can
-    be merged twice. Rows are stored by the month of the first event, so finished journeys rest.
+    be merged twice. Rows are stored by the period of the first event, so finished journeys rest.
     """
     table = _tracked_bookings(raw_events.sparkSession, sink.table_path)
     time = F.col("event_timestamp")
@@ -81,7 +82,7 @@ def track_bookings(raw_events: DataFrame, sink: Sink) -> StreamingQuery:
             time.alias("first_event_at"),
             F.col("delay_hours").alias("max_delay_hours"),
             EXTRACTED_AT,
-            _month(time),
+            sink.period_of(time),
         )
     )
     return sink.for_each_batch(sightings, lambda batch, _: table.merge(batch, _last_sighting))
@@ -91,23 +92,22 @@ def _last_sighting(sightings: DataFrame) -> DataFrame:
     last = F.max(
         F.struct("last_event_at", EXTRACTED_AT, "last_event_id", "last_event_type", "last_port_id")
     )
-    first = F.min("first_event_at")
     published = ("last_event_id", "last_event_type", "last_event_at", "last_port_id")
     return sightings.groupBy("booking_id").agg(
         *(last[name].alias(name) for name in (*published, EXTRACTED_AT)),
-        first.alias("first_event_at"),
+        F.min("first_event_at").alias("first_event_at"),
         F.max("max_delay_hours").alias("max_delay_hours"),
-        _month(first),
+        F.min(PERIOD).alias(PERIOD),
     )
 
 
 def read_tracked_bookings(spark: SparkSession, path: str) -> DataFrame:
     """The table kept by :func:`track_bookings`."""
-    return _tracked_bookings(spark, path).read().drop(EXTRACTED_AT, "month")
+    return _tracked_bookings(spark, path).read().drop(EXTRACTED_AT, PERIOD)
 
 
 def _tracked_bookings(spark: SparkSession, path: str) -> MergeTable:
-    return MergeTable(spark, path, ("booking_id",), ("month",))
+    return MergeTable(spark, path, ("booking_id",), (PERIOD,))
 
 
 def derive_port_calls(raw_events: DataFrame, sink: Sink) -> StreamingQuery:
@@ -116,33 +116,33 @@ def derive_port_calls(raw_events: DataFrame, sink: Sink) -> StreamingQuery:
     Spark's session windows can only emit closed sessions or all of them, so each batch is merged
     with the stored calls instead. A late message can thus extend a call or join two.
     """
-    table = port_calls_table(raw_events.sparkSession, sink.table_path)
+    table = _port_calls(raw_events.sparkSession, sink.table_path)
+    time = F.col("event_timestamp")
     messages = (
         clean_cargo_events(raw_events)
         .dropna(subset=[*CALL_KEY, "event_timestamp"])
         .where(F.col("event_type").isin(*QUAYSIDE_EVENTS))
-        .select(*CALL_KEY, "event_type", "event_timestamp", "event_date")
+        .select(*CALL_KEY, "event_type", time, "event_date", sink.period_of(time))
     )
-    return sink.for_each_batch(messages, lambda batch, number: merge_calls(table, batch, number))
+    return sink.for_each_batch(messages, lambda batch, number: _merge_calls(table, batch, number))
 
 
-def merge_calls(table: MergeTable, messages: DataFrame, batch_id: int) -> None:
+def _merge_calls(table: MergeTable, messages: DataFrame, batch_id: int) -> None:
     """Add one batch of cleaned quayside messages to the stored calls, at most once.
 
     Counts add up, so calls remember the batch that last changed them and ignore it thereafter.
-    A day is shorter than the gap, so its messages are first condensed to a single period.
+    A day is shorter than the gap, so its messages are first condensed to a single span.
     """
-    start = F.min("event_timestamp")
     days = (
         messages.groupBy(*CALL_KEY, "event_date")
         .agg(
-            start.alias("call_start"),
+            F.min("event_timestamp").alias("call_start"),
             F.max("event_timestamp").alias("call_end"),
             F.count("*").alias("messages"),
             F.count_if(F.col("event_type") == "On Board").alias("loadings"),
             F.count_if(F.col("event_type") == "Unloaded").alias("unloadings"),
             F.lit(None).cast("long").alias("_batch_id"),
-            _month(start),
+            F.min(PERIOD).alias(PERIOD),
         )
         .drop("event_date")
     )
@@ -158,7 +158,7 @@ def merge_calls(table: MergeTable, messages: DataFrame, batch_id: int) -> None:
             CALL_GAP_HOURS * SECONDS_PER_HOUR,
             *(F.sum(name).alias(name) for name in CALL_COUNTS),
             F.lit(batch_id).cast("long").alias("_batch_id"),
-            _month(F.min("call_start")),
+            F.min(PERIOD).alias(PERIOD),
         )
 
     table.merge(days, combine)
@@ -166,12 +166,11 @@ def merge_calls(table: MergeTable, messages: DataFrame, batch_id: int) -> None:
 
 def read_port_calls(spark: SparkSession, path: str) -> DataFrame:
     """The table kept by :func:`derive_port_calls`."""
-    return port_calls_table(spark, path).read().drop("_batch_id", "month")
+    return _port_calls(spark, path).read().drop("_batch_id", PERIOD)
 
 
-def port_calls_table(spark: SparkSession, path: str) -> MergeTable:
-    """The stored calls, by the month in which each starts."""
-    return MergeTable(spark, path, CALL_KEY, ("month",))
+def _port_calls(spark: SparkSession, path: str) -> MergeTable:
+    return MergeTable(spark, path, CALL_KEY, (PERIOD,))
 
 
 def match_cases_to_delays(
@@ -179,16 +178,15 @@ def match_cases_to_delays(
 ) -> StreamingQuery:
     """Append each case with the delays of its booking on that day or the seven before.
 
-    Either side may come first, however late, so both are kept as state: narrowed to the matching
-    columns and without repeats. A case is entered under each of its eight days, which makes the
-    match an equi-join. A busy booking thus spreads over its days, and rows that do not match are
-    never compared.
+    Either side may come first, however late, so both are kept as state, narrowed to the matching
+    columns. A case is entered under each of its eight days, which makes the match an equi-join.
+    A busy booking thus spreads over its days, and rows that do not match are never compared.
     """
     cases = (
         clean_cases(raw_cases)
         .select("case_id", "booking_id", "created_date")
         .dropna(subset=["booking_id", "created_date"])
-        .dropDuplicates()
+        .transform(_thin_out_repeats)
         .withColumn("days_after", F.explode(F.sequence(F.lit(0), F.lit(CASE_FOLLOWS_WITHIN_DAYS))))
         .withColumn("event_date", F.date_sub("created_date", "days_after"))
     )
@@ -197,7 +195,7 @@ def match_cases_to_delays(
         .where(is_delay_event())
         .select("event_id", "booking_id", "event_timestamp", "event_date", "delay_hours")
         .dropna(subset=["booking_id", "event_date"])
-        .dropDuplicates()
+        .transform(_thin_out_repeats)
     )
     matches = cases.join(delays, ["booking_id", "event_date"]).select(
         "case_id",
@@ -208,8 +206,13 @@ def match_cases_to_delays(
         "delay_hours",
         "days_after",
     )
-    return sink.append(matches)
+    return sink.append(matches.dropDuplicates())
+
 
+def _thin_out_repeats(rows: DataFrame) -> DataFrame:
+    """Keep at most ``REPEAT_SALTS`` copies of a row.
 
-def _month(moment: Column) -> Column:
-    return F.trunc(utc_day(moment), "month").alias("month")
+    Deduplicating a stream sends all copies to one task, so a flood of them is salted first.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % REPEAT_SALTS)
+    return salted.dropDuplicates().drop("_salt")

@@ -15,7 +15,7 @@ from tidewharf.plans.incremental import StoredHistory
 from tidewharf.session import cut_lineage, side_by_side
 from tidewharf.sources.landing import add_lineage, stream_landing
 from tidewharf.sources.merge import MergeTable
-from tidewharf.streaming.sinks import Sink
+from tidewharf.streaming.sinks import PERIOD, Sink
 
 
 def ingest_landing(
@@ -42,7 +42,7 @@ def maintain_event_fact(
 ) -> StreamingQuery:
     """Add each export of an event to the fact once, with its vessel and port versions.
 
-    A redelivery is recognised in the stored month of its event rather than in streaming state,
+    A redelivery is recognised in the stored period of its event rather than in streaming state,
     so it may come arbitrarily late. The histories are read once, when the stream starts.
     """
     spark = raw_events.sparkSession
@@ -73,15 +73,15 @@ def maintain_event_fact(
         day,
         "delay_hours",
         is_delay_event().alias("is_delay_event"),
-        F.trunc(day, "month").alias("month"),
+        sink.period_of(F.col("event_timestamp")),
     )
     return sink.for_each_batch(events, store)
 
 
 def read_event_fact(spark: SparkSession, path: str) -> DataFrame:
     """The table kept by :func:`maintain_event_fact`."""
-    return _event_fact(spark, path).read().drop("month")
+    return _event_fact(spark, path).read().drop(PERIOD)
 
 
 def _event_fact(spark: SparkSession, path: str) -> MergeTable:
-    return MergeTable(spark, path, ("event_id", EXTRACTED_AT), ("month",))
+    return MergeTable(spark, path, ("event_id", EXTRACTED_AT), (PERIOD,))
