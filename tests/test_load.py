@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.awkward import ODD_TEXT
 from tests.support import plan_of, rows, write_csv
 from tidewharf import cli
-from tidewharf.jobs import revenue
+from tidewharf.jobs import history, revenue
 from tidewharf.plans import bronze, catalog, load
 from tidewharf.plans.warehouse import Warehouse
 from tidewharf.quality import integrity
@@ -124,10 +124,25 @@ def test_the_command_line_runs_a_job_on_the_warehouse(spark, loaded, tmp_path):
         cli.main([*command, "--set", "night=1"])
 
 
+def test_chosen_steps_run_alone_on_what_is_stored(spark, loaded):
+    report = load.load_warehouse(spark, "unused", loaded[0].root, TODAY, ["gold_dimensions"])
+    assert [step.step for step in report.steps if step.status != "SKIPPED"] == ["gold_dimensions"]
+    with pytest.raises(ValueError, match="unknown steps"):
+        load.load_warehouse(spark, "unused", loaded[0].root, TODAY, ["platinum"])
+
+
+def test_jobs_find_the_change_extracts_through_bronze_lineage(spark, loaded):
+    versions = history.account_versions_lookup(spark, loaded[0].root)
+    assert rows(versions, "account_id", "account_tier") == [("0", "Bronze"), ("0", "Gold")]
+    assert rows(history.account_versions_lookup(spark, loaded[0].root, ["7"]), "is_current") == [
+        (True,)
+    ]
+
+
 def test_colliding_surrogate_keys_are_refused(spark, loaded, tmp_path):
     damaged = Warehouse(spark, str(tmp_path))
-    history = loaded[0].read("silver.dim_ports")
-    damaged.write("silver.dim_ports", history.withColumn("port_sk", F.lit(1)))
+    ports = loaded[0].read("silver.dim_ports")
+    damaged.write("silver.dim_ports", ports.withColumn("port_sk", F.lit(1)))
     with pytest.raises(integrity.SurrogateKeyCollision):
         integrity.verify_history(damaged, "ports")
 

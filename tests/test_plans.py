@@ -6,12 +6,15 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from tidewharf.cli import jobs_in
 from tidewharf.jobs import operations, revenue
 from tidewharf.plans import catalog
 from tidewharf.plans.warehouse import Extracts
+from tidewharf.reports import revenue as revenue_reports
+from tidewharf.session import default_settings
 
 REPORTS = {
     name: job
@@ -26,9 +29,21 @@ WINDOW_ON_ONE_TASK = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
 @pytest.fixture
 def nothing_is_small(spark):
     """Plans as they are when every table is too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def small_partitions_count_as_skewed(spark):
+    """Adaptive execution with its size limits scaled down to the sample."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with default_settings(spark, settings):
+        yield
 
 
 def assert_scales(plan: str) -> None:
@@ -68,3 +83,23 @@ def test_the_revenue_report_reads_only_its_columns(spark, sample_dir):
 def test_older_states_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = plan_of(operations.port_delay_rolling(spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(event_id.*\n.*WindowGroupLimit .*Partial", plan)
+
+
+@pytest.mark.usefixtures("nothing_is_small", "small_partitions_count_as_skewed")
+@pytest.mark.parametrize(
+    "report",
+    [
+        revenue_reports.revenue_by_tier_month,
+        revenue_reports.revenue_backdated_history,
+        revenue_reports.revenue_then_and_now_tier,
+        revenue_reports.revenue_rollup,
+        revenue_reports.top_accounts_by_region,
+    ],
+)
+def test_the_bookings_of_a_hot_account_are_split_over_tasks(spark, sample_dir, report):
+    source = Extracts(spark, sample_dir)
+    hot = F.when(F.hash("booking_id") % 3 == 0, "hot").otherwise(F.col("account_id"))
+    bookings = source.read("silver.bookings").withColumn("account_id", hot).repartition(8)
+    result = report(bookings, source.read("silver.accounts_all_versions"))
+    result.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(result)

@@ -11,9 +11,12 @@ from tests.support import data_files, raw, rows
 from tidewharf.jobs import quality
 from tidewharf.model.cleaning import clean_accounts, clean_bookings
 from tidewharf.model.dimensions import dim_date
+from tidewharf.plans.catalog import QUALITY_LOG
+from tidewharf.plans.warehouse import Warehouse
 from tidewharf.quality import checks
 from tidewharf.quality.checks import Check, QualityGateError, require_no_fatal, run_checks
 from tidewharf.quality.publish import publish_months
+from tidewharf.sources.schemas import QUALITY_LOG_COLUMNS
 from tidewharf.sources.tables import read_table
 
 MAY_1, MAY_2 = date(2024, 5, 1), date(2024, 5, 2)
@@ -98,6 +101,14 @@ def test_minimum_row_counts_can_be_overridden(spark, awkward_dir):
     assert rows(users, "status", "expected_value") == [("PASS", ">= 12")]
 
 
+def test_the_suite_logs_a_fatal_run_before_it_stops(spark, awkward_dir, tmp_path):
+    with pytest.raises(QualityGateError, match="booking_id_unique"):
+        quality.quality_suite_run(spark, awkward_dir, str(tmp_path), stop_on_fatal=True)
+    logged = Warehouse(spark, str(tmp_path)).read(QUALITY_LOG)
+    assert logged.columns == QUALITY_LOG_COLUMNS
+    assert rows(logged.groupBy("run_id", "run_timestamp").count(), "count") == [(42,)]
+
+
 def test_failures_of_a_chosen_run(spark, awkward_dir):
     assert rows(quality.quality_failures(spark, awkward_dir, "20240101_010000"))
     assert not rows(quality.quality_failures(spark, awkward_dir, "no such run"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewharf.jobs.inputs import FIRST_BUSINESS_DAY, REPORTING_DAY, cleaned, output_folder
 from tidewharf.ml import forecast, rates, risk, segments
+from tidewharf.ml.store import ModelStore
 
 TRAINING_CUTOFF = date(2024, 1, 1)
 
@@ -19,9 +20,9 @@ def late_arrival_model(
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Learn from finished voyages which bookings arrive late, and score the newer bookings."""
-    folder = output_folder(spark, model_dir)
+    store = ModelStore(spark, output_folder(spark, model_dir))
     tables = cleaned(spark, source_dir, "bookings", "vessels", "ports")
-    return risk.late_arrival_risk(*tables, cutoff, folder).report(folder)
+    return store.report(risk.late_arrival_risk(*tables, cutoff, store))
 
 
 def sla_breach_model(
@@ -31,9 +32,9 @@ def sla_breach_model(
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Predict, when a service case is raised, whether it will miss its target."""
-    folder = output_folder(spark, model_dir)
+    store = ModelStore(spark, output_folder(spark, model_dir))
     (cases,) = cleaned(spark, source_dir, "cases")
-    return risk.sla_breach_risk(cases, cutoff, folder).report(folder)
+    return store.report(risk.sla_breach_risk(cases, cutoff, store))
 
 
 def freight_rate_model(
@@ -43,9 +44,9 @@ def freight_rate_model(
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Compare each newer booking's rate with the usual one for its route, cargo and season."""
-    folder = output_folder(spark, model_dir)
+    store = ModelStore(spark, output_folder(spark, model_dir))
     (bookings,) = cleaned(spark, source_dir, "bookings")
-    return rates.expected_freight_rates(bookings, cutoff, folder).report(folder)
+    return store.report(rates.expected_freight_rates(bookings, cutoff, store))
 
 
 def account_segments(
@@ -57,7 +58,8 @@ def account_segments(
 ) -> DataFrame:
     """Sort customers into five segments by how recently, often and heavily they book."""
     (bookings,) = cleaned(spark, source_dir, "bookings")
-    return segments.account_segments(bookings, first_day, today, output_folder(spark, model_dir))
+    store = ModelStore(spark, output_folder(spark, model_dir))
+    return segments.account_segments(bookings, first_day, today, store)
 
 
 def port_volume_forecast(
@@ -70,4 +72,4 @@ def port_volume_forecast(
     """Forecast a quarter of weekly volume per origin port, beside what was really booked."""
     (bookings,) = cleaned(spark, source_dir, "bookings")
     predictions = forecast.port_volume_forecast(bookings, first_monday, cutoff_monday)
-    return predictions.report(output_folder(spark, model_dir))
+    return ModelStore(spark, output_folder(spark, model_dir)).report(predictions)

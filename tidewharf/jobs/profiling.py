@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewharf.jobs.inputs import cleaned, open_source, output_folder
-from tidewharf.quality import integrity, profiles
+from tidewharf.operators.frames import labelled, union_all
+from tidewharf.plans.summaries import table_sizes
+from tidewharf.quality import audits, integrity, profiles
 from tidewharf.sources import csv_lines
 from tidewharf.sources.extracts import read_booking_lines
+from tidewharf.sources.schemas import ENTITIES
 from tidewharf.sources.tables import read_table, write_table
 
 
@@ -60,3 +63,29 @@ def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def unresolved_key_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Explain, for each point-in-time lookup, why fact rows find no dimension version."""
     return integrity.unresolved_key_reasons(open_source(spark, source_dir))
+
+
+def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count every table of every layer, which shows that no step loses or multiplies rows."""
+    return table_sizes(open_source(spark, source_dir))
+
+
+def source_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the extracts behind each bronze table, so that a missing or stale one stands out."""
+    return audits.source_files(open_source(spark, source_dir))
+
+
+def cleaning_rule_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source column, count what cleaning rejects, fills in or rewrites: where to fix first."""
+    source = open_source(spark, source_dir)
+    return union_all(labelled(audits.rule_impact(source, e), entity=e) for e in ENTITIES)
+
+
+def export_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long after their business day bookings, events and cases are exported, by month."""
+    return audits.export_lag(open_source(spark, source_dir))
+
+
+def history_version_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tell the versions that real changes opened from those that merely bloat a history."""
+    return audits.version_causes(open_source(spark, source_dir))

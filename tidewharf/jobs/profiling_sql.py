@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from tidewharf.jobs.gold_sql import percent
 from tidewharf.jobs.history_sql import HISTORY_TABLES
-from tidewharf.jobs.silver_sql import CLEAN_BOOKINGS, day, moment
-from tidewharf.sources.schemas import ENTITIES, ENTITY_COLUMNS, id_column
+from tidewharf.jobs.silver_sql import CLEAN_BOOKINGS, CLEANED, day, moment
+from tidewharf.model.histories import HISTORIES
+from tidewharf.sources.schemas import ENTITIES, ENTITY_COLUMNS, FACT_ENTITIES, id_column
 
 _BOOKING_COLUMNS = ENTITY_COLUMNS["bookings"]
 _NUMBERS = {
@@ -177,3 +178,84 @@ def _reasons(fact: str, lookup: str, column: str, dimension: str) -> str:
 
 
 UNRESOLVED_KEY_REASONS = " UNION ALL ".join(_reasons(*lookup) for lookup in _LOOKUPS)
+
+# Every table has as many rows as the extract that it comes from.
+_TABLE_SOURCES = [
+    *(("RAW", "bronze", entity, entity) for entity in ENTITIES),
+    *(("CLEANED", "silver", table, entity) for entity, (table, _) in CLEANED.items()),
+    *(("HISTORY", "silver", f"dim_{entity}", entity) for entity in HISTORIES),
+    *(("DIMENSION", "gold", f"dim_{e[:-1]}", e) for e in (*HISTORIES, "contracts", "users")),
+    ("DIMENSION", "gold", "dim_date", "range(4018)"),
+    *(("FACT", "gold", f"fact_{entity}", entity) for entity in FACT_ENTITIES),
+]
+
+TABLE_ROW_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{kind}' AS kind, '{layer}' AS layer, '{table}' AS table_name, count(*) AS row_count
+    FROM {source}"""
+    for kind, layer, table, source in _TABLE_SOURCES
+)
+
+SOURCE_FILE_AUDIT = " UNION ALL ".join(
+    f"""
+    SELECT '{entity}' AS entity,
+        {"source_file" if entity in HISTORIES else repr(f"{entity}.parquet")} AS source_file,
+        count(*) AS row_count, min({moment("_extracted_at")}) AS first_export,
+        max({moment("_extracted_at")}) AS last_export
+    FROM {entity} GROUP BY 1, 2"""
+    for entity in ENTITIES
+)
+
+
+def _rule_impact(entity: str) -> str:
+    """The cleaning SQL runs on a copy of the extract that carries each raw row along."""
+    impacts = " UNION ALL ".join(
+        f"""
+        SELECT '{entity}' AS entity, '{c}' AS column_name, count(*) AS row_count,
+            count(was."{c}") FILTER ("{c}" IS NULL) AS rejected,
+            count("{c}") FILTER (was."{c}" IS NULL) AS filled,
+            count(*) FILTER (typeof("{c}") = typeof(was."{c}")
+                             AND "{c}"::VARCHAR <> was."{c}"::VARCHAR) AS rewritten
+        FROM cleaned"""
+        for c in ENTITY_COLUMNS[entity]
+    )
+    return f"""(
+        WITH carried AS (SELECT *, source AS was FROM {entity} source),
+        cleaned AS (WITH {entity} AS (SELECT * FROM carried) {CLEANED[entity][1]})
+        {impacts})"""
+
+
+CLEANING_RULE_IMPACT = " UNION ALL ".join(map(_rule_impact, ENTITIES))
+
+EXPORT_LAG = " UNION ALL ".join(
+    f"""
+    SELECT '{entity}' AS entity, date_trunc('month', exported)::DATE AS export_month,
+        count(*) AS dated_rows,
+        list(n ORDER BY n)[(50 * count(*) + 99) // 100] AS p50_days,
+        list(n ORDER BY n)[(90 * count(*) + 99) // 100] AS p90_days,
+        list(n ORDER BY n)[(99 * count(*) + 99) // 100] AS p99_days, max(n) AS max_days
+    FROM (
+        SELECT ({moment("_extracted_at")})::DATE AS exported,
+            (exported - ({business_day})::DATE)::INT AS n
+        FROM {entity})
+    WHERE n IS NOT NULL GROUP BY export_month"""
+    for entity, business_day in _FACT_DAYS.items()
+)
+
+HISTORY_VERSION_CAUSES = " UNION ALL ".join(
+    f"""
+    SELECT 'dim_{entity}' AS dimension, cause, count(*) AS versions,
+        count(*) - count(valid_from) AS undated,
+        count(*) FILTER (valid_to < valid_from) AS replaced_same_day,
+        count(*) FILTER (valid_to = valid_from) AS held_one_day
+    FROM (
+        SELECT *, CASE WHEN version_number = 1 THEN 'first_state'
+                       WHEN row_hash <> lag(row_hash) OVER w THEN 'tracked_change'
+                       WHEN state IS DISTINCT FROM lag(state) OVER w THEN 'other_change'
+                       ELSE 'no_change' END AS cause
+        FROM (
+            SELECT *, row({", ".join(f'"{name}"' for name in spec.attributes)}) AS state
+            FROM ({HISTORY_TABLES[f"dim_{entity}"][1]}))
+        WINDOW w AS (PARTITION BY {spec.key} ORDER BY version_number))
+    GROUP BY cause"""
+    for entity, spec in HISTORIES.items()
+)

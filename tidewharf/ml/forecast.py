@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.measures import total
-from tidewharf.ml.linear import DAYS_PER_YEAR, Predictions
+from tidewharf.ml.features import DAYS_PER_YEAR
+from tidewharf.ml.store import Predictions
 from tidewharf.model.cleaning import booking_day
 from tidewharf.reports.current import live_bookings
 from tidewharf.session import cut_lineage

@@ -6,63 +6,39 @@ contracts there are, and a missing or unseen value simply adds nothing to a scor
 
 from __future__ import annotations
 
-import json
 import logging
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.sources import files
+from tidewharf.ml.store import ModelStore
 
 log = logging.getLogger(__name__)
 
 HASHED_FEATURES = 1 << 16
 MAX_ITERATIONS = 60
-DAYS_PER_YEAR = 365.25
-
-
-@dataclass(frozen=True)
-class Predictions:
-    """A model's output rows, and its accuracy on those whose outcome is known."""
-
-    rows: DataFrame
-    metrics: Mapping[str, float | None]
-
-    def report(self, model_dir: str) -> DataFrame:
-        """Log the metrics, save them as ``metrics.json`` in the folder and return the rows."""
-        log.info("%s: %s", model_dir, self.metrics)
-        spark = self.rows.sparkSession
-        files.write_text(spark, f"{model_dir}/metrics.json", json.dumps(self.metrics))
-        return self.rows
-
-
-def season(day: Column) -> dict[str, Column]:
-    """The time of year as a point on a circle, so that December lies next to January."""
-    angle = F.dayofyear(day) * (2 * math.pi / DAYS_PER_YEAR)
-    return {"season_sin": F.sin(angle), "season_cos": F.cos(angle)}
+TOLERANCE = 1e-4
 
 
 def fit_classifier(
-    training: DataFrame, features: Sequence[str], label: Column, penalty: float, model_dir: str
+    training: DataFrame, features: Sequence[str], label: Column, penalty: float, store: ModelStore
 ) -> None:
     """Store a logistic regression. ``penalty`` weighs against the summed loss of all rows."""
-    _fit(LogisticRegression(family="binomial"), training, features, label, penalty, model_dir)
+    _fit(LogisticRegression(family="binomial"), training, features, label, penalty, store)
 
 
 def fit_regression(
-    training: DataFrame, features: Sequence[str], label: Column, penalty: float, model_dir: str
+    training: DataFrame, features: Sequence[str], label: Column, penalty: float, store: ModelStore
 ) -> None:
     """Store a linear regression. ``penalty`` weighs against the summed loss of all rows."""
-    _fit(LinearRegression(solver="l-bfgs"), training, features, label, penalty, model_dir)
+    _fit(LinearRegression(solver="l-bfgs"), training, features, label, penalty, store)
 
 
 def _fit(
@@ -71,14 +47,14 @@ def _fit(
     features: Sequence[str],
     label: Column,
     penalty: float,
-    model_dir: str,
+    store: ModelStore,
 ) -> None:
     examples = training.where(label.isNotNull()).select(
         *features, label.cast("double").alias("label")
     )
     size = examples.count()
     if size == 0:
-        log.warning("nothing to learn from; the model in %s is a constant", model_dir)
+        log.warning("nothing to learn from; the model in %s is a constant", store.folder)
         outcomes = 2 if isinstance(estimator, LogisticRegression) else 1
         neutral = training.sparkSession.range(outcomes).select(F.col("id").alias("label"))
         examples = examples.unionByName(neutral, allowMissingColumns=True)
@@ -86,31 +62,17 @@ def _fit(
         estimator.setRegParam(penalty / max(size, 1))
         .setStandardization(False)
         .setMaxIter(MAX_ITERATIONS)
-        .setTol(1e-4)
+        .setTol(TOLERANCE)
     )
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
     )
-    store_model(Pipeline(stages=[hasher, estimator]).fit(examples), model_dir)
-
-
-def store_model(model: PipelineModel, model_dir: str) -> None:
-    """Save the model. Each fit gets its own numbered folder, so earlier ones stay usable."""
-    model.save(f"{model_dir}/versions/{len(_versions(model_dir)) + 1:06d}")
-
-
-def stored_model(model_dir: str) -> PipelineModel:
-    """The newest model saved in the folder."""
-    return PipelineModel.load(_versions(model_dir)[-1])
-
-
-def _versions(model_dir: str) -> list[str]:
-    return files.children(SparkSession.active(), f"{model_dir}/versions")
+    store.save(Pipeline(stages=[hasher, estimator]).fit(examples))
 
 
-def with_probability(rows: DataFrame, name: str, model_dir: str) -> DataFrame:
+def with_probability(rows: DataFrame, name: str, store: ModelStore) -> DataFrame:
     """Add the stored classifier's probability of a true label."""
-    scored = stored_model(model_dir).transform(rows)
+    scored = store.newest().transform(rows)
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 

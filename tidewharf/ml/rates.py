@@ -8,17 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.rules import null_if_not_positive
-from tidewharf.ml.linear import Predictions, fit_regression, season, stored_model
-from tidewharf.ml.risk import TYPICAL_TRANSIT_DAYS
+from tidewharf.ml.features import relative_transit, season
+from tidewharf.ml.linear import fit_regression
+from tidewharf.ml.store import ModelStore, Predictions
 from tidewharf.model.cleaning import booking_day
-from tidewharf.model.facts import transit_days
 from tidewharf.reports.current import live_bookings
 from tidewharf.session import cut_lineage
 
 PENALTY = 0.5
 
 
-def expected_freight_rates(bookings: DataFrame, cutoff: date, model_dir: str) -> Predictions:
+def expected_freight_rates(bookings: DataFrame, cutoff: date, store: ModelStore) -> Predictions:
     """Learn rates from bookings made before the cutoff and price those made since.
 
     The model is linear in the rate's logarithm: route, cargo and season multiply a rate rather
@@ -35,11 +35,11 @@ def expected_freight_rates(bookings: DataFrame, cutoff: date, model_dir: str) ->
         )
     )
     training = examples.where(~F.col("is_new"))
-    fit_regression(training, list(features), F.log(rate), PENALTY, model_dir)
+    fit_regression(training, list(features), F.log(rate), PENALTY, store)
 
     expected = F.exp("prediction")
     rows = (
-        stored_model(model_dir)
+        store.newest()
         .transform(examples.where("is_new"))
         .select(
             "booking_id",
@@ -63,5 +63,5 @@ def _features() -> dict[str, Column]:
         **season(booking_day()),
         "port_pair": F.concat_ws("/", F.least(*ends), F.greatest(*ends)),
         "is_spot": F.isnull("contract_id"),
-        "transit": F.log(null_if_not_positive(transit_days()) / TYPICAL_TRANSIT_DAYS),
+        "transit": relative_transit(),
     }

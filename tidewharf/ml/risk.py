@@ -11,30 +11,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.functions.rules import null_if_not_positive
-from tidewharf.ml.linear import (
-    Predictions,
-    area_under_roc,
-    fit_classifier,
-    season,
-    with_probability,
-)
+from tidewharf.ml.features import relative_transit, season
+from tidewharf.ml.linear import area_under_roc, fit_classifier, with_probability
+from tidewharf.ml.store import ModelStore, Predictions
 from tidewharf.model.cleaning import booking_day
-from tidewharf.model.facts import arrival_delay_days, exceeds_sla, transit_days
+from tidewharf.model.facts import arrival_delay_days, exceeds_sla
 from tidewharf.model.histories import PORTS, VESSELS
 from tidewharf.operators.temporal import VersionLookup
 from tidewharf.reports.current import current_cases, live_bookings
 from tidewharf.session import cut_lineage
 
 PENALTY = 8.0
-
-# Numeric features are centred on typical values, since a missing one counts as zero.
-TYPICAL_TRANSIT_DAYS = 25
 TYPICAL_VESSEL_AGE = 12
 
 
 def late_arrival_risk(
-    bookings: DataFrame, vessels: DataFrame, ports: DataFrame, cutoff: date, model_dir: str
+    bookings: DataFrame, vessels: DataFrame, ports: DataFrame, cutoff: date, store: ModelStore
 ) -> Predictions:
     """The chance that a booking arrives after its plan, from its ports, vessel and season."""
     day = booking_day()
@@ -49,7 +41,7 @@ def late_arrival_risk(
     features = {
         **{name: F.col(name) for name in (*categories, *port)},
         **season(F.col("eta")),
-        "transit": F.log(null_if_not_positive(transit_days()) / TYPICAL_TRANSIT_DAYS),
+        "transit": relative_transit(),
         "age_decades": (F.year(day) - F.col("year_built") - TYPICAL_VESSEL_AGE) / 10,
     }
     examples = known.select(
@@ -58,10 +50,10 @@ def late_arrival_risk(
         *_roles(day, F.col("actual_arrival"), cutoff),
         *(feature.alias(name) for name, feature in features.items()),
     )
-    return _learn_and_score(examples, list(features), "is_delayed", "late_probability", model_dir)
+    return _learn_and_score(examples, list(features), "is_delayed", "late_probability", store)
 
 
-def sla_breach_risk(cases: DataFrame, cutoff: date, model_dir: str) -> Predictions:
+def sla_breach_risk(cases: DataFrame, cutoff: date, store: ModelStore) -> Predictions:
     """The chance that a case misses its target, from its priority, category, owner and weekday."""
     created = F.col("created_date")
     features = ["priority", "category", "owner_user_id", "weekday"]
@@ -75,7 +67,7 @@ def sla_breach_risk(cases: DataFrame, cutoff: date, model_dir: str) -> Predictio
             *features,
         )
     )
-    return _learn_and_score(examples, features, "breached", "breach_probability", model_dir)
+    return _learn_and_score(examples, features, "breached", "breach_probability", store)
 
 
 def _roles(began: Column, ended: Column, cutoff: date) -> list[Column]:
@@ -84,10 +76,10 @@ def _roles(began: Column, ended: Column, cutoff: date) -> list[Column]:
 
 
 def _learn_and_score(
-    examples: DataFrame, features: list[str], label: str, score: str, model_dir: str
+    examples: DataFrame, features: list[str], label: str, score: str, store: ModelStore
 ) -> Predictions:
     examples = cut_lineage(examples)
-    fit_classifier(examples.where("trains"), features, F.col(label), PENALTY, model_dir)
-    scored = with_probability(examples.where("is_new"), score, model_dir)
+    fit_classifier(examples.where("trains"), features, F.col(label), PENALTY, store)
+    scored = with_probability(examples.where("is_new"), score, store)
     rows = scored.drop("trains", "is_new", *features)
     return Predictions(rows, {"area_under_roc": area_under_roc(rows, label, score)})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.measures import money_total
-from tidewharf.ml.linear import store_model, stored_model
+from tidewharf.ml.store import ModelStore
 from tidewharf.model.cleaning import booking_day
 from tidewharf.reports.current import live_bookings
 from tidewharf.session import cut_lineage, side_by_side
@@ -21,7 +21,7 @@ SEEDS = (1, 2, 3)
 
 
 def account_segments(
-    bookings: DataFrame, first_day: date, today: date, model_dir: str, segments: int = 5
+    bookings: DataFrame, first_day: date, today: date, store: ModelStore, segments: int = 5
 ) -> DataFrame:
     """Cluster the accounts that booked from ``first_day`` until yesterday.
 
@@ -45,8 +45,8 @@ def account_segments(
     fits = side_by_side(bookings.sparkSession, lambda start: start.fit(points), starts)
     tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
 
-    store_model(PipelineModel([*scaling.stages, tightest]), model_dir)
-    return stored_model(model_dir).transform(activity).select(*activity.columns, "segment")
+    store.save(PipelineModel([*scaling.stages, tightest]))
+    return store.newest().transform(activity).select(*activity.columns, "segment")
 
 
 def account_activity(bookings: DataFrame, first_day: date, today: date) -> DataFrame:

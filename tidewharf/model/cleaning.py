@@ -211,3 +211,13 @@ def clean_entity(entity: str, raw: DataFrame, today: date) -> DataFrame:
 def booking_day() -> Column:
     """The UTC day on which a cleaned booking was made."""
     return utc_day(F.col("booking_date"))
+
+
+def fact_day(entity: str) -> Column:
+    """The business day of a cleaned booking, tracking event or case."""
+    days = {
+        "bookings": booking_day(),
+        "cargo_events": F.col("event_date"),
+        "cases": F.col("created_date"),
+    }
+    return days[entity]

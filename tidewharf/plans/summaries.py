@@ -15,6 +15,7 @@ from tidewharf.operators.history import history_summary
 from tidewharf.plans.catalog import (
     DIMENSION_KEYS,
     FACT_GRAINS,
+    STAGES,
     Layers,
     bronze_table,
     history_table,
@@ -37,6 +38,14 @@ def row_counts(layers: Layers, tables: Iterable[str]) -> DataFrame:
     )
 
 
+def table_sizes(layers: Layers) -> DataFrame:
+    """The row count of every table that a load replaces, with its ``kind``."""
+    kinds = ("RAW", "CLEANED", "HISTORY", "DIMENSION", "FACT")
+    return union_all(
+        labelled(row_counts(layers, stage), kind=kind) for kind, stage in zip(kinds, STAGES)
+    )
+
+
 def cleaning_summary(layers: Layers) -> DataFrame:
     """Per silver table: rows in and out, and the single values that the rules rejected."""
     return union_all(_cleaning_figures(layers, entity) for entity in ENTITIES)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.labels import first_match
-from tidewharf.model.cleaning import booking_day
+from tidewharf.model.cleaning import fact_day
 from tidewharf.model.histories import HISTORIES
 from tidewharf.operators import keys
 from tidewharf.operators.frames import labelled, union_all
@@ -156,11 +156,6 @@ def unresolved_key_reasons(layers: Layers) -> DataFrame:
 
 
 def _lookups(layers: Layers, entity: str) -> DataFrame:
-    days = {
-        "bookings": booking_day(),
-        "cargo_events": F.col("event_date"),
-        "cases": F.col("created_date"),
-    }
     roles = [
         F.struct(
             F.lit(LOOKUP_ROLES[column]).alias("lookup"),
@@ -170,5 +165,5 @@ def _lookups(layers: Layers, entity: str) -> DataFrame:
         for column, parent in FOREIGN_KEYS[entity].items()
         if parent in HISTORIES
     ]
-    rows = layers.read(silver_table(entity)).withColumn("day", days[entity])
+    rows = layers.read(silver_table(entity)).withColumn("day", fact_day(entity))
     return labelled(rows.select("day", F.inline(F.array(*roles))), fact_table=f"fact_{entity}")

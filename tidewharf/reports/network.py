@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.measures import total
 from tidewharf.model.facts import transit_days
 from tidewharf.operators.graphs import page_rank, shortest_routes
+from tidewharf.operators.quantiles import histogram, percentile
 from tidewharf.reports.current import live_bookings
 from tidewharf.session import cut_lineage
 
@@ -42,18 +43,9 @@ def fastest_port_routes(bookings: DataFrame) -> DataFrame:
 
 
 def lane_lengths(bookings: DataFrame) -> DataFrame:
-    """Per lane, the lower median of planned days at sea, read off a histogram of those days."""
-    lane = Window.partitionBy("src", "dst")
-    past_half = 2 * F.sum("count").over(lane.orderBy("value")) >= F.sum("count").over(lane)
-    return (
-        _voyages(bookings, transit_days())
-        .groupBy("src", "dst", "value")
-        .count()
-        .withColumn("past_half", past_half)
-        .where("past_half")
-        .groupBy("src", "dst")
-        .agg(F.min("value").alias("length"))
-    )
+    """Per lane, the lower median of its bookings' planned days at sea."""
+    days = histogram(_voyages(bookings, transit_days()), ["src", "dst"], "value")
+    return days.agg(percentile("value", 50).alias("length"))
 
 
 def _voyages(bookings: DataFrame, value: Column) -> DataFrame:

@@ -16,6 +16,7 @@ from tidewharf.model.facts import arrival_delay_days, is_delay_event, transit_da
 from tidewharf.model.histories import PORTS, VESSELS
 from tidewharf.operators.intervals import level_periods
 from tidewharf.operators.latest import latest_rows
+from tidewharf.operators.quantiles import histogram, percentile
 from tidewharf.operators.temporal import VersionLookup
 from tidewharf.reports.current import booking_totals, current_events, live_bookings
 
@@ -38,38 +39,20 @@ def trade_lane_performance(bookings: DataFrame, ports: DataFrame) -> DataFrame:
 
 
 def operator_punctuality(bookings: DataFrame, vessels: DataFrame) -> DataFrame:
-    """Arrival delays by the operator and size class that the vessel had at booking time.
-
-    Percentiles are exact. They are read off a histogram of whole days, so no group's bookings
-    are ever sorted or held together.
-    """
+    """Arrival delays by the operator and size class that the vessel had at booking time."""
     fleet = {"operator": "operator", "vessel_size_category": vessel_size_category()}
-    voyages = live_bookings(bookings).withColumn("delay", arrival_delay_days())
-    group = Window.partitionBy(*fleet)
-    delay, arrivals = F.col("delay"), F.col("count")
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("so_far") * 100 >= F.col("overall") * percent, delay))
-
-    return (
+    voyages = (
         VersionLookup.from_states(vessels, VESSELS)
-        .attach(voyages.where(delay.isNotNull()), "vessel_id", booking_day(), fleet)
-        .groupBy(*fleet, delay)
-        .count()
-        .withColumns(
-            {
-                "so_far": F.sum(arrivals).over(group.orderBy(delay)),
-                "overall": F.sum(arrivals).over(group),
-            }
-        )
-        .groupBy(*fleet)
-        .agg(
-            F.sum(arrivals).alias("arrivals"),
-            total(F.when(delay > 0, arrivals)).alias("late_arrivals"),
-            (F.sum(delay * arrivals) / F.sum(arrivals)).alias("avg_delay_days"),
-            percentile(50).alias("median_delay_days"),
-            percentile(90).alias("p90_delay_days"),
-        )
+        .attach(live_bookings(bookings), "vessel_id", booking_day(), fleet)
+        .withColumn("delay", arrival_delay_days())
+    )
+    delay, arrivals = F.col("delay"), F.col("count")
+    return histogram(voyages, list(fleet), "delay").agg(
+        F.sum(arrivals).alias("arrivals"),
+        total(F.when(delay > 0, arrivals)).alias("late_arrivals"),
+        (F.sum(delay * arrivals) / F.sum(arrivals)).alias("avg_delay_days"),
+        percentile("delay", 50).alias("median_delay_days"),
+        percentile("delay", 90).alias("p90_delay_days"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewharf.functions.dates import month_label
@@ -89,49 +89,48 @@ def revenue_rollup(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Business by year, account region at the time and cargo type, with subtotals.
 
     ``depth`` is the number of those columns that a row is grouped by. It tells a subtotal from a
-    group whose value is null. The grand total is there even without bookings.
+    group whose value is null. A blank row is added so that there is always a grand total.
     """
     levels = ("booking_year", "region", "cargo_type")
-    per_account = (
+    blank = bookings.sparkSession.range(1, numPartitions=1).select()
+    depth = (len(levels) - F.bit_count(F.grouping_id())).cast("int")
+    return (
         _with_account(live_bookings(bookings), accounts, region="region")
         .groupBy(*levels, "account_id")
         .agg(*booking_totals())
-    )
-    measures = _totals_over_accounts(F.count_distinct("account_id"))
-    depth = (len(levels) - F.bit_count(F.grouping_id())).cast("int")
-    subtotals = per_account.groupingSets([levels[:1], levels[:2], levels], *levels).agg(
-        depth.alias("depth"), *measures
-    )
-    grand_total = per_account.agg(F.lit(0).alias("depth"), *measures)
-    return subtotals.unionByName(grand_total, allowMissingColumns=True).select(
-        "depth", *levels, *grand_total.columns[1:]
+        .unionByName(blank, allowMissingColumns=True)
+        .rollup(*levels)
+        .agg(depth.alias("depth"), *_totals_over_accounts(F.count_distinct("account_id")))
+        .where((F.col("bookings") > 0) | (F.col("depth") == 0))
+        .select("depth", *levels, "bookings", "accounts", "total_teu", "total_revenue")
     )
 
 
 def top_accounts_by_region(bookings: DataFrame, accounts: DataFrame, top: int = 10) -> DataFrame:
-    """The largest customers of each year and region, with their share of its whole revenue."""
-    market = F.struct("booking_year", "region").alias("market")
-    per_account = (
+    """The largest customers of each year and region, with their share of its whole revenue.
+
+    A market's total is ranked ahead of its accounts, so one pass yields both.
+    """
+    market = ["booking_year", "region"]
+    totals = (
         _with_account(live_bookings(bookings), accounts, region="region")
         .where(F.isnotnull("region"))
-        .groupBy("booking_year", "region", "account_id")
+        .groupingSets([market, [*market, "account_id"]], *market, "account_id")
         .agg(*booking_totals())
-        .select(market, "account_id", "bookings", "total_revenue")
     )
-    markets = per_account.groupBy("market").agg(F.sum("total_revenue").alias("market_revenue"))
-    by_size = [F.desc("total_revenue"), F.asc("account_id")]
-    share = F.try_divide(F.col("total_revenue").cast("double"), "market_revenue")
+    order = [F.isnotnull("account_id"), F.desc("total_revenue"), F.asc("account_id")]
+    whole = F.first("total_revenue").over(Window.partitionBy(*market).orderBy("place"))
     return (
-        top_per_group(per_account, ["market"], by_size, top, "revenue_rank")
-        .join(markets, "market")
+        top_per_group(totals, market, order, top + 1, "place")
         .select(
-            "market.*",
-            "revenue_rank",
+            *market,
+            (F.col("place") - 1).alias("revenue_rank"),
             "account_id",
             "bookings",
             "total_revenue",
-            share.alias("revenue_share"),
+            F.try_divide(F.col("total_revenue").cast("double"), whole).alias("revenue_share"),
         )
+        .where(F.col("revenue_rank") > 0)
     )
 
 

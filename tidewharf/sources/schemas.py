@@ -67,6 +67,7 @@ NUMERIC_TYPES = {
 }
 
 ENTITIES = tuple(ENTITY_COLUMNS)
+FACT_ENTITIES = ("bookings", "cargo_events", "cases")
 
 CSV_LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line_text STRING"
 
