@@ -40,7 +40,7 @@ ID_POOLS = {
 }
 
 ODD_TEXT = ["", "  ", "x\t", "a/b=c%20+d", 'say "hi", \\ ok', "Ünï cödé", "007"]
-ODD_TEXT += ["_other", "n" * 300, "__HIVE_DEFAULT_PARTITION__", "two\nlines", "NULL", "#"]
+ODD_TEXT += ["_other", "n" * 300, "__HIVE_DEFAULT_PARTITION__", "two\nlines", "NULL", "#", "a,\0"]
 ODD_DAYS = ["2023-02-30", "2024-1-5", " 2024-01-02", "0000-00-00", "n/a", "", "2024-01-02\n"]
 RARE_DAYS = ["1970-01-01", "2019-12-31", "2020-01-01", "2023-10-01", "2030-12-31", "2031-01-01"]
 RARE_DAYS += ["2021-12-31", "2022-01-01", "2024-09-29", "2024-09-30", "2024-12-31", "2025-01-01"]

@@ -72,6 +72,13 @@ def test_a_half_written_table_is_refused(spark, tmp_path):
         tables.read_table(spark, str(tmp_path))
 
 
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        tables.write_table(spark.range(3), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_table_keeps_its_partitioning(spark, tmp_path):
     df = spark.createDataFrame([("a", 1, 1)], ROW)
     tables.write_table(df, str(tmp_path), ["part"])

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tidewharf.plans.load import STEPS, LoadFailed, load_warehouse
@@ -66,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tidewharf").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (LoadFailed, QualityGateError) as failure:
+    except (LoadFailed, QualityGateError, AnalysisException, FileNotFoundError) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0

@@ -68,7 +68,7 @@ def report_duplicates(warehouse: Warehouse, finding: str, rows: DataFrame, key:
     table = f"findings.{finding}"
     write_table(keys.duplicate_keys(rows, key), warehouse.path(table))
     if count := warehouse.read(table).count():
-        log.warning("%d values of %s are listed in %s", count, key, warehouse.path(table))
+        log.warning("repeated values of %s: %d, listed in %s", key, count, warehouse.path(table))
 
 
 def key_cardinality(layers: Layers) -> DataFrame:

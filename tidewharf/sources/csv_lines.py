@@ -19,6 +19,9 @@ from tidewharf.sources.schemas import ENTITY_COLUMNS, NUMERIC_TYPES, text_schema
 DEFECTS = ("wrong_field_count", "missing_id", "bad_number")
 QUOTED_TEXT = '"[^"]*"'
 
+# ``from_csv`` takes this non-character for a line end and would spill the rest into later records.
+PARSER_LINE_END = "\uffff"
+
 
 def parse_lines(lines: DataFrame, entity: str) -> DataFrame:
     """One row per record, with its ``file_name``. No damage fails the read or loses a record.
@@ -86,7 +89,8 @@ def _records(lines: DataFrame, entity: str) -> DataFrame:
 
     The one-element ``explode`` keeps a later filter from repeating the parse for every field.
     """
-    fields = F.from_csv("line_text", text_schema(ENTITY_COLUMNS[entity]), CSV_DIALECT)
+    text = F.replace("line_text", F.lit(PARSER_LINE_END), F.lit("\N{REPLACEMENT CHARACTER}"))
+    fields = F.from_csv(text, text_schema(ENTITY_COLUMNS[entity]), CSV_DIALECT)
     records = lines.where(~_is_header() & ~_is_blank())
     return records.withColumn("_fields", F.explode(F.array(fields)))
 

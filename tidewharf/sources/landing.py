@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tidewharf.functions.dates import utc_day
 from tidewharf.sources.schemas import entity_schema
 
-# RFC 4180: a quote inside a field is doubled, and a backslash is an ordinary character.
+# RFC 4180: a quote inside a field is doubled, and no other character escapes anything.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -7,6 +7,7 @@ column order and partition types and to read an empty table, and they refuse a h
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +18,22 @@ from tidewharf.session import default_settings
 from tidewharf.sources import files
 
 LAYOUT_FILE = "_layout.json"
+WRITTEN_BY_SPARK = re.compile(r"_temporary|_SUCCESS|part-.*|\w+=.*|\.spark-staging-.*|\..*\.crc")
 
 # Text that comes back unchanged from a folder name. Empty text would come back as null, and long
 # or non-ASCII text is refused by some file systems; such values share one folder.
 FOLDER_SAFE_TEXT = r"\A[A-Za-z0-9]([A-Za-z0-9 _-]{0,62}[A-Za-z0-9])?\z"
 OTHER_FOLDER = "_other"
 
+# Cleaning and several lookups can fuse into a method too long for the JVM to compile.
+WRITE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Left to itself, Spark writes a small load of a thousand days from a single task, and lists the
 # result with one task per folder.
-SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+PARTITIONED_WRITE_SETTINGS = {
+    **WRITE_SETTINGS,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+}
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -47,6 +55,7 @@ def write_table(
     ``identity`` names a new first column with a number unique to each row. It is assigned by the
     task that writes the row, after the last shuffle, so a retried task cannot repeat a number.
     """
+    _require_table_folder(df.sparkSession, path)
     rows = _clustered(df, partition_by)
     if identity:
         rows = rows.select(F.monotonically_increasing_id().alias(identity), "*")
@@ -113,6 +122,15 @@ def _write_into(df: DataFrame, path: str, partition_by: Sequence[str], mode: str
     _save(rows, path, partition_by, layout["format"], mode=mode, partitionOverwriteMode="dynamic")
 
 
+def _require_table_folder(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder that holds anything but a table or a stopped write of one."""
+    if table_exists(spark, path):
+        return
+    for child in files.children(spark, path):
+        if not WRITTEN_BY_SPARK.fullmatch(child.rpartition("/")[2]):
+            raise FileExistsError(f"{path} is not a table and will not be replaced: found {child}")
+
+
 def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition's rows into few files; Spark splits a hot partition over tasks."""
     return df.hint("rebalance", *partition_by) if partition_by else df
@@ -126,7 +144,8 @@ def _save(
         encoded[name] = _folder_name(F.col(name))
         encoded[_exact(name)] = F.when(~F.col(name).rlike(FOLDER_SAFE_TEXT), F.col(name))
     writer = df.withColumns(encoded).write.format(file_format).partitionBy(*partition_by)
-    with default_settings(df.sparkSession, SMALL_WRITE_TASKS if partition_by else {}):
+    settings = PARTITIONED_WRITE_SETTINGS if partition_by else WRITE_SETTINGS
+    with default_settings(df.sparkSession, settings):
         writer.save(path, **options)
 
 
