@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import ODD_TEXT
 from tests.support import data_files, plan_of, rows
+from tidewharf.session import shared_folder
 from tidewharf.sources import files, merge, tables
 from tidewharf.sources.merge import MergeTable
 
@@ -121,6 +122,13 @@ def test_partitions_without_a_change_are_not_rewritten(table, tmp_path):
     assert data_files(tmp_path) == after
 
 
+def test_a_finished_merge_leaves_no_working_files(spark, table, tmp_path):
+    scratch = files.children(spark, shared_folder(spark))
+    upsert(table, ("a", 1, 2))
+    assert files.children(spark, shared_folder(spark)) == scratch
+    assert not list((tmp_path / merge.STAGING_FOLDER).iterdir())
+
+
 def test_any_split_and_order_gives_the_same_table(spark, tmp_path):
     chance = random.Random(1)
     states = [(f"id{chance.randrange(25)}", chance.choice([None, *range(9)]), n) for n in range(90)]

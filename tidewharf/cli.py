@@ -35,9 +35,12 @@ TOPICS = (
     "models",
 )
 
-# How the text of a job option is read, by the type of the option's default.
+# How the text of a job option is read, by the option's type.
 OPTION_READERS = {
-    bool: lambda text: text.lower() == "true",
+    str: str,
+    str | None: str,
+    Sequence[str] | None: lambda text: text.split(","),
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
     int: int,
     float: float,
     date: date.fromisoformat,
@@ -128,15 +131,11 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _option_readers(job: Job) -> dict[str, Callable[[str], object]]:
-    readers = {}
-    for name, option in inspect.signature(job).parameters.items():
-        if option.annotation in ("str | None", "str") and option.default is not option.empty:
-            readers[name] = str
-        elif option.annotation == "Sequence[str] | None":
-            readers[name] = lambda text: text.split(",")
-        elif type(option.default) in OPTION_READERS:
-            readers[name] = OPTION_READERS[type(option.default)]
-    return readers
+    return {
+        name: OPTION_READERS[option.annotation]
+        for name, option in inspect.signature(job, eval_str=True).parameters.items()
+        if option.default is not option.empty and option.annotation in OPTION_READERS
+    }
 
 
 def _list(_: argparse.Namespace) -> None:

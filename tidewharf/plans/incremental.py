@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewharf.functions.measures import total
@@ -54,41 +54,35 @@ class CurrentEvents:
 
     def upsert_and_report(self, raw: DataFrame) -> DataFrame:
         """As :meth:`upsert`, returning for each day what it held, gained, lost and holds now."""
-        changes = cut_lineage(self.table.changes(clean_cargo_events(raw), EXTRACTED_AT))
-        self.table.apply(changes)
-
-        day, old_day = F.col("event_date"), F.col(REPLACES)["event_date"]
-        replaces = F.isnotnull(REPLACES)
-        moves = replaces & ~day.eqNullSafe(old_day)
-        entries = F.array(
-            _entry("inserted", day, ~replaces),
-            _entry("updated", day, replaces),
-            _entry("moved_in", day, moves),
-            _entry("moved_out", old_day, moves),
-        )
-        ledger = changes.select(F.inline(entries)).unionByName(
-            self.read().select(F.lit("stored").alias("entry"), day, "delay_hours"),
-            allowMissingColumns=True,
-        )
-
-        def count(entry: str) -> Column:
-            return F.count_if(F.col("entry") == entry)
-
-        before = count("stored") - count("inserted") - count("moved_in") + count("moved_out")
+        with self.table.changes(clean_cargo_events(raw), EXTRACTED_AT) as changes:
+            effects = cut_lineage(_effects_by_day(changes))
+            self.table.apply(changes)
+        stored = self.read().select("event_date", F.lit(1).alias("stored"), "delay_hours")
+        before = total("stored") - total("inserted") - total("moved_in") + total("moved_out")
         return (
-            ledger.dropna(subset="entry")
-            .groupBy(day)
+            effects.unionByName(stored, allowMissingColumns=True)
+            .groupBy("event_date")
             .agg(
                 before.alias("events_before"),
-                *(count(entry).alias(entry) for entry in ("inserted", "updated", "moved_out")),
-                count("stored").alias("events_after"),
+                *(total(effect).alias(effect) for effect in ("inserted", "updated", "moved_out")),
+                total("stored").alias("events_after"),
                 total("delay_hours").alias("delay_hours"),
             )
         )
 
 
-def _entry(name: str, day: Column, applies: Column) -> Column:
-    return F.struct(F.when(applies, name).alias("entry"), day.alias("event_date"))
+def _effects_by_day(changes: DataFrame) -> DataFrame:
+    """Counts of what pending changes will do to the days they go to and the days they leave."""
+    old_day = F.col(REPLACES)["event_date"]
+    replaces = F.isnotnull(REPLACES)
+    moves = replaces & ~old_day.eqNullSafe(F.col("event_date"))
+    arriving = changes.groupBy("event_date").agg(
+        F.count_if(~replaces).alias("inserted"),
+        F.count_if(replaces).alias("updated"),
+        F.count_if(moves).alias("moved_in"),
+    )
+    leaving = changes.where(moves).groupBy(old_day).count().toDF("event_date", "moved_out")
+    return arriving.unionByName(leaving, allowMissingColumns=True)
 
 
 class StoredHistory:

@@ -124,7 +124,7 @@ def run_load(landing_dir: str, warehouse: Warehouse, steps: Collection[str] = ST
         except Exception as error:
             failure, status, message = error, FAILED, f"{type(error).__name__}: {error}"
         outcomes.append(StepOutcome(number, step, status, time.monotonic() - started, message))
-        log.info("%s %s", step, status)
+        log.log(logging.ERROR if message else logging.INFO, "%s %s %s", step, status, message or "")
 
     report = LoadReport(warehouse.run.run_id, tuple(outcomes))
     if failure is not None:

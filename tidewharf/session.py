@@ -63,15 +63,19 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
                     spark.conf.unset(name)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Only a local session falls back to a temporary folder; a cluster must name one.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.gettempdir()
     return folder.rstrip("/")
@@ -79,7 +83,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the shared one. It is removed when the application ends."""
-    folder = OwnedFolder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder = _new_folder(spark, purpose)
     folder.remove_at_exit()
     return folder.path
 
@@ -90,10 +94,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     A written table is used rather than ``checkpoint()`` because Spark then plans with its real
     size. A checkpoint keeps the estimate of the plan before it, which compounds in a loop.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'interim')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession, "interim"))
+
+
+@contextmanager
+def interim(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cut_lineage`, but removed after the block, so a stream leaves nothing behind."""
+    folder = _new_folder(df.sparkSession, "interim")
+    try:
+        yield _written(df, folder.path)
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache for the block, letting adaptive execution size the cached partitions as usual."""
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(df.sparkSession, adaptive):
+        df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
+    return OwnedFolder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def side_by_side(

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether a file is at ``path`` that was written, not merely opened."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside ``folder``, by name; none if it is absent."""
     file_system, location = _resolve(spark, folder)

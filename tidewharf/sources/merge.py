@@ -4,20 +4,23 @@ Spark cannot safely overwrite files that it is reading, so the new content of th
 first staged under ``_staged`` and then published with a dynamic partition overwrite. If a job
 stops before staging ends, the table is as it was. If it stops later, the staged rows are
 complete: readers see them, and the next merge finishes publishing them. One writer at a time.
+
+A job removes only what it staged itself. What a stopped job left in ``_staged`` can be deleted by
+hand once a later merge has succeeded.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewharf.operators.latest import latest_rows
-from tidewharf.session import cut_lineage
+from tidewharf.session import cached, interim
 from tidewharf.sources import files
 from tidewharf.sources.tables import (
     append_rows,
@@ -67,24 +70,27 @@ class MergeTable:
         if not self.exists():
             self._create(latest_rows(batch, *self.key, by=[version]))
             return
-        with _cached(self.changes(batch, version)) as changes:
+        with self.changes(batch, version) as changes:
             self.apply(changes)
 
-    def changes(self, batch: DataFrame, version: str) -> DataFrame:
+    @contextmanager
+    def changes(self, batch: DataFrame, version: str) -> Iterator[DataFrame]:
         """The rows of the batch that an upsert would store; ``REPLACES`` is null for inserts."""
         self._recover()
-        known = self._matching(self.read(), self._keys(batch)) if self.exists() else batch.limit(0)
-        stored = known.select(
-            *self.key,
-            F.col(version).alias("_stored_version"),
-            F.struct(*self.partition_by).alias(REPLACES),
-        )
-        return (
-            latest_rows(batch, *self.key, by=[version])
-            .join(stored, list(self.key), "left")
-            .where(F.col(REPLACES).isNull() | (F.col(version) > F.col("_stored_version")))
-            .select(*batch.columns, REPLACES)
-        )
+        with self._keys(batch) as keys:
+            known = self._matching(self.read(), keys) if self.exists() else batch.limit(0)
+            stored = known.select(
+                *self.key,
+                F.col(version).alias("_stored_version"),
+                F.struct(*self.partition_by).alias(REPLACES),
+            )
+            newer = (
+                latest_rows(batch, *self.key, by=[version])
+                .join(stored, list(self.key), "left")
+                .where(F.col(REPLACES).isNull() | (F.col(version) > F.col("_stored_version")))
+            )
+            with cached(newer.select(*batch.columns, REPLACES)) as changes:
+                yield changes
 
     def apply(self, changes: DataFrame) -> None:
         """Store the output of :meth:`changes`. A row whose partition differs moves."""
@@ -111,8 +117,7 @@ class MergeTable:
             self._create(combine(batch))
             return
         self._recover()
-        with _cached(batch):
-            keys = self._keys(batch)
+        with cached(batch), self._keys(batch) as keys:
             holding = self._matching(self.read(), keys).select(*self.partition_by)
 
             def merged(stored: DataFrame) -> DataFrame:
@@ -132,7 +137,7 @@ class MergeTable:
             self._create(batch)
             return
         self._recover()
-        with _cached(batch):
+        with cached(batch):
             stored = self.read().where(self._in_partitions_of(batch))
             missing = self._without(batch, self._matching(stored, batch))
             append_rows(_occupied(missing), self.path, self.partition_by)
@@ -154,12 +159,12 @@ class MergeTable:
         ready.remove()
         staging.remove()
 
-    def _keys(self, batch: DataFrame) -> DataFrame:
+    def _keys(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
         """The batch's keys, written out so that Spark knows their size.
 
         A small batch is then broadcast and the table only scanned for it, not shuffled.
         """
-        return cut_lineage(batch.select(*self.key).distinct())
+        return interim(batch.select(*self.key).distinct())
 
     def _matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         return rows.join(keys, list(self.key), "left_semi")
@@ -202,12 +207,3 @@ def _label(partition_by: Sequence[str]) -> Column:
 
 def _occupied(rows: DataFrame) -> DataFrame:
     return rows.withColumn(VACANT, F.lit(False))
-
-
-@contextmanager
-def _cached(df: DataFrame) -> Iterator[DataFrame]:
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()

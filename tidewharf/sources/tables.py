@@ -18,28 +18,19 @@ from tidewharf.session import default_settings
 from tidewharf.sources import files
 
 LAYOUT_FILE = "_layout.json"
-WRITTEN_BY_SPARK = re.compile(r"_temporary|_SUCCESS|part-.*|\w+=.*|\.spark-staging-.*|\..*\.crc")
+TABLE_ENTRY = re.compile(
+    r"_temporary|_SUCCESS|_layout\.json|part-.*|\w+=.*|\.spark-staging-.*|\..*\.crc"
+)
 
 # Text that comes back unchanged from a folder name. Empty text would come back as null, and long
 # or non-ASCII text is refused by some file systems; such values share one folder.
 FOLDER_SAFE_TEXT = r"\A[A-Za-z0-9]([A-Za-z0-9 _-]{0,62}[A-Za-z0-9])?\z"
 OTHER_FOLDER = "_other"
 
-# Cleaning and several lookups can fuse into a method too long for the JVM to compile.
-WRITE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
-# Left to itself, Spark writes a small load of a thousand days from a single task, and lists the
-# result with one task per folder.
-PARTITIONED_WRITE_SETTINGS = {
-    **WRITE_SETTINGS,
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-}
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a completely written table is at ``path``."""
-    return files.exists(spark, f"{path}/{LAYOUT_FILE}")
+    return files.has_content(spark, f"{path}/{LAYOUT_FILE}")
 
 
 def write_table(
@@ -90,7 +81,7 @@ def read_table(
     schema = StructType.fromJson(layout["schema"])
     texts = _text_columns(schema, layout["partition_by"])
     stored = StructType([*schema, *(StructField(_exact(name), StringType()) for name in texts)])
-    with default_settings(spark, {LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
+    with default_settings(spark, _table_settings(spark, layout["partition_by"])):
         rows = spark.read.format(layout["format"]).schema(stored).load(path)
 
     restored = {name: F.coalesce(_exact(name), name) for name in texts}
@@ -127,7 +118,7 @@ def _require_table_folder(spark: SparkSession, path: str) -> None:
     if table_exists(spark, path):
         return
     for child in files.children(spark, path):
-        if not WRITTEN_BY_SPARK.fullmatch(child.rpartition("/")[2]):
+        if not TABLE_ENTRY.fullmatch(child.rpartition("/")[2]):
             raise FileExistsError(f"{path} is not a table and will not be replaced: found {child}")
 
 
@@ -144,11 +135,26 @@ def _save(
         encoded[name] = _folder_name(F.col(name))
         encoded[_exact(name)] = F.when(~F.col(name).rlike(FOLDER_SAFE_TEXT), F.col(name))
     writer = df.withColumns(encoded).write.format(file_format).partitionBy(*partition_by)
-    settings = PARTITIONED_WRITE_SETTINGS if partition_by else WRITE_SETTINGS
-    with default_settings(df.sparkSession, settings):
+    with default_settings(df.sparkSession, _table_settings(df.sparkSession, partition_by)):
         writer.save(path, **options)
 
 
+def _table_settings(spark: SparkSession, partition_by: Sequence[str]) -> dict[str, str]:
+    """Defaults for partitioned tables, where Spark's own are costly.
+
+    Spark would write a small load of a thousand days from a single task, list the result with one
+    task per folder, and fuse a fact's lookups into a method too long for the JVM to compile.
+    """
+    if not partition_by:
+        return {}
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+    }
+
+
 def _read_layout(spark: SparkSession, path: str) -> dict:
     if not table_exists(spark, path):
         raise FileNotFoundError(f"no complete table at {path}")

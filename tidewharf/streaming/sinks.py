@@ -6,12 +6,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewharf.functions.dates import utc_day
-from tidewharf.session import default_settings
+from tidewharf.session import default_settings, is_local
 
 PERIOD = "period"
 
@@ -58,5 +58,11 @@ class Sink:
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with default_settings(rows.sparkSession, DISK_BACKED_STATE):
+        with default_settings(rows.sparkSession, _state_defaults(rows.sparkSession)):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_path)
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never coalesced, so a single machine gets one per core, not 200."""
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return DISK_BACKED_STATE | cores if is_local(spark) else DISK_BACKED_STATE

@@ -12,6 +12,7 @@ from tidewharf.model.cleaning import clean_cargo_events, clean_cases
 from tidewharf.model.facts import is_delay_event
 from tidewharf.operators.intervals import merge_periods
 from tidewharf.operators.latest import EXTRACTED_AT
+from tidewharf.session import cached
 from tidewharf.sources.merge import MergeTable
 from tidewharf.streaming.sinks import PERIOD, Sink
 
@@ -50,7 +51,12 @@ def count_port_delays(raw_events: DataFrame, sink: Sink) -> StreamingQuery:
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select("port_id", start.alias("window_start"), *figures, sink.period_of(start))
     )
-    return sink.for_each_batch(windows, lambda batch, _: table.upsert(batch, "messages"))
+
+    def store(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            table.upsert(batch, "messages")
+
+    return sink.for_each_batch(windows, store)
 
 
 def read_port_delays(spark: SparkSession, path: str) -> DataFrame:
