@@ -85,6 +85,12 @@ def test_risk_scores_rank_held_out_outcomes(spark, request, tmp_path, name, fold
     assert metrics(tmp_path)["area_under_roc"] == pytest.approx(area_under_roc(scored), abs=1e-3)
 
 
+def test_a_stored_model_scores_again_without_being_refitted(spark, sample_dir, tmp_path):
+    fitted = rows(models.sla_breach_model(spark, sample_dir, str(tmp_path)))
+    assert rows(models.sla_breach_model(spark, sample_dir, str(tmp_path), refit=False)) == fitted
+    assert [path.name for path in (tmp_path / "versions").iterdir()] == ["000001"]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
 def test_expected_rates_beat_the_median_rate(spark, request, tmp_path, folder):
     source_dir = request.getfixturevalue(folder)

@@ -12,6 +12,7 @@ from tests.support import arrow_table, raw, rows, write_csv
 from tidewharf.model.cleaning import clean_ports, clean_vessels
 from tidewharf.model.histories import PORTS, VESSELS
 from tidewharf.operators.history import build_history
+from tidewharf.plans.warehouse import Warehouse
 from tidewharf.sources.extracts import stream_extracts
 from tidewharf.sources.landing import LINEAGE_COLUMNS
 from tidewharf.sources.schemas import ENTITY_COLUMNS
@@ -31,9 +32,10 @@ def event(key: str, hours: float, **others) -> dict:
 class Feed:
     """Delivers files to a job's inboxes and runs the job until it has caught up."""
 
-    def __init__(self, spark, folder: Path, job, *entities: str) -> None:
+    def __init__(self, spark, folder: Path, job, *entities: str, period: str = "month") -> None:
         self.spark, self.folder, self.job, self.entities = spark, folder, job, entities
         self.path = str(folder / "table")
+        self.period = period
         self.deliveries = 0
 
     def deliver(self, *records_by_entity: list[dict]) -> None:
@@ -46,7 +48,8 @@ class Feed:
 
     def start(self, interval: str | None = None):
         streams = [stream_extracts(self.spark, str(self.folder / e), e) for e in self.entities]
-        return self.job(*streams, Sink(self.path, str(self.folder / "checkpoint"), interval))
+        checkpoint = str(self.folder / "checkpoint")
+        return self.job(*streams, Sink(self.path, checkpoint, interval, self.period))
 
     def crash_before_commit(self) -> None:
         """Forget that the last batch was stored, so that the restart processes it again."""
@@ -73,6 +76,15 @@ def test_each_landed_file_reaches_bronze_once(spark, tmp_path):
     assert stored.select(*LINEAGE_COLUMNS).dropna().count() == 3
 
 
+def test_streamed_bronze_feeds_the_later_layers(spark, tmp_path):
+    stored = Warehouse(spark, str(tmp_path / "warehouse"))
+    sink = Sink(stored.path("bronze.cargo_events"), str(tmp_path / "checkpoint"))
+    write_csv(tmp_path / "cargo_events/1.csv", "cargo_events", [event("e", 0)])
+    warehouse.ingest_landing(spark, str(tmp_path), "cargo_events", sink).awaitTermination()
+    stored.refresh(["silver.cargo_events"])
+    assert rows(stored.read("silver.cargo_events"), "event_id", "event_timestamp") == [("e", at(0))]
+
+
 def test_the_history_is_right_after_every_batch(spark, tmp_path):
     feed = Feed(spark, tmp_path, warehouse.maintain_account_history, "accounts")
 
@@ -135,9 +147,9 @@ def test_an_older_event_never_becomes_the_last_one(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("crash", [False, True])
-def test_a_late_message_joins_two_calls(spark, tmp_path, crash):
-    feed = Feed(spark, tmp_path, tracking.derive_port_calls, "cargo_events")
+@pytest.mark.parametrize(("crash", "period"), [(False, "month"), (True, "month"), (True, "day")])
+def test_a_late_message_joins_two_calls(spark, tmp_path, crash, period):
+    feed = Feed(spark, tmp_path, tracking.derive_port_calls, "cargo_events", period=period)
     at_sea = event("x", 120, event_type="Position Report")
     feed.deliver([event("a", 0, event_type="on board"), event("b", 96), event("c", 144.25), at_sea])
     assert tracking.read_port_calls(spark, feed.path).count() == 3

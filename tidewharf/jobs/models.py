@@ -1,4 +1,7 @@
-"""Jobs that fit a model, store it and apply it. Accuracy is logged and saved beside the model."""
+"""Jobs that fit a model, store it and apply it. Accuracy is logged and saved beside the model.
+
+With ``refit=False`` a scoring job uses the model already in ``model_dir``.
+"""
 
 from __future__ import annotations
 
@@ -18,11 +21,12 @@ def late_arrival_model(
     source_dir: str,
     model_dir: str | None = None,
     cutoff: date = TRAINING_CUTOFF,
+    refit: bool = True,
 ) -> DataFrame:
     """Learn from finished voyages which bookings arrive late, and score the newer bookings."""
     store = ModelStore(spark, output_folder(spark, model_dir))
     tables = cleaned(spark, source_dir, "bookings", "vessels", "ports")
-    return store.report(risk.late_arrival_risk(*tables, cutoff, store))
+    return store.report(risk.late_arrival_risk(*tables, cutoff, store, refit))
 
 
 def sla_breach_model(
@@ -30,11 +34,12 @@ def sla_breach_model(
     source_dir: str,
     model_dir: str | None = None,
     cutoff: date = TRAINING_CUTOFF,
+    refit: bool = True,
 ) -> DataFrame:
     """Predict, when a service case is raised, whether it will miss its target."""
     store = ModelStore(spark, output_folder(spark, model_dir))
     (cases,) = cleaned(spark, source_dir, "cases")
-    return store.report(risk.sla_breach_risk(cases, cutoff, store))
+    return store.report(risk.sla_breach_risk(cases, cutoff, store, refit))
 
 
 def freight_rate_model(
@@ -42,11 +47,12 @@ def freight_rate_model(
     source_dir: str,
     model_dir: str | None = None,
     cutoff: date = TRAINING_CUTOFF,
+    refit: bool = True,
 ) -> DataFrame:
     """Compare each newer booking's rate with the usual one for its route, cargo and season."""
     store = ModelStore(spark, output_folder(spark, model_dir))
     (bookings,) = cleaned(spark, source_dir, "bookings")
-    return store.report(rates.expected_freight_rates(bookings, cutoff, store))
+    return store.report(rates.expected_freight_rates(bookings, cutoff, store, refit))
 
 
 def account_segments(

@@ -18,11 +18,13 @@ from tidewharf.session import cut_lineage
 PENALTY = 0.5
 
 
-def expected_freight_rates(bookings: DataFrame, cutoff: date, store: ModelStore) -> Predictions:
+def expected_freight_rates(
+    bookings: DataFrame, cutoff: date, store: ModelStore, refit: bool = True
+) -> Predictions:
     """Learn rates from bookings made before the cutoff and price those made since.
 
     The model is linear in the rate's logarithm: route, cargo and season multiply a rate rather
-    than add to it, and the prediction is always positive.
+    than add to it, and the prediction is always positive. Without ``refit`` the stored one is used.
     """
     features = _features()
     rate = null_if_not_positive(F.col("freight_rate_usd"))
@@ -35,7 +37,8 @@ def expected_freight_rates(bookings: DataFrame, cutoff: date, store: ModelStore)
         )
     )
     training = examples.where(~F.col("is_new"))
-    fit_regression(training, list(features), F.log(rate), PENALTY, store)
+    if refit:
+        fit_regression(training, list(features), F.log(rate), PENALTY, store)
 
     expected = F.exp("prediction")
     rows = (

@@ -1,7 +1,7 @@
 """Risks that can be judged in advance: a late arrival and a missed service level.
 
 Each model learns only from outcomes known before the cutoff and scores what began on or after it,
-using only what was known at that beginning.
+using only what was known at that beginning. Without ``refit`` the stored model scores as it is.
 """
 
 from __future__ import annotations
@@ -26,7 +26,12 @@ TYPICAL_VESSEL_AGE = 12
 
 
 def late_arrival_risk(
-    bookings: DataFrame, vessels: DataFrame, ports: DataFrame, cutoff: date, store: ModelStore
+    bookings: DataFrame,
+    vessels: DataFrame,
+    ports: DataFrame,
+    cutoff: date,
+    store: ModelStore,
+    refit: bool = True,
 ) -> Predictions:
     """The chance that a booking arrives after its plan, from its ports, vessel and season."""
     day = booking_day()
@@ -50,10 +55,12 @@ def late_arrival_risk(
         *_roles(day, F.col("actual_arrival"), cutoff),
         *(feature.alias(name) for name, feature in features.items()),
     )
-    return _learn_and_score(examples, list(features), "is_delayed", "late_probability", store)
+    return _score(examples, list(features), "is_delayed", "late_probability", store, refit)
 
 
-def sla_breach_risk(cases: DataFrame, cutoff: date, store: ModelStore) -> Predictions:
+def sla_breach_risk(
+    cases: DataFrame, cutoff: date, store: ModelStore, refit: bool = True
+) -> Predictions:
     """The chance that a case misses its target, from its priority, category, owner and weekday."""
     created = F.col("created_date")
     features = ["priority", "category", "owner_user_id", "weekday"]
@@ -67,7 +74,7 @@ def sla_breach_risk(cases: DataFrame, cutoff: date, store: ModelStore) -> Predic
             *features,
         )
     )
-    return _learn_and_score(examples, features, "breached", "breach_probability", store)
+    return _score(examples, features, "breached", "breach_probability", store, refit)
 
 
 def _roles(began: Column, ended: Column, cutoff: date) -> list[Column]:
@@ -75,11 +82,12 @@ def _roles(began: Column, ended: Column, cutoff: date) -> list[Column]:
     return [finished_before.alias("trains"), (began >= cutoff).alias("is_new")]
 
 
-def _learn_and_score(
-    examples: DataFrame, features: list[str], label: str, score: str, store: ModelStore
+def _score(
+    examples: DataFrame, features: list[str], label: str, score: str, store: ModelStore, refit: bool
 ) -> Predictions:
     examples = cut_lineage(examples)
-    fit_classifier(examples.where("trains"), features, F.col(label), PENALTY, store)
+    if refit:
+        fit_classifier(examples.where("trains"), features, F.col(label), PENALTY, store)
     scored = with_probability(examples.where("is_new"), score, store)
     rows = scored.drop("trains", "is_new", *features)
     return Predictions(rows, {"area_under_roc": area_under_roc(rows, label, score)})

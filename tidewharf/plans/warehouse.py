@@ -18,7 +18,7 @@ from tidewharf.plans.catalog import (
 from tidewharf.plans.run import Run
 from tidewharf.session import cut_lineage, side_by_side
 from tidewharf.sources.extracts import read_as_bronze, read_quality_log
-from tidewharf.sources.tables import append_log, read_log, read_table, write_table
+from tidewharf.sources.tables import append_log, is_stream_table, read_log, read_table, write_table
 
 
 class Warehouse:
@@ -37,10 +37,13 @@ class Warehouse:
         return f"{self.root}/{layer_of(table)}/{short_name(table)}"
 
     def read(self, table: str) -> DataFrame:
-        """The table's stored rows."""
+        """The table's stored rows, whether a load wrote them or a stream appends them."""
+        path = self.path(table)
         if table == QUALITY_LOG:
-            return read_log(self.spark, self.path(table), self.file_format)
-        return read_table(self.spark, self.path(table))
+            return read_log(self.spark, path, self.file_format)
+        if table in BRONZE and is_stream_table(self.spark, path):
+            return self.spark.read.parquet(path)
+        return read_table(self.spark, path)
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Replace the table, in the layout that the catalog gives it."""

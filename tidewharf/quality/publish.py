@@ -15,7 +15,7 @@ from tidewharf.operators.temporal import VersionLookup
 from tidewharf.plans.catalog import BOOKING_MONTH
 from tidewharf.quality.checks import FATAL, PASS, WARNING
 from tidewharf.quality.suite import MAX_UNKNOWN_CARGO_PERCENT, MIN_RESOLVED_PERCENT
-from tidewharf.session import cut_lineage, scratch_folder, side_by_side
+from tidewharf.session import cut_lineage, side_by_side
 from tidewharf.sources.tables import overwrite_partitions, read_table, write_table
 
 
@@ -28,9 +28,7 @@ def publish_months(
     was published for it earlier stays. The quarantine holds what the latest run kept back.
     """
     spark = bookings.sparkSession
-    staging = f"{scratch_folder(spark, 'candidates')}/bookings"
-    write_table(latest_rows(bookings, "booking_id"), staging)
-    candidates = read_table(spark, staging)
+    candidates = cut_lineage(latest_rows(bookings, "booking_id"))
     verdicts = cut_lineage(judge_months(candidates, accounts))
 
     # Years have four digits, so there are at most 120,000 verdicts to broadcast.

@@ -92,6 +92,11 @@ def read_table(
     return rows.withColumns(restored).select(schema.names)
 
 
+def is_stream_table(spark: SparkSession, path: str) -> bool:
+    """Whether a stream appends to ``path``, in which case Spark itself tracks its files."""
+    return files.exists(spark, f"{path}/_spark_metadata")
+
+
 def append_log(df: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Add rows to a log without rewriting it. They may bring columns that it lacks."""
     df.hint("rebalance").write.format(file_format).mode("append").save(path)

@@ -91,7 +91,9 @@ def track_bookings(raw_events: DataFrame, sink: Sink) -> StreamingQuery:
             sink.period_of(time),
         )
     )
-    return sink.for_each_batch(sightings, lambda batch, _: table.merge(batch, _last_sighting))
+    return sink.for_each_batch(
+        sightings, lambda batch, _: table.merge(_last_sighting(batch), _last_sighting)
+    )
 
 
 def _last_sighting(sightings: DataFrame) -> DataFrame:
