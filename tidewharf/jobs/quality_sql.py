@@ -44,7 +44,18 @@ def _suite(layer: str, tables: dict[str, str], checks: list[str]) -> str:
     return f"WITH {views} SELECT '{layer}' AS layer, * FROM ({' UNION ALL '.join(checks)})"
 
 
-_MINIMUM_ROWS = dict(zip(ENTITIES, (50, 15, 40, 300, 500, 400, 1500, 3000, 600)))
+# The fewest rows that a complete extract of each entity has.
+_MINIMUM_ROWS = {
+    "users": 50,
+    "ports": 15,
+    "vessels": 40,
+    "accounts": 300,
+    "contacts": 500,
+    "contracts": 400,
+    "bookings": 1500,
+    "cargo_events": 3000,
+    "cases": 600,
+}
 
 _ROW_CHECKS = _suite(
     "bronze",

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tidewharf.sources.landing import add_lineage
 from tidewharf.sources.schemas import (
     CSV_LINES_SCHEMA,
+    ENTITY_SCHEMAS,
     QUALITY_LOG_COLUMNS,
-    entity_schema,
     text_schema,
 )
 
@@ -24,12 +24,12 @@ def _path(folder: str, name: str) -> str:
 
 def read_extract(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """The entity's raw rows, in its declared columns."""
-    return spark.read.schema(entity_schema(entity)).parquet(_path(folder, entity))
+    return spark.read.schema(ENTITY_SCHEMAS[entity]).parquet(_path(folder, entity))
 
 
 def read_extract_with_source(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """The raw rows and ``source_file``, which is null for an entity that has a single extract."""
-    schema = f"{entity_schema(entity)}, source_file STRING"
+    schema = f"{ENTITY_SCHEMAS[entity]}, source_file STRING"
     return spark.read.schema(schema).parquet(_path(folder, entity))
 
 
@@ -45,7 +45,7 @@ def read_as_bronze(
 def stream_extracts(spark: SparkSession, inbox: str, entity: str, **options: object) -> DataFrame:
     """Parquet files of raw rows as they arrive in ``inbox``. ``options`` go to the source."""
     return (
-        spark.readStream.schema(entity_schema(entity))
+        spark.readStream.schema(ENTITY_SCHEMAS[entity])
         .options(recursiveFileLookup=True, **options)
         .parquet(inbox)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewharf.functions.dates import utc_day
-from tidewharf.sources.schemas import entity_schema
+from tidewharf.sources.schemas import ENTITY_SCHEMAS
 
 # RFC 4180: a quote inside a field is doubled, and no other character escapes anything.
 CSV_DIALECT = {
@@ -41,7 +41,7 @@ def read_landing(
     differs from the declared columns fails the read instead of binding by position.
     """
     return (
-        spark.read.schema(entity_schema(entity))
+        spark.read.schema(ENTITY_SCHEMAS[entity])
         .options(**LANDING_OPTIONS, enforceSchema=not check_header)
         .csv(f"{landing_dir}/{entity}")
     )
@@ -52,7 +52,7 @@ def stream_landing(
 ) -> DataFrame:
     """The entity's extracts as a stream. ``options`` go to the source, e.g. to size batches."""
     return (
-        spark.readStream.schema(entity_schema(entity))
+        spark.readStream.schema(ENTITY_SCHEMAS[entity])
         .options(**LANDING_OPTIONS, **options)
         .csv(f"{landing_dir}/{entity}")
     )

@@ -2,68 +2,71 @@
 
 from __future__ import annotations
 
-# The columns of each entity, in file order. The first one is the entity's id.
-ENTITY_COLUMNS = {
+import re
+
+# The fields of each entity's extract, in file order. The first is the entity's id. Dates, times
+# and flags arrive as text.
+ENTITY_SCHEMAS = {
     "users": """
-        user_id first_name last_name email department role region is_active created_date
-        last_login_date _extracted_at
-    """.split(),
+        user_id STRING, first_name STRING, last_name STRING, email STRING, department STRING,
+        role STRING, region STRING, is_active STRING, created_date STRING, last_login_date STRING,
+        _extracted_at STRING
+    """,
     "ports": """
-        port_id port_code port_name country_code region port_type annual_capacity_teu is_active
-        last_updated _extracted_at
-    """.split(),
+        port_id STRING, port_code STRING, port_name STRING, country_code STRING, region STRING,
+        port_type STRING, annual_capacity_teu BIGINT, is_active STRING, last_updated STRING,
+        _extracted_at STRING
+    """,
     "vessels": """
-        vessel_id imo_number vessel_name vessel_type flag_country operator capacity_teu year_built
-        is_active home_port_code last_updated _extracted_at
-    """.split(),
+        vessel_id STRING, imo_number STRING, vessel_name STRING, vessel_type STRING,
+        flag_country STRING, operator STRING, capacity_teu INT, year_built INT, is_active STRING,
+        home_port_code STRING, last_updated STRING, _extracted_at STRING
+    """,
     "accounts": """
-        account_id account_name industry account_tier region country_code annual_revenue_usd
-        employee_count primary_trade_lane owner_user_id is_active created_date last_modified_date
-        _extracted_at
-    """.split(),
+        account_id STRING, account_name STRING, industry STRING, account_tier STRING,
+        region STRING, country_code STRING, annual_revenue_usd BIGINT, employee_count INT,
+        primary_trade_lane STRING, owner_user_id STRING, is_active STRING, created_date STRING,
+        last_modified_date STRING, _extracted_at STRING
+    """,
     "contacts": """
-        contact_id account_id first_name last_name email phone job_title contact_type is_active
-        created_date _extracted_at
-    """.split(),
+        contact_id STRING, account_id STRING, first_name STRING, last_name STRING, email STRING,
+        phone STRING, job_title STRING, contact_type STRING, is_active STRING,
+        created_date STRING, _extracted_at STRING
+    """,
     "contracts": """
-        contract_id account_id contract_name contract_type rate_tier origin_region
-        destination_region cargo_type volume_commitment_teu rate_per_teu_usd contract_value_usd
-        start_date end_date status owner_user_id created_date _extracted_at
-    """.split(),
+        contract_id STRING, account_id STRING, contract_name STRING, contract_type STRING,
+        rate_tier STRING, origin_region STRING, destination_region STRING, cargo_type STRING,
+        volume_commitment_teu INT, rate_per_teu_usd INT, contract_value_usd BIGINT,
+        start_date STRING, end_date STRING, status STRING, owner_user_id STRING,
+        created_date STRING, _extracted_at STRING
+    """,
     "bookings": """
-        booking_id booking_reference account_id contact_id contract_id vessel_id origin_port_id
-        destination_port_id cargo_type container_size teu_count booking_status freight_rate_usd
-        total_revenue_usd booking_date etd eta actual_departure actual_arrival owner_user_id
-        created_date last_modified_date _extracted_at
-    """.split(),
+        booking_id STRING, booking_reference STRING, account_id STRING, contact_id STRING,
+        contract_id STRING, vessel_id STRING, origin_port_id STRING, destination_port_id STRING,
+        cargo_type STRING, container_size STRING, teu_count INT, booking_status STRING,
+        freight_rate_usd INT, total_revenue_usd DECIMAL(12,2), booking_date STRING, etd STRING,
+        eta STRING, actual_departure STRING, actual_arrival STRING, owner_user_id STRING,
+        created_date STRING, last_modified_date STRING, _extracted_at STRING
+    """,
     "cargo_events": """
-        event_id booking_id vessel_id port_id event_type event_timestamp location_lat location_lon
-        delay_hours notes _extracted_at
-    """.split(),
+        event_id STRING, booking_id STRING, vessel_id STRING, port_id STRING, event_type STRING,
+        event_timestamp STRING, location_lat DECIMAL(9,6), location_lon DECIMAL(9,6),
+        delay_hours INT, notes STRING, _extracted_at STRING
+    """,
     "cases": """
-        case_id case_number account_id contact_id booking_id subject category priority status
-        owner_user_id created_date resolved_date resolution_days customer_rating _extracted_at
-    """.split(),
+        case_id STRING, case_number STRING, account_id STRING, contact_id STRING,
+        booking_id STRING, subject STRING, category STRING, priority STRING, status STRING,
+        owner_user_id STRING, created_date STRING, resolved_date STRING, resolution_days INT,
+        customer_rating INT, _extracted_at STRING
+    """,
 }
 
-# The numeric columns. All others arrive as text, dates and flags included.
+_FIELDS = {
+    entity: re.findall(r"(\w+) (\w+(?:\(.*?\))?)", ddl) for entity, ddl in ENTITY_SCHEMAS.items()
+}
+ENTITY_COLUMNS = {entity: [name for name, _ in fields] for entity, fields in _FIELDS.items()}
 NUMERIC_TYPES = {
-    "annual_capacity_teu": "BIGINT",
-    "capacity_teu": "INT",
-    "year_built": "INT",
-    "annual_revenue_usd": "BIGINT",
-    "employee_count": "INT",
-    "volume_commitment_teu": "INT",
-    "rate_per_teu_usd": "INT",
-    "contract_value_usd": "BIGINT",
-    "teu_count": "INT",
-    "freight_rate_usd": "INT",
-    "total_revenue_usd": "DECIMAL(12,2)",
-    "location_lat": "DECIMAL(9,6)",
-    "location_lon": "DECIMAL(9,6)",
-    "delay_hours": "INT",
-    "resolution_days": "INT",
-    "customer_rating": "INT",
+    name: kind for fields in _FIELDS.values() for name, kind in fields if kind != "STRING"
 }
 
 ENTITIES = tuple(ENTITY_COLUMNS)
@@ -82,13 +85,6 @@ def id_column(entity: str) -> str:
     return ENTITY_COLUMNS[entity][0]
 
 
-def entity_schema(entity: str) -> str:
-    """The entity's schema as DDL."""
-    return ", ".join(
-        f"{name} {NUMERIC_TYPES.get(name, 'STRING')}" for name in ENTITY_COLUMNS[entity]
-    )
-
-
 def text_schema(columns: list[str]) -> str:
     """DDL in which all the columns are text."""
     return ", ".join(f"{name} STRING" for name in columns)
