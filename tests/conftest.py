@@ -7,9 +7,11 @@ from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.support import write_extracts
+from tidewharf.operators import history
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +60,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def source_dir(request: pytest.FixtureRequest) -> str:
     """Each kind of extracts in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def colliding_hashes(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Leave only a few hashes for surrogate keys, so that collisions are the rule."""
+    monkeypatch.setattr(history, "_preferred_key", lambda identity: F.xxhash64(*identity) % 20)

@@ -104,6 +104,14 @@ def test_keys_survive_reordering_and_late_changes(spark):
     assert set(rows(history_of(spark, states[:200]), *identity)) <= set(rows(whole, *identity))
 
 
+@pytest.mark.usefixtures("colliding_hashes")
+def test_versions_with_the_same_hash_get_distinct_repeatable_keys(spark):
+    states = random_states(4)
+    found = rows(history_of(spark, states))
+    assert len({row[0] for row in found}) == len(states)
+    assert rows(history_of(spark, states[::-1])) == found
+
+
 def test_different_states_of_one_export_get_a_fixed_order_and_their_own_keys(spark):
     states = [("a", day(1), "1", tier, None) for tier in ("y", "x", "y")]
     found = rows(history_of(spark, states), "version_number", "tier", "sk")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from tests.support import data_files, raw, rows
 from tidewharf.model.cleaning import clean_accounts
 from tidewharf.model.histories import ACCOUNTS
@@ -67,6 +69,19 @@ def test_a_merged_history_equals_a_rebuilt_one_keys_included(spark, awkward_dir,
     assert rows(history.read()) == rows(build_history(states.distinct(), ACCOUNTS))
 
 
+@pytest.mark.usefixtures("colliding_hashes")
+def test_a_new_version_never_takes_or_changes_a_stored_key(spark, awkward_dir, tmp_path):
+    states = clean_accounts(read_extract(spark, awkward_dir, "accounts"))
+    history = StoredHistory(spark, str(tmp_path), ACCOUNTS)
+    stored = set()
+    for batch in ("_extracted_at > '2024-12'", "is_active", "true"):
+        history.merge(states.where(batch))
+        versions = rows(history.read(), "account_sk", "account_id", "_extracted_at")
+        assert stored < set(versions)
+        assert len({version[0] for version in versions}) == len(versions)
+        stored = set(versions)
+
+
 def test_rekeying_updates_exactly_the_listed_bookings(spark, tmp_path):
     history = StoredHistory(spark, str(tmp_path / "history"), ACCOUNTS)
     table = KeyedBookings(spark, str(tmp_path / "bookings"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of
 from tidewharf.cli import jobs_in
 from tidewharf.jobs import operations, revenue
+from tidewharf.model.facts import fact_bookings
 from tidewharf.plans import catalog
 from tidewharf.plans.warehouse import Extracts
 from tidewharf.reports import revenue as revenue_reports
@@ -46,6 +47,13 @@ def small_partitions_count_as_skewed(spark):
         yield
 
 
+def hot_bookings(source: Extracts, *id_columns: str):
+    """The bookings, a third of which have the same value in each of the columns."""
+    is_hot = F.hash("booking_id") % 3 == 0
+    ids = {name: F.when(is_hot, "hot").otherwise(F.col(name)) for name in id_columns}
+    return source.read("silver.bookings").withColumns(ids).repartition(8)
+
+
 def assert_scales(plan: str) -> None:
     assert not re.search(SLOW_OPERATORS, plan)
     assert not re.search(WINDOW_ON_ONE_TASK, plan)
@@ -98,8 +106,16 @@ def test_older_states_are_dropped_before_the_shuffle(spark, sample_dir):
 )
 def test_the_bookings_of_a_hot_account_are_split_over_tasks(spark, sample_dir, report):
     source = Extracts(spark, sample_dir)
-    hot = F.when(F.hash("booking_id") % 3 == 0, "hot").otherwise(F.col("account_id"))
-    bookings = source.read("silver.bookings").withColumn("account_id", hot).repartition(8)
-    result = report(bookings, source.read("silver.accounts_all_versions"))
+    result = report(hot_bookings(source, "account_id"), source.read("silver.accounts_all_versions"))
     result.collect()
     assert "SortMergeJoin(skew=true)" in plan_of(result)
+
+
+@pytest.mark.usefixtures("nothing_is_small", "small_partitions_count_as_skewed")
+def test_all_four_lookups_of_the_booking_fact_split_a_hot_key(spark, sample_dir):
+    source = Extracts(spark, sample_dir)
+    ids = ("account_id", "vessel_id", "origin_port_id", "destination_port_id")
+    dimensions = map(source.read, catalog.FACTS["gold.fact_bookings"].inputs[1:])
+    fact = fact_bookings(hot_bookings(source, *ids), *dimensions)
+    fact.collect()
+    assert plan_of(fact).count("SortMergeJoin(skew=true)") == len(ids)

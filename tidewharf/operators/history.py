@@ -49,12 +49,16 @@ def build_history(states: DataFrame, spec: History) -> DataFrame:
     before the next begins, so one replaced on its first day has an empty interval.
 
     The surrogate key is a hash of what identifies the state, not of its position. A late change
-    renumbers its successors but leaves their keys, and the facts that hold them, valid.
+    renumbers its successors but leaves their keys, and the facts that hold them, valid. Among
+    billions of versions a few hashes coincide; the oldest export then keeps it.
     """
-    versions = _number_versions(states, spec)
+    identity = (EXTRACTED_AT, spec.key, "valid_from", "_later_ties")
+    claim = F.row_number().over(Window.partitionBy("_hash").orderBy(*identity))
+    key = F.when(claim == 1, F.col("_hash")).otherwise(F.xxhash64("_hash", *identity))
+    versions = _number_versions(states, spec).withColumn("_hash", _preferred_key(identity))
     return versions.withColumns(
         {
-            spec.surrogate_key: F.xxhash64(spec.key, "valid_from", EXTRACTED_AT, "_later_ties"),
+            spec.surrogate_key: key,
             "valid_to": F.date_sub("_next_from", 1),
             "is_current": F.col("_next_from").isNull(),
             "row_hash": change_hash(spec.tracked),
@@ -62,6 +66,10 @@ def build_history(states: DataFrame, spec: History) -> DataFrame:
     ).select(*spec.columns, EXTRACTED_AT)
 
 
+def _preferred_key(identity: Sequence[str]) -> Column:
+    return F.xxhash64(*identity)
+
+
 def _number_versions(states: DataFrame, spec: History) -> DataFrame:
     """``row_number`` and ``lead`` over each key's states, without gathering a key in one task.
 
@@ -73,12 +81,12 @@ def _number_versions(states: DataFrame, spec: History) -> DataFrame:
         states.withColumnRenamed(spec.effective, "valid_from")
         .groupBy(spec.key, "valid_from", EXTRACTED_AT, *spec.attributes)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_slice", _slice(spec.key, "valid_from"))
+        .withColumn("_slice", _slice(spec.key))
     )
     across = Window.partitionBy("_slice.key").orderBy("_slice.day", "_slice.export_day")
     slices = (
-        states.groupBy(_slice(spec.key, spec.effective).alias("_slice"))
-        .agg(F.count("*").alias("_size"))
+        distinct.groupBy("_slice")
+        .agg(F.sum("_copies").alias("_size"))
         .withColumns(
             {
                 "_before": F.sum("_size").over(across) - F.col("_size"),
@@ -107,10 +115,10 @@ def _number_versions(states: DataFrame, spec: History) -> DataFrame:
     )
 
 
-def _slice(key: str, effective: str) -> Column:
+def _slice(key: str) -> Column:
     return F.struct(
         F.col(key).alias("key"),
-        F.col(effective).alias("day"),
+        F.col("valid_from").alias("day"),
         F.substring(EXTRACTED_AT, 1, len("yyyy-MM-dd")).alias("export_day"),
     )
 

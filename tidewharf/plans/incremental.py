@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewharf.functions.measures import total
@@ -108,17 +108,32 @@ class StoredHistory:
 
         Neighbouring versions are shortened and renumbered, and all keep their surrogate keys.
         """
-        spec = self.spec
-        bucket = F.pmod(F.xxhash64(spec.key), F.lit(self.buckets)).alias("bucket")
-        dated = F.col(spec.effective).alias("valid_from")
+        batch = states.withColumnRenamed(self.spec.effective, "valid_from").select(
+            *self._state_columns(),
+            F.lit(None).cast("long").alias(self.spec.surrogate_key),
+            self._bucket(),
+        )
+        self.table.merge(batch, self._rebuild)
+
+    def _rebuild(self, rows: DataFrame) -> DataFrame:
+        """Version stored and new states together. A new one avoids any key that is in use."""
+        spec, sk = self.spec, self.spec.surrogate_key
+        states = rows.groupBy(*self._state_columns()).agg(F.max(sk).alias("_stored_key"))
+        carried = (*spec.attributes, "_stored_key")
+        versions = build_history(states, replace(spec, effective="valid_from", attributes=carried))
+        if self.table.exists():
+            in_use = self.read().select(sk, F.lit(True).alias("_in_use"))
+            other = F.when(F.col("_in_use"), F.xxhash64(sk, *self._state_columns()))
+            versions = versions.join(in_use, sk, "left").withColumn(
+                sk, F.coalesce("_stored_key", other, sk)
+            )
+        return versions.select(*spec.columns, EXTRACTED_AT, self._bucket())
 
-        def rebuild(rows: DataFrame) -> DataFrame:
-            distinct = rows.drop("bucket").distinct()
-            versions = build_history(distinct, replace(spec, effective="valid_from"))
-            return versions.select("*", bucket)
+    def _state_columns(self) -> tuple[str, ...]:
+        return (self.spec.key, "valid_from", EXTRACTED_AT, *self.spec.attributes)
 
-        batch = states.select(spec.key, *spec.attributes, dated, EXTRACTED_AT, bucket)
-        self.table.merge(batch, rebuild)
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.spec.key), F.lit(self.buckets)).alias("bucket")
 
 
 class KeyedBookings:
