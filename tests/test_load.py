@@ -20,6 +20,7 @@ from tidewharf.quality import integrity
 from tidewharf.quality.checks import QualityGateError
 from tidewharf.quality.suite import MINIMUM_ROWS
 from tidewharf.reports.calendar import bookings_between
+from tidewharf.session import default_settings
 from tidewharf.sources.landing import LINEAGE_COLUMNS, read_landing
 from tidewharf.sources.schemas import id_column
 
@@ -131,6 +132,16 @@ def test_chosen_steps_run_alone_on_what_is_stored(spark, loaded):
         load.load_warehouse(spark, "unused", loaded[0].root, TODAY, ["platinum"])
 
 
+@pytest.mark.parametrize(("threshold", "shuffled"), [("10m", False), ("-1", True)])
+def test_facts_are_reshuffled_only_if_a_lookup_moved_their_rows(spark, loaded, threshold, shuffled):
+    class Watched(Warehouse):
+        def write(self, table, rows, clustered=False):
+            assert clustered is not shuffled
+
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        Watched(spark, loaded[0].root).refresh(catalog.FACTS)
+
+
 def test_jobs_find_the_change_extracts_through_bronze_lineage(spark, loaded):
     versions = history.account_versions_lookup(spark, loaded[0].root)
     assert rows(versions, "account_id", "account_tier") == [("0", "Bronze"), ("0", "Gold")]
@@ -151,10 +162,10 @@ def test_a_failed_step_skips_the_rest_and_a_restart_catches_up(spark, tmp_path):
     landing, root = tmp_path / "landing", tmp_path / "warehouse"
 
     class FullDisk(Warehouse):
-        def write(self, table, rows):
+        def write(self, table, *arguments):
             if table == "gold.dim_port":
                 raise OSError("no space left")
-            super().write(table, rows)
+            super().write(table, *arguments)
 
     land_sound_extracts(landing)
     with pytest.raises(load.LoadFailed) as failure:

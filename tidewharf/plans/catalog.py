@@ -64,6 +64,11 @@ class Table:
     partition_by: tuple[str, ...] = ()
     identity: str | None = None
 
+    @property
+    def shares_layout(self) -> bool:
+        """Whether the table is partitioned by the same columns as its first input."""
+        return bool(self.partition_by) and self.partition_by == TABLES[self.inputs[0]].partition_by
+
     def build(self, source: Layers) -> DataFrame:
         """Derive the rows from the inputs in ``source``. The calendar needs only the session."""
         arguments = [source.read(name) for name in self.inputs] or [source.spark]

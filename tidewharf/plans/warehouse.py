@@ -6,6 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewharf.operators.frames import joins_are_broadcast
 from tidewharf.plans.catalog import (
     BRONZE,
     DIMENSIONS,
@@ -45,7 +46,7 @@ class Warehouse:
             return self.spark.read.parquet(path)
         return read_table(self.spark, path)
 
-    def write(self, table: str, rows: DataFrame) -> None:
+    def write(self, table: str, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the table, in the layout that the catalog gives it."""
         recipe = TABLES[table]
         write_table(
@@ -54,11 +55,22 @@ class Warehouse:
             recipe.partition_by,
             identity=recipe.identity,
             file_format=self.file_format,
+            clustered=clustered,
         )
 
     def refresh(self, tables: Collection[str]) -> None:
         """Rebuild tables that do not depend on each other from their stored inputs."""
-        side_by_side(self.spark, lambda table: self.write(table, TABLES[table].build(self)), tables)
+        side_by_side(self.spark, self.rebuild, tables)
+
+    def rebuild(self, table: str) -> None:
+        """Rebuild one table from its stored inputs.
+
+        One that is partitioned like its main input is written file for file, without a shuffle,
+        unless a lookup is too large to broadcast.
+        """
+        recipe = TABLES[table]
+        rows = recipe.build(self)
+        self.write(table, rows, recipe.shares_layout and joins_are_broadcast(rows))
 
     def log(self, results: DataFrame) -> None:
         """Append check results to the quality log."""
@@ -111,8 +123,12 @@ class PartialBuild:
         """Replace tables that do not depend on each other."""
 
         def store_table(table: str) -> None:
-            rows = self.source.read(table) if table in BRONZE else TABLES[table].build(self)
-            self.warehouse.write(table, rows)
+            if table in BRONZE:
+                self.warehouse.write(table, self.source.read(table))
+            elif self._stored.issuperset(TABLES[table].inputs):
+                self.warehouse.rebuild(table)
+            else:
+                self.warehouse.write(table, TABLES[table].build(self))
 
         if isinstance(self.source, Warehouse) and not BRONZE.keys().isdisjoint(tables):
             raise ValueError("bronze tables come from extracts, not from another warehouse")

@@ -40,14 +40,17 @@ def write_table(
     *,
     identity: str | None = None,
     file_format: str = "parquet",
+    clustered: bool = False,
 ) -> None:
     """Replace the table's data and schema, so that a rerun adds no rows.
 
     ``identity`` names a new first column with a number unique to each row. It is assigned by the
     task that writes the row, after the last shuffle, so a retried task cannot repeat a number.
+
+    ``clustered`` says that rows already come grouped by partition, which saves a shuffle.
     """
     _require_table_folder(df.sparkSession, path)
-    rows = _clustered(df, partition_by)
+    rows = df if clustered else _rebalanced(df, partition_by)
     if identity:
         rows = rows.select(F.monotonically_increasing_id().alias(identity), "*")
     _save(rows, path, partition_by, file_format, mode="overwrite", partitionOverwriteMode="static")
@@ -114,7 +117,7 @@ def _write_into(df: DataFrame, path: str, partition_by: Sequence[str], mode: str
     layout = _read_layout(df.sparkSession, path)
     if layout["partition_by"] != list(partition_by):
         raise ValueError(f"{path} is partitioned by {layout['partition_by']}, not {partition_by}")
-    rows = _clustered(df.select(StructType.fromJson(layout["schema"]).names), partition_by)
+    rows = _rebalanced(df.select(StructType.fromJson(layout["schema"]).names), partition_by)
     _save(rows, path, partition_by, layout["format"], mode=mode, partitionOverwriteMode="dynamic")
 
 
@@ -127,7 +130,7 @@ def _require_table_folder(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not a table and will not be replaced: found {child}")
 
 
-def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition's rows into few files; Spark splits a hot partition over tasks."""
     return df.hint("rebalance", *partition_by) if partition_by else df
 
