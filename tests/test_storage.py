@@ -106,6 +106,21 @@ def test_upsert_inserts_updates_and_ignores_older_rows(table):
     assert rows(table.read()) == [("a", 1, 3), *unchanged, ("e", 3, 1)]
 
 
+def test_a_row_without_a_key_fails_its_batch_and_changes_nothing(spark, table):
+    before = rows(table.read())
+    batch = spark.createDataFrame([("e", 1, 9), (None, 1, 9)], ROW)
+    for store in (
+        lambda: table.upsert(batch, "version"),
+        lambda: table.merge(batch, lambda both: both),
+        lambda: table.insert_missing(batch),
+    ):
+        with pytest.raises(Exception, match="cannot merge a row without id"):
+            store()
+        assert rows(table.read()) == before
+    table.upsert(batch.dropna(), "version")
+    assert rows(table.read()) == [*before, ("e", 1, 9)]
+
+
 def test_the_last_row_can_leave_a_partition_and_return(table):
     upsert(table, ("c", None, 2), ("d", 1, 2))
     assert rows(table.read()) == [("a", 1, 1), ("b", 1, 1), ("c", None, 2), ("d", 1, 2)]

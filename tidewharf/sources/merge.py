@@ -46,7 +46,10 @@ REPLACES = "_replaces"
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A stored table with a non-null ``key``, partitioned by dates or bucket numbers."""
+    """A stored table with a ``key``, partitioned by dates or bucket numbers.
+
+    A row with a null key could be neither matched nor replaced, so it fails its batch.
+    """
 
     spark: SparkSession
     path: str
@@ -68,7 +71,7 @@ class MergeTable:
     def upsert(self, batch: DataFrame, version: str) -> None:
         """Keep, per key, the row with the greatest ``version``, whenever it arrives."""
         if not self.exists():
-            self._create(latest_rows(batch, *self.key, by=[version]))
+            self._create(latest_rows(self._checked(batch), *self.key, by=[version]))
             return
         with self.changes(batch, version) as changes:
             self.apply(changes)
@@ -85,7 +88,7 @@ class MergeTable:
                 F.struct(*self.partition_by).alias(REPLACES),
             )
             newer = (
-                latest_rows(batch, *self.key, by=[version])
+                latest_rows(self._checked(batch), *self.key, by=[version])
                 .join(stored, list(self.key), "left")
                 .where(F.col(REPLACES).isNull() | (F.col(version) > F.col("_stored_version")))
             )
@@ -113,6 +116,7 @@ class MergeTable:
         ``combine`` receives the columns of the batch. It must put each result in a partition
         that one of the key's input rows is in.
         """
+        batch = self._checked(batch)
         if not self.exists():
             self._create(combine(batch))
             return
@@ -133,6 +137,7 @@ class MergeTable:
         The batch must hold a key once, and the key must determine the partition: only the
         batch's own partitions are searched.
         """
+        batch = self._checked(batch)
         if not self.exists():
             self._create(batch)
             return
@@ -159,6 +164,12 @@ class MergeTable:
         ready.remove()
         staging.remove()
 
+    def _checked(self, batch: DataFrame) -> DataFrame:
+        for name in self.key:
+            message = f"cannot merge a row without {name}; set such rows aside first"
+            batch = batch.where(F.assert_true(F.isnotnull(name), message).isNull())
+        return batch
+
     def _keys(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
         """The batch's keys, written out so that Spark knows their size.
 
