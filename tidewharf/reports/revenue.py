@@ -109,14 +109,15 @@ def revenue_rollup(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
 def top_accounts_by_region(bookings: DataFrame, accounts: DataFrame, top: int = 10) -> DataFrame:
     """The largest customers of each year and region, with their share of its whole revenue.
 
-    A market's total is ranked ahead of its accounts, so one pass yields both.
+    A market's total is ranked ahead of its accounts, so one pass yields both. Unknown regions are
+    dropped last: any earlier, the lookup becomes an inner join that may broadcast the bookings.
     """
     market = ["booking_year", "region"]
     totals = (
         _with_account(live_bookings(bookings), accounts, region="region")
-        .where(F.isnotnull("region"))
         .groupingSets([market, [*market, "account_id"]], *market, "account_id")
         .agg(*booking_totals())
+        .where(F.isnotnull("region"))
     )
     order = [F.isnotnull("account_id"), F.desc("total_revenue"), F.asc("account_id")]
     whole = F.first("total_revenue").over(Window.partitionBy(*market).orderBy("place"))
