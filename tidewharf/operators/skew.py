@@ -15,6 +15,15 @@ SALTS = 4096
 RUN_LENGTH = 10_000
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """A per-key summary, laid out so that hot keys can be split when it is joined to its rows.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle of the
+    join's own, and an aggregation by the same key would be joined where it lies.
+    """
+    return summary.hint("rebalance")
+
+
 def with_group_values(
     df: DataFrame, key: str, spread_by: str, **values: tuple[Callable[[Column], Column], Column]
 ) -> DataFrame:
