@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.support import write_extracts
 from tidewharf.operators import history
+from tidewharf.session import default_settings
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +67,23 @@ def source_dir(request: pytest.FixtureRequest) -> str:
 def colliding_hashes(monkeypatch: pytest.MonkeyPatch) -> None:
     """Leave only a few hashes for surrogate keys, so that collisions are the rule."""
     monkeypatch.setattr(history, "_preferred_key", lambda identity: F.xxhash64(*identity) % 20)
+
+
+@pytest.fixture
+def nothing_is_small(spark):
+    """Plans as they are when every table is too large to broadcast."""
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def small_partitions_count_as_skewed(spark):
+    """Adaptive execution with its size limits scaled down to the sample."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with default_settings(spark, settings):
+        yield

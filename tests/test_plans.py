@@ -15,7 +15,6 @@ from tidewharf.model.facts import fact_bookings
 from tidewharf.plans import catalog
 from tidewharf.plans.warehouse import Extracts
 from tidewharf.reports import revenue as revenue_reports
-from tidewharf.session import default_settings
 
 REPORTS = {
     name: job
@@ -27,26 +26,6 @@ SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas"
 WINDOW_ON_ONE_TASK = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    """Plans as they are when every table is too large to broadcast."""
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
-
-
-@pytest.fixture
-def small_partitions_count_as_skewed(spark):
-    """Adaptive execution with its size limits scaled down to the sample."""
-    settings = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    }
-    with default_settings(spark, settings):
-        yield
-
-
 def hot_bookings(source: Extracts, *id_columns: str):
     """The bookings, a third of which have the same value in each of the columns."""
     is_hot = F.hash("booking_id") % 3 == 0
