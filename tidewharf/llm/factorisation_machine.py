@@ -73,10 +73,10 @@ def fit_machine(
     squares = np.full_like(parameters, 0.01)
 
     for _ in range(STEPS):
-        chosen = random.integers(len(rows), size=BATCH_ROWS)
+        chosen = random.choice(len(rows), min(len(rows), BATCH_ROWS), replace=False)
         batch = as_batch([rows[row] for row in chosen])
         probabilities, terms, sums = machine.forward(batch)
-        slopes = np.repeat(probabilities - labels[chosen], batch.sizes) * batch.values / BATCH_ROWS
+        slopes = np.repeat(probabilities - labels[chosen], batch.sizes) * batch.values / len(chosen)
         partners = np.repeat(sums, batch.sizes, axis=0) - terms
 
         touched, slot = np.unique(batch.indexes, return_inverse=True)
