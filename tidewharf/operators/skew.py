@@ -19,9 +19,10 @@ def splittable(summary: DataFrame) -> DataFrame:
     """A per-key summary, laid out so that hot keys can be split when it is joined to its rows.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle of the
-    join's own, and an aggregation by the same key would be joined where it lies.
+    join's own, and an aggregation by the same key would be joined where it lies. Passing its rows
+    through a generator makes Spark forget how they are partitioned.
     """
-    return summary.hint("rebalance")
+    return summary.select(F.inline(F.array(F.struct("*"))))
 
 
 def with_group_values(
