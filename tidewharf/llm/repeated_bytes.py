@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +54,8 @@ def remove_repeated_bytes(
         spans = cut_lineage(maximal_spans(by_shard.groupBy("shard").applyInArrow(search, SPANS)))
 
     cut = with_removed_spans(docs, spans).withColumn("kept_bytes", _outside_spans())
-    kept = F.when(F.col("text").isNotNull(), F.col("kept_bytes"))
-    return with_row_results(cut, _whole_characters, "text string", kept)
+    content = F.col("text").cast("binary")
+    return with_row_results(cut, _whole_characters, "text string", content, "removed_spans")
 
 
 def _repeated_spans(fragments: pa.Table, min_length: int) -> pa.Table:
@@ -81,5 +83,9 @@ def _outside_spans() -> Column:
     return F.array_join(F.transform(F.array(text_bytes()), gaps)[0], "").cast("binary")
 
 
-def _whole_characters(content: bytes | None) -> tuple[str | None]:
-    return (None if content is None else content.decode(errors="ignore"),)
+def _whole_characters(content: bytes | None, spans: list[dict[str, int]]) -> tuple[str | None]:
+    """The characters that no span touches. Halves of two must not join into a third."""
+    if content is None:
+        return (None,)
+    cuts = [0, *(span[edge] for span in spans for edge in ("start", "end")), len(content)]
+    return ("".join(content[start:end].decode(errors="ignore") for start, end in batched(cuts, 2)),)
