@@ -59,6 +59,12 @@ def run_sizes(opens: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(opens), append=len(opens))
 
 
+def run_totals(opens: np.ndarray, values: np.ndarray | int) -> np.ndarray:
+    """For each position, the sum of the values over its run, given where runs open."""
+    sums = np.add.reduceat(np.broadcast_to(values, opens.shape), np.flatnonzero(opens), dtype=int)
+    return np.repeat(sums, run_sizes(opens))
+
+
 def occurrences(values: np.ndarray) -> np.ndarray:
     """For each position, how often its value occurs in the whole array."""
     order = np.argsort(values)

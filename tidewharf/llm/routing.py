@@ -31,6 +31,7 @@ from tidewharf.llm.arrays import (
     occurrences,
     opens_run,
     run_sizes,
+    run_totals,
     scrambled,
     window_hashes,
     word_hashes,
@@ -121,10 +122,10 @@ def _exchange(
         steps = _batched(_pieces(batches, repeats), WINDOWS_PER_STEP, lambda piece: len(piece[2]))
         found = (_anchored_ranges(pieces, repeats, buckets) for pieces in steps)
         for parts in _batched(found, RANGES_PER_BUCKET, len):
-            ranges = in_task(np.concatenate(parts), repeats)
+            ranges = in_task(_together(parts), repeats)
             is_open = ranges["role"] == OPEN
             settled = _joined_up(ranges.compress(~is_open), repeats)
-            ranges = np.concatenate([ranges.compress(is_open), settled])
+            ranges = _together([ranges.compress(is_open), settled])
             yield from _parcels(ranges, buckets).to_batches()
 
     def settle(parcels: pa.Table) -> pa.Table:
@@ -132,11 +133,13 @@ def _exchange(
         is_open = ranges["role"] == OPEN
         answers = in_bucket(ranges.compress(is_open), repeats)
         settled = [ranges.compress(~is_open), answers.compress(answers["role"] != OPEN)]
-        return _parcels(np.concatenate(settled), buckets)
+        return _parcels(_together(settled), buckets)
 
     def deliver(parcels: pa.Table) -> pa.Table:
         ranges = _joined_up(_unpacked(parcels), repeats)
-        return pa.table({name: ranges[name].astype(np.int64) for name in RANGE.names})
+        starts = np.flatnonzero(opens_run(ranges["doc_id"]))
+        of_each = [part.tobytes() for part in np.split(ranges, starts)[1:]]
+        return pa.table({"doc_id": ranges["doc_id"][starts], "ranges": of_each})
 
     return (
         texts.select("doc_id", "start", "content")
@@ -144,9 +147,7 @@ def _exchange(
         .groupBy("bucket")
         .applyInArrow(settle, PARCELS)
         .groupBy("bucket")
-        .applyInArrow(deliver, ", ".join(f"{name} long" for name in RANGE.names))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.array("first", "count", "role", "key")).alias("ranges"))
+        .applyInArrow(deliver, "doc_id long, ranges binary")
     )
 
 
@@ -215,26 +216,36 @@ def _positions_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (minima & lower_half).view(np.int64)
 
 
+def _is_crowd(size: np.ndarray, in_one_place: np.ndarray) -> np.ndarray:
+    """Occurrences that cannot match each other fill no home, so many more of them are let be."""
+    return size > np.where(in_one_place, CROWD**2, CROWD)
+
+
 def _hold_back_crowds(ranges: np.ndarray, repeats: Repeats) -> np.ndarray:
-    """Leave open only as many occurrences of an anchor as show its bucket that it is crowded."""
-    order = np.argsort(ranges["key"])
-    surplus = order[np.arange(len(order)) - last_marked(opens_run(ranges["key"][order])) > CROWD]
-    ranges[surplus] = _as(CROWDED, ranges.take(surplus), 0)
-    return ranges
+    """Settle the anchors that are crowded here already. An empty range tells each one's bucket."""
+    many = occurrences(ranges["key"]) > CROWD
+    frequent, opens_key, opens_place = _in_order(ranges.compress(many), repeats)
+    crowded = _is_crowd(run_totals(opens_key, 1), run_totals(opens_key, opens_place) == 1)
+    signals = frequent.compress(crowded & opens_key)
+    signals["count"] = 0
+    frequent[crowded] = _as(CROWDED, frequent.compress(crowded), 0)
+    ranges[many] = frequent
+    return _together([ranges, signals])
 
 
 def _gather_at_first(ranges: np.ndarray, repeats: Repeats) -> np.ndarray:
     """Send all occurrences of each repeated anchor to the home of the first, unless too many."""
     repeated = ranges.compress(occurrences(ranges["key"]) > 1)
     ranges, opens_key, opens_place = _in_order(repeated, repeats)
-    first, place, sizes = last_marked(opens_key), last_marked(opens_place), run_sizes(opens_key)
-    size = np.repeat(sizes, sizes)
-    home, crowded = _homes(ranges)[first], size > CROWD
+    first, place, size = last_marked(opens_key), last_marked(opens_place), run_totals(opens_key, 1)
+    home, last_place = _homes(ranges)[first], place[first + size - 1]
+    is_signal = ranges["count"] == 0
+    crowded = _is_crowd(size, last_place == first) | (run_totals(opens_key, is_signal) > 0)
     has_earlier = ~crowded & (place > first)
-    has_later = ~crowded & (place < place[first + size - 1])
-    return np.concatenate(
+    has_later = ~crowded & (place < last_place)
+    return _together(
         [
-            _as(CROWDED, ranges.compress(crowded), 0),
+            _as(CROWDED, ranges.compress(crowded & ~is_signal), 0),
             _as(QUERY, ranges.compress(has_earlier), home[has_earlier]),
             _as(REFERENCE, ranges.compress(has_later), home[has_later]),
         ]
@@ -254,7 +265,7 @@ def _send_to_earlier(ranges: np.ndarray, repeats: Repeats) -> np.ndarray:
     is_later = place > last_marked(opens_key)
     host = last_marked(opens_key | opens_place & (home % CROWD == 0))[place[is_later] - 1]
     hosts = host[opens_run(host)]
-    return np.concatenate(
+    return _together(
         [
             single,
             ranges.compress(~is_later),
@@ -277,6 +288,11 @@ def _homes(ranges: np.ndarray) -> np.ndarray:
     return scrambled(scrambled(ranges["doc_id"]) + stretch) >> np.uint64(24)
 
 
+def _together(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """The ranges of all parts. Copying them as bytes is several times faster than field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(RANGE)
+
+
 def _as(role: int, ranges: np.ndarray, home: np.ndarray | int) -> np.ndarray:
     ranges["role"], ranges["key"] = role, home
     return ranges
@@ -314,11 +330,10 @@ def _parcels(ranges: np.ndarray, buckets: int) -> pa.Table:
 
 def _unpacked(parcels: pa.Table) -> np.ndarray:
     decompress = zstandard.ZstdDecompressor().decompress
-    parts = [
+    return _together(
         np.frombuffer(decompress(parcel), np.uint8).reshape(RANGE.itemsize, -1).T.ravel()
         for parcel in parcels["ranges"].to_pylist()
-    ]
-    return np.concatenate(parts).view(RANGE)
+    )
 
 
 def _cut_out(parts: DataFrame, ranges: DataFrame, repeats: Repeats) -> DataFrame:
@@ -333,10 +348,8 @@ def _cut_out(parts: DataFrame, ranges: DataFrame, repeats: Repeats) -> DataFrame
     return parts.toDF("doc_id", "parts").join(ranges, "doc_id").mapInArrow(cut, FRAGMENTS)
 
 
-def _fragments_of(
-    doc_id: int, parts: list[dict], ranges: list[list[int]], repeats: Repeats
-) -> Iterator[tuple]:
-    ranges.sort()
+def _fragments_of(doc_id: int, parts: list[dict], wanted: bytes, repeats: Repeats) -> Iterator:
+    ranges = sorted(np.frombuffer(wanted, RANGE)[["first", "count", "role", "key"]].tolist())
     for part in reversed(parts):
         symbols = part["content"].split() if repeats.of_words else part["content"]
         while ranges and ranges[-1][0] >= part["start"]:

@@ -20,11 +20,27 @@ SYMBOL_BITS = 9
 LANE_LENGTH = 256
 
 
+class RunStarts:
+    """A bit vector of where runs open, which tells the run of any position in constant time."""
+
+    def __init__(self, opens: np.ndarray) -> None:
+        padded = np.pad(opens, (0, -len(opens) % 64))
+        self.words = np.packbits(padded, bitorder="little").view("<u8")
+        ones = np.bitwise_count(self.words).astype(np.int64)
+        self.ones_before = np.cumsum(ones) - ones
+
+    def run_of(self, positions: np.ndarray) -> np.ndarray:
+        """The number of the run that each position lies in."""
+        word = positions >> 6
+        up_to_position = self.words[word] << (63 - (positions & 63)).astype(np.uint64)
+        return self.ones_before[word] + np.bitwise_count(up_to_position) - 1
+
+
 class RunLengthIndex:
     """Finds matches of up to ``depth`` bytes, and the earliest owner of those that long.
 
-    Beside the text, which is kept for comparing suffixes, its size follows the number of runs in
-    the transform. Further copies of a passage add next to none.
+    Beside the text, which is kept for comparing suffixes, and two bits per byte of it, its size
+    follows the number of runs in the transform. Further copies of a passage add next to none.
     """
 
     def __init__(self, passages: Sequence[bytes], owners: Sequence[int], depth: int) -> None:
@@ -35,6 +51,7 @@ class RunLengthIndex:
 
         transform = text[suffixes - 1]
         opens = opens_run(transform)
+        self.rows = RunStarts(opens)
         self.run_starts, sizes = np.flatnonzero(opens), run_sizes(opens)
         self.run_ends = self.run_starts + sizes - 1
         self.run_symbols = transform[self.run_starts].astype(np.int64)
@@ -49,8 +66,8 @@ class RunLengthIndex:
         owner = np.repeat(np.array(owners, np.int64), [len(passage) + 1 for passage in passages])
         earliest = np.full(len(text), np.iinfo(np.int64).max)
         np.minimum.at(earliest, classes[:-1], owner)
-        self.owner_starts = np.flatnonzero(opens_run(earliest[classes]))
-        self.owners = earliest[classes[self.owner_starts]]
+        changes = opens_run(earliest[classes])
+        self.stretches, self.owners = RunStarts(changes), earliest[classes[changes]]
 
     @property
     def runs(self) -> int:
@@ -59,7 +76,7 @@ class RunLengthIndex:
 
     def earliest_owners(self, positions: np.ndarray) -> np.ndarray:
         """The smallest owner of any passage with the ``depth`` bytes found at each position."""
-        return self.owners[np.searchsorted(self.owner_starts, positions, "right") - 1]
+        return self.owners[self.stretches.run_of(positions)]
 
     def matching_statistics(self, queries: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """How many bytes match from each byte of the queries on, and where in the text they do.
@@ -77,7 +94,7 @@ class RunLengthIndex:
         position = np.full(len(lanes), self.start_samples[0])
         for step in reversed(range(lanes.shape[1])):
             symbol = lanes[:, step].astype(np.int64)
-            run = np.searchsorted(self.run_starts, row, "right") - 1
+            run = self.rows.run_of(row)
             stuck = np.flatnonzero(self.run_symbols[run] != symbol)
             run[stuck], row[stuck], position[stuck], shared = self._nearest_run(
                 symbol[stuck], run[stuck], position[stuck]
