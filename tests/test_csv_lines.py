@@ -43,3 +43,18 @@ def test_a_damaged_record_keeps_its_readable_fields_and_is_set_aside(spark):
 def test_damage_never_spreads_to_the_next_record(spark):
     lines = port_file(spark, "p1,a\uffffb,c", "p2,d", 'p3,"never closed', "p4,e")
     assert rows(parse_lines(lines, "ports"), "port_id") == [("p1",), ("p2",), ("p3",), ("p4",)]
+
+
+def test_a_line_of_any_width_gives_its_first_fields_and_is_set_aside(spark):
+    quotes = '"' * 400_000
+    lines = port_file(spark, "p1,,Wide" + ",x" * 100_000, f'p2,,"{quotes}",,,,,,,')
+    assert rows(parse_lines(lines, "ports"), "port_id", "port_name", "_extracted_at") == [
+        ("p1", "Wide", "x"),
+        ("p2", quotes[:200_000], None),
+    ]
+    assert rows(rejected_lines(lines, "ports"), "line_no", "reason") == [(2, "wrong_field_count")]
+
+
+def test_non_characters_and_byte_order_marks_are_text_like_any_other(spark):
+    parsed = parse_lines(port_file(spark, '\ufeffp1,a\uffffb,""'), "ports")
+    assert rows(parsed, "port_id", "port_code", "port_name") == [("\ufeffp1", "a\uffffb", None)]

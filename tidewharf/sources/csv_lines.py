@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.labels import first_match
-from tidewharf.sources.landing import CSV_DIALECT
-from tidewharf.sources.schemas import ENTITY_COLUMNS, NUMERIC_TYPES, text_schema
+from tidewharf.sources.schemas import ENTITY_COLUMNS, NUMERIC_TYPES
 
 DEFECTS = ("wrong_field_count", "missing_id", "bad_number")
-QUOTED_TEXT = '"[^"]*"'
 
-# ``from_csv`` takes this non-character for a line end and would spill the rest into later records.
-PARSER_LINE_END = "\uffff"
+# A field and the comma after it: quoted, with inner quotes doubled, or else plain. The quantifiers
+# never backtrack, so a line of any length is matched without recursion.
+FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
 def parse_lines(lines: DataFrame, entity: str) -> DataFrame:
@@ -36,13 +35,12 @@ def parse_lines(lines: DataFrame, entity: str) -> DataFrame:
 def rejected_lines(lines: DataFrame, entity: str) -> DataFrame:
     """The records that :func:`parse_lines` would silently damage, each with its first defect."""
     columns = ENTITY_COLUMNS[entity]
-    field_count = F.size(F.split(F.regexp_replace("line_text", QUOTED_TEXT, ""), ","))
     unreadable = [
         _text(name).isNotNull() & _value(name).isNull() for name in columns if name in NUMERIC_TYPES
     ]
     reason = first_match(
         [
-            (field_count != len(columns), "wrong_field_count"),
+            (F.size("_fields") != len(columns), "wrong_field_count"),
             (_text(columns[0]).isNull(), "missing_id"),
             (reduce(or_, unreadable, F.lit(False)), "bad_number"),
         ],
@@ -85,18 +83,31 @@ def _is_blank() -> Column:
 
 
 def _records(lines: DataFrame, entity: str) -> DataFrame:
-    """The record lines with their fields as text.
+    """The record lines with all their ``_fields``, and the declared ones as text in ``_record``.
 
-    The one-element ``explode`` keeps a later filter from repeating the parse for every field.
+    The one-element ``explode`` keeps a later filter from repeating the split for every field.
     """
-    text = F.replace("line_text", F.lit(PARSER_LINE_END), F.lit("\N{REPLACEMENT CHARACTER}"))
-    fields = F.from_csv(text, text_schema(ENTITY_COLUMNS[entity]), CSV_DIALECT)
-    records = lines.where(~_is_header() & ~_is_blank())
-    return records.withColumn("_fields", F.explode(F.array(fields)))
+    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(FIELD))
+    declared = (
+        _unquoted(F.get("_fields", place)).alias(name)
+        for place, name in enumerate(ENTITY_COLUMNS[entity])
+    )
+    return (
+        lines.where(~_is_header() & ~_is_blank())
+        .withColumn("_fields", F.explode(F.array(fields)))
+        .withColumn("_record", F.struct(*declared))
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    """The field's text, or null if that is empty."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    return F.when(~field.isin("", '""'), text)
 
 
 def _text(name: str) -> Column:
-    return F.col("_fields")[name]
+    return F.col("_record")[name]
 
 
 def _value(name: str) -> Column:
