@@ -14,6 +14,7 @@ from tests.support import rows, sql_rows, write_extracts
 from tidewharf.jobs import models
 from tidewharf.jobs.gold_sql import SLA_TARGET
 from tidewharf.jobs.silver_sql import LATEST_CASES, LIVE_BOOKINGS
+from tidewharf.ml import linear
 
 NEW_BOOKINGS = f"({LIVE_BOOKINGS}) WHERE booking_date >= '2024-01-01'"
 
@@ -48,6 +49,14 @@ PREDICTION_RANGES = {
 }
 
 
+def fit_record(model_dir: Path) -> dict:
+    return json.loads((model_dir / "versions/000001/fit.json").read_text())
+
+
+def assert_converged(model_dir: Path) -> None:
+    assert fit_record(model_dir)["converged"] and fit_record(model_dir)["iterations"] > 1
+
+
 def metrics(folder: Path) -> dict:
     return json.loads((folder / "metrics.json").read_text())
 
@@ -82,9 +91,17 @@ def test_every_row_gets_a_usable_prediction(spark, source_dir, name):
 def test_risk_scores_rank_held_out_outcomes(spark, request, tmp_path, name, folder, least):
     scored = rows(getattr(models, name)(spark, request.getfixturevalue(folder), str(tmp_path)))
     assert area_under_roc(scored) >= least
+    assert_converged(tmp_path)
     assert metrics(tmp_path)["area_under_roc"] == pytest.approx(area_under_roc(scored), abs=1e-3)
 
 
+def test_a_fit_that_is_cut_short_says_so(spark, sample_dir, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    models.sla_breach_model(spark, sample_dir, str(tmp_path))
+    assert fit_record(tmp_path) == {"iterations": 2, "converged": False}
+    assert "'converged': False" in caplog.text
+
+
 def test_a_stored_model_scores_again_without_being_refitted(spark, sample_dir, tmp_path):
     fitted = rows(models.sla_breach_model(spark, sample_dir, str(tmp_path)))
     assert rows(models.sla_breach_model(spark, sample_dir, str(tmp_path), refit=False)) == fitted
@@ -106,12 +123,14 @@ def test_expected_rates_beat_the_median_rate(spark, request, tmp_path, folder):
 
     error, plain_error = np.abs(rate - expected).mean(), np.abs(rate - median).mean()
     assert error <= 0.85 * plain_error
+    assert_converged(tmp_path)
     assert list(metrics(tmp_path).values()) == pytest.approx([error, plain_error], rel=1e-3)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
-def test_segments_are_tight(spark, request, folder):
-    found = rows(models.account_segments(spark, request.getfixturevalue(folder)))
+def test_segments_are_tight(spark, request, tmp_path, folder):
+    found = rows(models.account_segments(spark, request.getfixturevalue(folder), str(tmp_path)))
+    assert_converged(tmp_path)
     points = np.log1p(np.array([row[1:4] for row in found], dtype=float))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segment = np.array([row[4] for row in found])

@@ -18,12 +18,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.ml.store import ModelStore
+from tidewharf.ml.store import MAX_ITERATIONS, ModelStore
 
 log = logging.getLogger(__name__)
 
 HASHED_FEATURES = 1 << 16
-MAX_ITERATIONS = 60
 TOLERANCE = 1e-4
 
 
@@ -67,7 +66,8 @@ def _fit(
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
     )
-    store.save(Pipeline(stages=[hasher, estimator]).fit(examples))
+    model = Pipeline(stages=[hasher, estimator]).fit(examples)
+    store.save(model, model.stages[-1].summary.totalIterations)
 
 
 def with_probability(rows: DataFrame, name: str, store: ModelStore) -> DataFrame:

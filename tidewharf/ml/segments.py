@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.measures import money_total
-from tidewharf.ml.store import ModelStore
+from tidewharf.ml.store import MAX_ITERATIONS, ModelStore
 from tidewharf.model.cleaning import booking_day
 from tidewharf.reports.current import live_bookings
 from tidewharf.session import cut_lineage, side_by_side
 
 MEASURES = ("bookings", "total_revenue", "recency_days")
 SEEDS = (1, 2, 3)
+# A fit has converged when no centre moves further than this, in standard deviations.
+TOLERANCE = 0.01
 
 
 def account_segments(
@@ -41,11 +43,14 @@ def account_segments(
         ]
     ).fit(activity)
     points = scaling.transform(activity)
-    starts = [KMeans(k=segments, seed=s, tol=0.01, predictionCol="segment") for s in SEEDS]
+    starts = [
+        KMeans(k=segments, seed=s, tol=TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="segment")
+        for s in SEEDS
+    ]
     fits = side_by_side(bookings.sparkSession, lambda start: start.fit(points), starts)
     tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
 
-    store.save(PipelineModel([*scaling.stages, tightest]))
+    store.save(PipelineModel([*scaling.stages, tightest]), tightest.summary.numIter)
     return store.newest().transform(activity).select(*activity.columns, "segment")
 
 

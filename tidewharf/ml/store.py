@@ -14,6 +14,9 @@ from tidewharf.sources import files
 
 log = logging.getLogger(__name__)
 
+# Fits run until they meet their tolerance. This only ends one that never would, which is reported.
+MAX_ITERATIONS = 10_000
+
 
 @dataclass(frozen=True)
 class Predictions:
@@ -30,9 +33,13 @@ class ModelStore:
     spark: SparkSession
     folder: str
 
-    def save(self, model: PipelineModel) -> None:
-        """Add a version."""
-        model.save(f"{self.folder}/versions/{self._newest_number() + 1:06d}")
+    def save(self, model: PipelineModel, iterations: int) -> None:
+        """Add a version, and record in its ``fit.json`` whether the fit converged."""
+        folder = f"{self.folder}/versions/{self._newest_number() + 1:06d}"
+        model.save(folder)
+        fit = {"iterations": iterations, "converged": iterations < model.stages[-1].getMaxIter()}
+        files.write_text(self.spark, f"{folder}/fit.json", json.dumps(fit))
+        log.log(logging.INFO if fit["converged"] else logging.WARNING, "%s: %s", folder, fit)
 
     def newest(self) -> PipelineModel:
         """Load the last version saved."""
