@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewharf.jobs.inputs import FIRST_BUSINESS_DAY, LAST_BUSINESS_DAY, REPORTING_DAY, cleaned
 from tidewharf.model.dimensions import dim_user
-from tidewharf.reports import operations, service
+from tidewharf.reports import operations, service, tracks
 
 
 def trade_lane_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,6 +36,11 @@ def vessel_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.vessel_peak_load(*cleaned(spark, source_dir, "bookings", "vessels"))
 
 
+def vessel_track_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vessel's monthly distance along its reported positions, and its implausible jumps."""
+    return tracks.vessel_track_distance(*cleaned(spark, source_dir, "cargo_events"))
+
+
 def case_sla_report(spark: SparkSession, source_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Service-level breaches and overdue cases by priority and account tier at the time."""
     return service.case_sla_report(*cleaned(spark, source_dir, "cases", "accounts"), today)

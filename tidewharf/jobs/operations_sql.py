@@ -72,6 +72,25 @@ FROM monthly m
 LEFT JOIN ({SCD2_VESSELS}) v ON v.vessel_id = m.vessel_id AND {in_force("v", "peak_date")}
 """
 
+VESSEL_TRACK_DISTANCE = f"""
+WITH positions AS (
+    SELECT vessel_id, event_id, event_timestamp AS t,
+        radians(location_lat::DOUBLE) AS lat, radians(location_lon::DOUBLE) AS lon,
+        [cos(lat) * cos(lon), cos(lat) * sin(lon), sin(lat)] AS point
+    FROM ({LATEST_EVENTS})
+    WHERE event_type IN ('On Board', 'Sailed', 'Position Report', 'Berthed', 'Unloaded')
+        AND vessel_id IS NOT NULL AND t IS NOT NULL AND lat + lon IS NOT NULL),
+legs AS (
+    SELECT vessel_id, t, coalesce(lag(point) OVER w, point) AS origin,
+        2 * 6371 * atan2(list_distance(point, origin), list_distance(point, [-x FOR x IN origin]))
+            AS km,
+        km > 10 + 100 * epoch(t - coalesce(lag(t) OVER w, t)) / 3600 AS is_jump
+    FROM positions WINDOW w AS (PARTITION BY vessel_id ORDER BY t, event_id))
+SELECT vessel_id, date_trunc('month', t)::DATE AS month_start, count(*) AS positions,
+    count(*) FILTER (is_jump) AS jumps, coalesce(sum(km) FILTER (NOT is_jump), 0) AS distance_km
+FROM legs GROUP BY ALL
+"""
+
 CASE_SLA_REPORT = f"""
 SELECT account_tier, priority, count(*) AS cases, count(resolution_days) AS resolved,
     count(*) FILTER (resolution_days > {SLA_TARGET}) AS breached,
