@@ -26,6 +26,13 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(TIME_FORM), text.try_cast("timestamp"))
 
 
+def format_timestamp(moment: Column) -> Column:
+    """A timestamp as UTC ``yyyy-MM-ddTHH:mm:ssZ`` text."""
+    seconds = F.pmod(F.unix_seconds(moment), F.lit(SECONDS_PER_DAY))
+    clock = F.floor(seconds / SECONDS_PER_HOUR), F.floor(seconds / 60) % 60, seconds % 60
+    return F.concat(utc_day(moment).cast("string"), F.format_string("T%02d:%02d:%02dZ", *clock))
+
+
 def utc_day(moment: Column) -> Column:
     """The UTC day on which a timestamp falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
