@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewharf.jobs.inputs import cleaned, open_source, output_folder
+from tidewharf.jobs.inputs import REPORTING_DAY, cleaned, open_source, output_folder
 from tidewharf.operators.frames import labelled, union_all
 from tidewharf.plans.summaries import table_sizes
 from tidewharf.quality import audits, integrity, profiles
@@ -70,9 +72,11 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return table_sizes(open_source(spark, source_dir))
 
 
-def source_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the extracts behind each bronze table, so that a missing or stale one stands out."""
-    return audits.source_files(open_source(spark, source_dir))
+def source_file_audit(
+    spark: SparkSession, source_dir: str, today: date = REPORTING_DAY, stale_after_days: int = 31
+) -> DataFrame:
+    """List the extracts behind each bronze table, and flag those that are missing or stale."""
+    return audits.source_files(open_source(spark, source_dir, today), stale_after_days)
 
 
 def cleaning_rule_impact(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -195,14 +195,25 @@ TABLE_ROW_COUNTS = " UNION ALL ".join(
     for kind, layer, table, source in _TABLE_SOURCES
 )
 
+
+def _extracts(entity: str, kind: str) -> str:
+    name = "source_file" if entity in HISTORIES else repr(f"{entity}.parquet")
+    is_full = "ends_with(source_file, '_full.csv')" if entity in HISTORIES else "true"
+    exported = moment("_extracted_at")
+    return f"""
+        SELECT '{entity}' AS entity, '{kind}' AS kind, source_file,
+            coalesce(n, 0) AS row_count, first_export, last_export,
+            CASE WHEN n IS NULL THEN 'MISSING'
+                 WHEN (SELECT max({exported}) FROM {entity}) < DATE '2024-12-01' THEN 'STALE'
+                 ELSE 'OK' END AS status
+        FROM (SELECT 1) LEFT JOIN (
+            SELECT {name} AS source_file, count(*) AS n, min({exported}) AS first_export,
+                max({exported}) AS last_export
+            FROM {entity} WHERE {is_full} = {kind == "full"} GROUP BY 1) ON true"""
+
+
 SOURCE_FILE_AUDIT = " UNION ALL ".join(
-    f"""
-    SELECT '{entity}' AS entity,
-        {"source_file" if entity in HISTORIES else repr(f"{entity}.parquet")} AS source_file,
-        count(*) AS row_count, min({moment("_extracted_at")}) AS first_export,
-        max({moment("_extracted_at")}) AS last_export
-    FROM {entity} GROUP BY 1, 2"""
-    for entity in ENTITIES
+    [*(_extracts(e, "full") for e in ENTITIES), *(_extracts(e, "changes") for e in HISTORIES)]
 )
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewharf.functions.dates import parse_timestamp, utc_day
 from tidewharf.functions.labels import first_match
+from tidewharf.functions.measures import or_zero
 from tidewharf.model.cleaning import clean_entity, fact_day
 from tidewharf.model.histories import HISTORIES
 from tidewharf.operators.frames import labelled, union_all
@@ -14,12 +15,17 @@ from tidewharf.operators.history import History
 from tidewharf.operators.latest import EXTRACTED_AT
 from tidewharf.operators.quantiles import histogram, percentile
 from tidewharf.plans.catalog import Layers, bronze_table, history_table, short_name, silver_table
+from tidewharf.quality.readiness import MISSING, OK, expected_extracts, extract_kind
 from tidewharf.sources.landing import extract_name
 from tidewharf.sources.schemas import ENTITIES, ENTITY_COLUMNS, FACT_ENTITIES
 
 
-def source_files(layers: Layers) -> DataFrame:
-    """Per entity and extract: its rows and the span of their export times."""
+def source_files(layers: Layers, stale_after_days: int) -> DataFrame:
+    """Per entity and extract: its kind, its rows, the span of their export times and a ``status``.
+
+    An expected extract that brought no rows has a row too, as MISSING. An entity's extracts are
+    STALE if even its newest row was exported more than ``stale_after_days`` before the run's day.
+    """
     per_file = (
         union_all(
             layers.read(bronze_table(entity)).select("_source_object", "_source_path", EXTRACTED_AT)
@@ -29,11 +35,21 @@ def source_files(layers: Layers) -> DataFrame:
         .groupBy(F.col("_source_object").alias("entity"), "_source_path")
         .agg(F.count("*").alias("n"), F.min("exported").alias("lo"), F.max("exported").alias("hi"))
     )
-    return per_file.groupBy("entity", extract_name(F.col("_source_path")).alias("source_file")).agg(
+    name = extract_name(F.col("_source_path")).alias("source_file")
+    extracts = per_file.groupBy("entity", name).agg(
         F.sum("n").alias("row_count"),
         F.min("lo").alias("first_export"),
         F.max("hi").alias("last_export"),
     )
+    landed = extracts.withColumn("kind", extract_kind(F.col("entity"), F.col("source_file")))
+    newest = utc_day(F.max("last_export").over(Window.partitionBy("entity")))
+    is_stale = F.datediff(F.lit(layers.run.today), newest) > stale_after_days
+    status = first_match([(F.isnull("row_count"), MISSING), (is_stale, "STALE")], OK)
+    return (
+        expected_extracts(layers.spark)
+        .join(landed, ["entity", "kind"], "left")
+        .withColumns({"status": status, "row_count": or_zero("row_count")})
+    )
 
 
 def rule_impact(layers: Layers, entity: str) -> DataFrame:
