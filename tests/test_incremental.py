@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import data_files, raw, rows
+from tests.support import data_files, plan_of, raw, rows
 from tidewharf.model.cleaning import clean_accounts
 from tidewharf.model.histories import ACCOUNTS
 from tidewharf.operators.history import build_history
 from tidewharf.plans.incremental import CurrentBookings, CurrentEvents, KeyedBookings, StoredHistory
+from tidewharf.session import default_settings
 from tidewharf.sources.extracts import read_extract
 
 
@@ -29,6 +33,32 @@ def account(spark, day: str, tier: str):
     return clean_accounts(raw(spark, "accounts", {"account_id": "a", **state}))
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> Iterator[list[str]]:
+    """The plan of every frame that is written from here on, with its paths in full."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def watched(writer, df):
+        plans.append(plan_of(df))
+        start_writer(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
+def first_step_after_scans(plans: list[str], folder: str) -> set[str]:
+    """For each scan of the folder, the first join or exchange that its rows meet."""
+    steps = set()
+    for lines in map(str.splitlines, plans):
+        depths = [re.search(r"\w|$", line).start() for line in lines]
+        for number in (n for n, line in enumerate(lines) if f"{folder}]" in line):
+            while not (step := re.search(r"\w*(Join|Exchange)\b", lines[number])):
+                number = max(n for n in range(number) if depths[n] < depths[number])
+            steps.add(step[0])
+    return steps
+
+
 def test_a_corrected_booking_changes_month_and_loses_its_old_values(spark, tmp_path):
     table = CurrentBookings(spark, str(tmp_path))
     first = raw(spark, "bookings", booking("b", "2024-01-31", "1", teu_count=-4))
@@ -63,9 +93,11 @@ def test_an_event_merge_reports_each_day_and_can_be_repeated(spark, tmp_path):
 def test_a_merged_history_equals_a_rebuilt_one_keys_included(spark, awkward_dir, tmp_path):
     states = clean_accounts(read_extract(spark, awkward_dir, "accounts"))
     batches = ["_extracted_at > '2024-12'", "is_active", "NOT is_active", "is_active"]
-    for buckets, batch in enumerate(batches, start=2):
-        history = StoredHistory(spark, str(tmp_path), ACCOUNTS, buckets)
+    history = StoredHistory(spark, str(tmp_path), ACCOUNTS)
+    for number, batch in enumerate(batches):
         history.merge(states.where(batch))
+        if number == 1:
+            history.compact()
     assert rows(history.read()) == rows(build_history(states.distinct(), ACCOUNTS))
 
 
@@ -92,7 +124,7 @@ def test_rekeying_updates_exactly_the_listed_bookings(spark, tmp_path):
 
     earlier, later = account(spark, "2024-01-01", "Bronze"), account(spark, "2024-03-15", "Gold")
     history.merge(earlier.union(later))
-    moved = table.rekey(history.read())
+    moved = table.rekey(history.read(), earlier.union(later))
     assert rows(moved, "booking_id", "old_tier", "new_tier") == [
         ("1", None, "Bronze"),
         ("3", "Silver", "Gold"),
@@ -100,4 +132,37 @@ def test_rekeying_updates_exactly_the_listed_bookings(spark, tmp_path):
     tiers = rows(table.read().join(history.read(), "account_sk"), "booking_id", "account_tier")
     assert tiers == [("1", "Bronze"), ("2", "Silver"), ("3", "Gold")]
     assert data_files(tmp_path / "bookings/booking_year=2024/booking_month=2") == february
-    assert rows(table.rekey(history.read())) == []
+    assert rows(table.rekey(history.read(), earlier.union(later))) == []
+
+
+def test_a_merge_and_a_rekey_cost_what_the_changes_cost(spark, tmp_path, written_plans):
+    def states(accounts: int, *days: str):
+        records = [
+            {"account_id": str(n), "last_modified_date": day, "_extracted_at": day}
+            for n in range(accounts)
+            for day in days
+        ]
+        return clean_accounts(raw(spark, "accounts", *records))
+
+    history = StoredHistory(spark, str(tmp_path / "history"), ACCOUNTS)
+    table = KeyedBookings(spark, str(tmp_path / "bookings"))
+    history.merge(states(2_000, "2023-01-01", "2024-01-01"))
+    records = [booking(str(n), f"2024-0{1 + n % 5}-15", account_id=str(n)) for n in range(2_000)]
+    table.upsert(raw(spark, "bookings", *records), history.read())
+    before = data_files(tmp_path / "history")
+
+    written_plans.clear()
+    changes = states(50, "2024-04-20")
+    history.merge(changes)
+    after = data_files(tmp_path / "history")
+    written = spark.read.parquet(*(str(tmp_path / "history" / name) for name in after - before))
+    assert before < after
+    assert rows(written.groupBy("version_number").count()) == [(2, 50), (3, 50)]
+    assert first_step_after_scans(written_plans, "history/even") == {"BroadcastHashJoin"}
+
+    written_plans.clear()
+    assert rows(table.rekey(history.read(), changes), "booking_id") == sorted(
+        (str(n),) for n in range(4, 50, 5)
+    )
+    assert first_step_after_scans(written_plans, "/bookings") == {"BroadcastHashJoin"}
+    assert not re.search(r"/bookings\], PartitionFilters: \[\]", "".join(written_plans))

@@ -132,16 +132,37 @@ def test_chosen_steps_run_alone_on_what_is_stored(spark, loaded):
         load.load_warehouse(spark, "unused", loaded[0].root, TODAY, ["platinum"])
 
 
-@pytest.mark.parametrize(("threshold", "shuffled"), [("10m", False), ("-1", True)])
-def test_facts_are_reshuffled_only_if_a_lookup_moved_their_rows(spark, loaded, threshold, shuffled):
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_how_a_fact_is_written_does_not_depend_on_sizes(spark, loaded, threshold):
     class Watched(Warehouse):
         def write(self, table, rows, clustered=False):
-            assert clustered is not shuffled
+            assert clustered == (table == "gold.fact_cargo_events")
 
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         Watched(spark, loaded[0].root).refresh(catalog.FACTS)
 
 
+def test_the_command_line_reconciles_a_table_with_an_external_one(spark, loaded, tmp_path):
+    theirs, result = str(tmp_path / "theirs"), str(tmp_path / "result")
+    changed = {
+        "booking_date": F.expr("if(booking_id = '1', NULL, booking_date)"),
+        "booking_status": F.expr("if(booking_id = '1', 'Completed ', booking_status)"),
+        "booking_id": F.expr("if(booking_id = '9', 'other', booking_id)"),
+        "_extracted_at": F.lit("ignored"),
+    }
+    bookings = loaded[0].read("silver.bookings").drop(*catalog.AUDIT_COLUMNS)
+    bookings.withColumns(changed).write.partitionBy("booking_year").parquet(theirs)
+    command = ["diff", "silver.bookings", "--warehouse", loaded[0].root, "--external", theirs]
+    command += ["--key", "booking_id", "--ignore", "_extracted_at", "--output", result]
+    assert cli.main(command) == 0
+    assert rows(spark.read.parquet(result)) == [
+        ("1", "changed", "booking_date", None, "2023-06-14T23:59:59Z"),
+        ("1", "changed", "booking_status", "Completed ", "Completed"),
+        ("9", "only_warehouse", None, None, None),
+        ("other", "only_external", None, None, None),
+    ]
+
+
 def test_jobs_find_the_change_extracts_through_bronze_lineage(spark, loaded):
     versions = history.account_versions_lookup(spark, loaded[0].root)
     assert rows(versions, "account_id", "account_tier") == [("0", "Bronze"), ("0", "Gold")]

@@ -25,7 +25,7 @@ def test_null_is_one_key_and_always_an_orphan(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 1), (None, 1)], ["id", "n"])
     assert rows(keys.duplicate_keys(df, "id")) == [(None, 2), ("a", 3)]
     assert rows(keys.key_cardinality(df, "id")) == [(5, 2, 3, 2, 3)]
-    assert rows(keys.orphan_keys(df, "id", df, "id")) == [(None, 2)]
+    assert rows(keys.orphan_keys(df.select("id"), df.select("id"))) == [(None, 2)]
 
 
 def test_group_values_cover_the_whole_group(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from tidewharf.cli import jobs_in
-from tidewharf.jobs import operations, revenue
+from tidewharf.jobs import operations, profiling, quality, revenue
 from tidewharf.model.facts import fact_bookings
 from tidewharf.plans import catalog
 from tidewharf.plans.warehouse import Extracts
@@ -67,6 +67,15 @@ def test_the_revenue_report_reads_only_its_columns(spark, sample_dir):
     }
 
 
+def test_the_gold_checks_scan_the_bookings_once(spark, sample_dir):
+    plan = plan_of(quality.quality_checks_gold(spark, sample_dir))
+    assert len(re.findall(r"FileScan parquet \[[^]]*booking_date#", plan)) == 1
+
+
+def test_orphans_take_one_scan_per_child_and_one_per_parent(spark, sample_dir):
+    assert plan_of(profiling.orphan_keys(spark, sample_dir)).count("FileScan") == 3 + 7
+
+
 def test_older_states_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = plan_of(operations.port_delay_rolling(spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(event_id.*\n.*WindowGroupLimit .*Partial", plan)

@@ -7,8 +7,8 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, raw, rows
-from tidewharf.jobs import quality
+from tests.support import data_files, raw, rows, write_extracts
+from tidewharf.jobs import gold, profiling, quality
 from tidewharf.model.cleaning import clean_accounts, clean_bookings
 from tidewharf.model.dimensions import dim_date
 from tidewharf.plans.catalog import QUALITY_LOG
@@ -26,7 +26,7 @@ BAD = [(9, -9, MAY_1, MAY_1, True), (9, 9, MAY_2, MAY_1, True), (None, None, Non
 
 
 def measure(spark, data: list[tuple]) -> dict[str, tuple]:
-    df = spark.createDataFrame(data, SCHEMA)
+    df = checks.with_parent(spark.createDataFrame(data, SCHEMA), spark.range(3), "id")
     measurements = {
         "rows": checks.at_least_rows(2),
         "not empty": checks.not_empty(),
@@ -38,7 +38,7 @@ def measure(spark, data: list[tuple]) -> dict[str, tuple]:
         "single day": checks.ends_after_start("start", "end", allow_single_day=True),
         "unique": checks.unique("id"),
         "current": checks.single_current_version(df, "id"),
-        "foreign key": checks.foreign_key(df, spark.range(3), "id"),
+        "foreign key": checks.foreign_key("id"),
         "at most": checks.share_at_most(F.isnotnull("n"), 50),
         "at least": checks.share_at_least(F.isnotnull("id"), 95),
         "days": checks.one_row_per_day(MAY_1, MAY_2),
@@ -95,6 +95,39 @@ def test_the_gate_lets_warnings_pass_and_names_fatal_checks(spark):
         require_no_fatal(results("FATAL"))
 
 
+def test_the_gate_names_every_one_of_many_fatal_checks(spark):
+    failed = run_checks(spark.range(0), "gold", "t", [Check("rows", "", checks.not_empty())])
+    many = failed.withColumn("check_name", F.explode(F.sequence(F.lit(1), F.lit(500))))
+    with pytest.raises(QualityGateError) as failure:
+        require_no_fatal(many)
+    assert str(failure.value).count("found 0") == 500
+
+
+def test_missing_and_stale_extracts_stand_out(spark, tmp_path):
+    fresh = {"_extracted_at": "2024-12-01T00:00:00Z"}
+    change = {"source_file": "ports_changes.csv", **fresh}
+    folder = write_extracts(tmp_path, accounts=[fresh], ports=[{}, change], users=[{}, {}])
+    result = profiling.source_file_audit(spark, folder)
+    audit = rows(result, "entity", "kind", "row_count", "status")
+    assert len(audit) == 12
+    assert [row for row in audit if row[0] in ("accounts", "cases", "ports", "users")] == [
+        ("accounts", "changes", 0, "MISSING"),
+        ("accounts", "full", 1, "OK"),
+        ("cases", "full", 0, "MISSING"),
+        ("ports", "changes", 1, "OK"),
+        ("ports", "full", 1, "OK"),
+        ("users", "full", 2, "STALE"),
+    ]
+
+
+def test_booking_days_outside_a_chosen_calendar_are_listed(spark, tmp_path):
+    times = ["2023-12-31T23:59:59Z", "2024-01-01T00:00:00Z", "2023-12-31T00:00:00Z", "soon", None]
+    folder = write_extracts(tmp_path / "source", bookings=[{"booking_date": t} for t in times])
+    assert gold.dim_date(spark, folder, str(tmp_path), 2024, 2024).count() == 366
+    findings = Warehouse(spark, str(tmp_path)).read("findings.days_outside_calendar")
+    assert rows(findings) == [(None, 2), (date(2023, 12, 31), 2)]
+
+
 def test_minimum_row_counts_can_be_overridden(spark, awkward_dir):
     results = quality.quality_checks_bronze(spark, awkward_dir, {"users": 12})
     users = results.where("table_name = 'users' AND check_name = 'minimum_row_count'")
@@ -132,10 +165,10 @@ def test_a_defective_month_leaves_what_was_published_before(spark, tmp_path):
         ]
         bookings = clean_bookings(raw(spark, "bookings", *records))
         report = publish_months(bookings, clean_accounts(raw(spark, "accounts")), published, held)
-        return rows(report, "booking_month", "status")
+        return rows(report, "booking_month", "status", "published_rows", "held_rows")
 
-    assert publish(5, 6) == [(1, "WARNING"), (2, "WARNING")]
-    assert publish(0, 7) == [(1, "FATAL"), (2, "WARNING")]
+    assert publish(5, 6) == [(1, "WARNING", 1, 0), (2, "WARNING", 1, 0)]
+    assert publish(0, 7) == [(1, "FATAL", 0, 1), (2, "WARNING", 1, 0)]
     assert rows(read_table(spark, published), "booking_id", "teu_count") == [("1", 5), ("2", 7)]
     assert rows(read_table(spark, held), "booking_id", "hold_reason") == [
         ("1", "month has bookings of zero TEU")

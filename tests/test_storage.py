@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import shutil
 
 import pytest
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.awkward import ODD_TEXT
 from tests.support import data_files, plan_of, rows
+from tidewharf import cli
+from tidewharf.plans.warehouse import Warehouse
 from tidewharf.session import shared_folder
-from tidewharf.sources import files, merge, tables
+from tidewharf.sources import files, merge, partitions, revisions, tables
+from tidewharf.sources.compaction import CompactionFailed, compact_table
 from tidewharf.sources.merge import MergeTable
 
 ROW = "id STRING, part INT, version INT"
@@ -43,15 +47,39 @@ def test_any_text_survives_as_a_partition_value(spark, tmp_path, file_format):
     assert (tmp_path / "region=North").is_dir()
 
 
-@pytest.mark.parametrize("region", ["North", "", None])
-def test_a_text_partition_can_be_read_alone(spark, tmp_path, region):
-    df = spark.createDataFrame([(r, 1) for r in ("North", "South", "", " ", None)], ["region", "n"])
+def test_a_plain_reader_finds_every_value_that_a_folder_can_name(spark, tmp_path):
+    named = [" North ", "x\t", "a/b=c%20+d", 'say "hi", \\ ok', "Ünï cödé", "é" * 124, "/" * 82]
+    unnamed = ["", "é" * 125, "/" * 83, "a\0", "__HIVE_DEFAULT_PARTITION__"]
+    df = spark.createDataFrame([(value, 1) for value in named + unnamed], ["region", "n"])
     tables.write_table(df, str(tmp_path), ["region"])
-    chosen = tables.read_table(spark, str(tmp_path), {"region": region})
-    assert rows(chosen) == [(region, 1)]
+    assert set(rows(spark.read.parquet(str(tmp_path)), "region", "_exact_region")) == {
+        *((value, None) for value in named),
+        *((None, value) for value in unnamed),
+    }
+
+
+@pytest.mark.parametrize("status", ["Solved", " ", "", None])
+def test_a_text_partition_can_be_read_alone(spark, tmp_path, status):
+    warehouse = Warehouse(spark, str(tmp_path))
+    data = [(value, 1) for value in ("Solved", "Logged", "", " ", None)]
+    warehouse.write("silver.cases", spark.createDataFrame(data, ["status", "n"]))
+    for file in (tmp_path / "silver/cases/status=Logged").glob("*.parquet"):
+        file.write_text("Made up for the test: reading this would fail.")
+    chosen = warehouse.read("silver.cases").where(F.col("status").eqNullSafe(status))
+    assert rows(chosen) == [(status, 1)]
     assert "PartitionFilters: []" not in plan_of(chosen)
 
 
+def test_a_table_of_other_software_opens_on_request_and_stays_as_it_is(spark, tmp_path):
+    path = str(tmp_path / "theirs")
+    spark.createDataFrame([("a", 1, 2)], ROW).write.partitionBy("part").parquet(path)
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(FileNotFoundError):
+        tables.read_table(spark, path)
+    assert rows(tables.read_external(spark, path), "id", "part", "version") == [("a", 1, 2)]
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_a_rewrite_replaces_rows_and_schema_even_with_nothing(spark, tmp_path):
     tables.write_table(spark.range(5).withColumn("part", F.col("id") % 2), str(tmp_path), ["part"])
     tables.write_table(spark.createDataFrame([], ROW), str(tmp_path), ["part"])
@@ -137,11 +165,51 @@ def test_partitions_without_a_change_are_not_rewritten(table, tmp_path):
     assert data_files(tmp_path) == after
 
 
+def test_new_keys_replace_no_file(table, tmp_path):
+    before = data_files(tmp_path)
+    upsert(table, ("e", 1, 1), ("f", 7, 1))
+    assert before < (inserted := data_files(tmp_path))
+    upsert(table, ("g", 1, 1), ("c", 2, 2), ("h", 2, 1))
+    assert {name.split("/")[0] for name in inserted - data_files(tmp_path)} == {"part=2"}
+    assert [row[0] for row in rows(table.read())] == list("abcdefgh")
+
+
+def test_an_emptied_partition_holds_no_row_for_any_reader(spark, table):
+    upsert(table, ("c", 1, 2), ("d", 1, 2))
+    assert rows(spark.read.parquet(table.path), "id", "part") == [(key, 1) for key in "abcd"]
+
+
+def test_publishing_shuffles_nothing(table, monkeypatch):
+    plans, save = [], tables._save
+
+    def watched(df, path, *arguments, **options):
+        plans.extend([plan_of(df)] if path == table.path else [])
+        save(df, path, *arguments, **options)
+
+    monkeypatch.setattr(tables, "_save", watched)
+    upsert(table, ("a", 2, 2))
+    (plan,) = plans
+    assert "Exchange" not in plan
+
+
+def test_a_stop_between_rewriting_and_appending_doubles_nothing(table, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    batch = [("c", 5, 2), ("e", 1, 1)]
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(merge, "append_rows", stop)
+        upsert(table, *batch)
+    assert [row[0] for row in rows(table.read())] == list("abcd")
+    upsert(table, *batch)
+    assert rows(table.read()) == [("a", 1, 1), ("b", 1, 1), batch[0], ("d", None, 1), batch[1]]
+
+
 def test_a_finished_merge_leaves_no_working_files(spark, table, tmp_path):
     scratch = files.children(spark, shared_folder(spark))
     upsert(table, ("a", 1, 2))
     assert files.children(spark, shared_folder(spark)) == scratch
-    assert not list((tmp_path / merge.STAGING_FOLDER).iterdir())
+    assert not list((tmp_path / partitions.STAGING_FOLDER).iterdir())
 
 
 def test_any_split_and_order_gives_the_same_table(spark, tmp_path):
@@ -162,7 +230,7 @@ def test_a_stop_while_staging_changes_nothing(table, monkeypatch):
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(merge, "write_table", stage_and_stop)
+        patch.setattr(partitions, "write_table", stage_and_stop)
         upsert(table, ("a", 2, 2))
     assert rows(table.read()) == before
     upsert(table, ("a", 2, 2))
@@ -173,12 +241,12 @@ def test_a_stop_while_staging_changes_nothing(table, monkeypatch):
 def test_a_stop_while_publishing_loses_no_row(table, tmp_path, monkeypatch, next_row):
     merged = [("a", 2, 2), ("b", 1, 1), ("c", 2, 1), ("d", None, 1)]
 
-    def drop_a_partition_and_stop(*_):
+    def drop_a_partition_and_stop(*_, **__):
         shutil.rmtree(tmp_path / "part=1")
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(merge, "overwrite_partitions", drop_a_partition_and_stop)
+        patch.setattr(partitions, "overwrite_partitions", drop_a_partition_and_stop)
         upsert(table, ("a", 2, 2))
     assert rows(table.read()) == merged
 
@@ -187,3 +255,74 @@ def test_a_stop_while_publishing_loses_no_row(table, tmp_path, monkeypatch, next
     assert (tmp_path / "part=1").is_dir()
     upsert(table, ("b", 1, 5))
     assert ("b", 1, 5) in rows(table.read())
+
+
+def test_revisions_count_once_complete_and_survive_compaction(spark, tmp_path, monkeypatch):
+    table = revisions.RevisedTable(spark, str(tmp_path), "id")
+
+    def write(*batch: tuple) -> None:
+        table.write(spark.createDataFrame(list(batch), ROW))
+
+    def stop(*_):
+        raise Stopped
+
+    write(("a", 1, 1), ("b", 1, 1))
+    for version in (2, 3, 4):
+        write(("a", 1, version), ("c", 1, version))
+        for interrupted in (lambda: write(("b", 9, 9)), table.compact):
+            with monkeypatch.context() as patch, pytest.raises(Stopped):
+                patch.setattr(files, "write_text", stop)
+                interrupted()
+        write(("c", 2, version))
+        wanted = [("a", 1, version), ("b", 1, 1), ("c", 2, version)]
+        assert rows(table.read()) == wanted
+        table.compact()
+        assert rows(table.read()) == wanted
+        assert "Join" not in plan_of(table.read())
+
+
+@pytest.fixture
+def scattered(spark, tmp_path) -> partitions.PartitionedTable:
+    """Partition 1 and the null one lie in three files each, and partition 2 in one."""
+    for extra in ([("z", 2, 1)], [], []):
+        batch = spark.createDataFrame([("a", 1, 1), ("b", 1, 1), ("c", None, 1), *extra], ROW)
+        tables.append_rows(batch, str(tmp_path), ["part"])
+    return partitions.PartitionedTable(spark, str(tmp_path), ("part",))
+
+
+def test_compaction_joins_small_files_and_leaves_the_rest(spark, scattered, tmp_path):
+    before, single = rows(scattered.read()), data_files(tmp_path / "part=2")
+    all_files = data_files(tmp_path)
+    assert cli.main(["compact", scattered.path, "--target-bytes", "100"]) == 0
+    assert data_files(tmp_path) == all_files
+
+    report = compact_table(spark, scattered.path)
+    counts = rows(report, "part", "row_count", "files_before", "files_after")
+    assert counts == [(None, 3, 3, 1), (1, 6, 3, 1), (2, 1, 1, 1)]
+    assert (rows(scattered.read()), len(data_files(tmp_path))) == (before, 3)
+    assert data_files(tmp_path / "part=2") == single
+
+
+def test_a_stopped_compaction_loses_and_doubles_nothing(spark, scattered, tmp_path, monkeypatch):
+    def drop_a_partition_and_stop(*_, **__):
+        shutil.rmtree(tmp_path / "part=1")
+        raise Stopped
+
+    before = rows(scattered.read())
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(partitions, "overwrite_partitions", drop_a_partition_and_stop)
+        compact_table(spark, scattered.path)
+    assert rows(scattered.read()) == before
+    assert set(rows(compact_table(spark, scattered.path), "files_after")) == {(1,)}
+    assert rows(tables.read_table(spark, scattered.path)) == before
+
+
+def test_a_compaction_that_would_lose_a_row_replaces_nothing(spark, scattered, monkeypatch):
+    def leaky(df, path):
+        tables.write_table(df.where("id != 'b'"), path)
+
+    before = rows(scattered.read())
+    monkeypatch.setattr(partitions, "write_table", leaky)
+    with pytest.raises(CompactionFailed, match=re.escape("[Row(part=1)]")):
+        compact_table(spark, scattered.path)
+    assert rows(scattered.read()) == before

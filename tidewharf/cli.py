@@ -1,4 +1,4 @@
-"""The command line: load a warehouse, check it, or run one job. Failure exits with status 1."""
+"""The command line: load, update, check or tend a warehouse, or run a job. Failure exits with 1."""
 
 from __future__ import annotations
 
@@ -7,18 +7,25 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from tidewharf.plans.load import STEPS, LoadFailed, load_warehouse
+from tidewharf.plans.catalog import AUDIT_COLUMNS, TABLES
+from tidewharf.plans.load import STEPS, LoadFailed, LoadReport, load_warehouse, update_warehouse
+from tidewharf.plans.run import Run, Settings
 from tidewharf.plans.warehouse import Warehouse
 from tidewharf.quality.checks import QualityGateError, require_no_fatal
+from tidewharf.quality.differences import table_differences
 from tidewharf.quality.log import verdict_by_layer
 from tidewharf.quality.suite import run_and_log
 from tidewharf.session import build_session
+from tidewharf.sources.compaction import TARGET_FILE_BYTES, compact_table
+from tidewharf.sources.schemas import ENTITIES
+from tidewharf.sources.tables import read_external
 
 Job = Callable[..., DataFrame]
 
@@ -81,16 +88,34 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     load = commands.add_parser("load", help="rebuild the warehouse from landing CSV files")
-    load.add_argument("--landing", required=True, help="folder with one subfolder per entity")
-    load.add_argument("--warehouse", required=True)
-    load.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
+    _add_load_options(load)
     load.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS, help="default: all")
+    load.add_argument("--deduplicate", action="store_true", help="set repeats and faults aside")
     load.set_defaults(command=_load)
 
+    update = commands.add_parser("update", help="carry only newly landed files through all layers")
+    _add_load_options(update)
+    update.set_defaults(command=_update)
+
     check = commands.add_parser("check", help="run and log the quality checks on a warehouse")
-    check.add_argument("--warehouse", required=True)
+    _add_check_options(check)
     check.set_defaults(command=_check)
 
+    compact = commands.add_parser("compact", help="join the small files of a partitioned table")
+    compact.add_argument("path", help="the table's folder")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+    compact.set_defaults(command=_compact)
+
+    diff = commands.add_parser("diff", help="reconcile a table with one from other software")
+    diff.add_argument("table", choices=TABLES, metavar="LAYER.TABLE")
+    diff.add_argument("--warehouse", required=True)
+    diff.add_argument("--external", required=True, help="folder of the other table")
+    diff.add_argument("--file-format", default="parquet", help="of the other table")
+    diff.add_argument("--key", required=True, help="a column that is unique on both sides")
+    diff.add_argument("--ignore", nargs="+", default=[], metavar="COLUMN")
+    diff.add_argument("--output", help="new folder for the result; default: show its first rows")
+    diff.set_defaults(command=_diff)
+
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--source", required=True, help="a warehouse, or Parquet extracts")
@@ -102,17 +127,76 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_check_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True)
+    parser.add_argument("--minimum-rows", nargs="+", type=_minimum, default=[], metavar="ENTITY=N")
+    parser.add_argument("--first-year", type=int, default=Settings.first_year, help="of dim_date")
+    parser.add_argument("--last-year", type=int, default=Settings.last_year, help="of dim_date")
+    parser.add_argument("--allow-single-day", action="store_true", help="accept one-day versions")
+
+
+def _add_load_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--landing", required=True, help="folder with one subfolder per entity")
+    _add_check_options(parser)
+    parser.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
+    parser.add_argument("--require-extracts", action="store_true", help="stop unless all landed")
+    parser.add_argument("--check-header", action="store_true", help="refuse other CSV headers")
+    parser.add_argument("--file-format", default=Settings.file_format, help="such as orc")
+    parser.add_argument("--json", action="store_true", help="print the outcome as JSON")
+
+
+def _minimum(text: str) -> tuple[str, int]:
+    entity, _, rows = text.partition("=")
+    if entity not in ENTITIES:
+        raise argparse.ArgumentTypeError(f"the entities are {', '.join(ENTITIES)}")
+    return entity, int(rows)
+
+
+def _settings(options: argparse.Namespace) -> Settings:
+    given = vars(options) | {"minimum_rows": dict(options.minimum_rows)}
+    return Settings(**{f.name: given[f.name] for f in fields(Settings) if f.name in given})
+
+
 def _load(options: argparse.Namespace) -> None:
-    folders = (options.landing, options.warehouse)
-    print(load_warehouse(build_session(), *folders, options.run_date, options.steps))
+    _report(load_warehouse, options, steps=options.steps)
+
+
+def _update(options: argparse.Namespace) -> None:
+    _report(update_warehouse, options)
+
+
+def _report(load: Callable[..., LoadReport], options: argparse.Namespace, **more: object) -> None:
+    """Run a load and print how it ended. JSON is printed after a failure too."""
+    place = (build_session(), options.landing, options.warehouse)
+    try:
+        report = load(*place, options.run_date, settings=_settings(options), **more)
+    except LoadFailed as failure:
+        if options.json:
+            print(failure.report.to_json())
+        raise
+    print(report.to_json() if options.json else report)
 
 
 def _check(options: argparse.Namespace) -> None:
-    results = run_and_log(Warehouse(build_session(), options.warehouse))
+    run = Run(settings=_settings(options))
+    results = run_and_log(Warehouse(build_session(), options.warehouse, run))
     verdict_by_layer(results).show(truncate=False)
     require_no_fatal(results)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    report = compact_table(build_session(), options.path, options.target_bytes)
+    report.groupBy().sum("row_count", "files_before", "files_after").show()
+
+
+def _diff(options: argparse.Namespace) -> None:
+    spark = build_session()
+    external = read_external(spark, options.external, options.file_format)
+    own = Warehouse(spark, options.warehouse).read(options.table)
+    ignored = [*AUDIT_COLUMNS, *options.ignore]
+    _deliver(table_differences(external, own, options.key, ignored), options.output)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     readers = _option_readers(job)
@@ -123,9 +207,12 @@ def _run(options: argparse.Namespace) -> None:
             settings[name] = readers[name](text)
         except (KeyError, ValueError):
             sys.exit(f"cannot set {setting}; the options of {options.job} are {list(readers)}")
-    result = job(build_session(), options.source, **settings)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(job(build_session(), options.source, **settings), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 

@@ -6,11 +6,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewharf.jobs.inputs import REPORTING_DAY, build_table, build_tables, open_source
+from tidewharf.jobs.inputs import (
+    REPORTING_DAY,
+    build_table,
+    build_tables,
+    open_source,
+    output_folder,
+)
+from tidewharf.model.dimensions import CALENDAR_END, CALENDAR_START
 from tidewharf.plans.catalog import AUDIT_COLUMNS, DIMENSIONS, FACTS
+from tidewharf.plans.run import Run, Settings
 from tidewharf.plans.summaries import dimensions_summary, facts_summary
-from tidewharf.plans.warehouse import PartialBuild
-from tidewharf.quality.integrity import report_duplicates
+from tidewharf.plans.warehouse import PartialBuild, Warehouse
+from tidewharf.quality.integrity import report_days_outside_calendar, report_duplicates
 from tidewharf.reports import calendar
 
 
@@ -25,6 +33,24 @@ def gold_dimensions_build(
     return dimensions_summary(stored)
 
 
+def dim_date(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    first_year: int = CALENDAR_START.year,
+    last_year: int = CALENDAR_END.year,
+) -> DataFrame:
+    """Publish the calendar, and verify that it covers the days on which bookings were made.
+
+    The days that it lacks are listed in ``findings/days_outside_calendar``.
+    """
+    run = Run(settings=Settings(first_year=first_year, last_year=last_year))
+    warehouse = Warehouse(spark, output_folder(spark, warehouse_dir), run)
+    warehouse.rebuild("gold.dim_date")
+    report_days_outside_calendar(warehouse, open_source(spark, source_dir).read("silver.bookings"))
+    return warehouse.read("gold.dim_date")
+
+
 def dim_account(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -14,12 +14,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def joins_are_broadcast(df: DataFrame) -> bool:
-    """Whether Spark finds a side of every join small enough to leave the other where it is."""
-    plan = df._jdf.queryExecution().sparkPlan().toString()
-    return "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
-
-
 def labelled(df: DataFrame, **labels: object) -> DataFrame:
     """``df`` behind constant columns that tell its rows apart in a union."""
     return df.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")

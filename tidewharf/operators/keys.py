@@ -11,19 +11,27 @@ from pyspark.sql import functions as F
 from tidewharf.functions.measures import or_zero, total
 
 
-def _rows_per_key(df: DataFrame, key: str, name: str) -> DataFrame:
-    return df.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias(name))
+def require_keys(batch: DataFrame, *keys: str) -> DataFrame:
+    """The batch, which fails when it is computed if a row lacks one of the keys."""
+    for name in keys:
+        message = f"cannot merge a row without {name}; set such rows aside first"
+        batch = batch.where(F.assert_true(F.isnotnull(name), message).isNull())
+    return batch
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """``key_value`` and ``occurrences`` of each key that occurs more than once."""
-    return _rows_per_key(df, key, "occurrences").where(F.col("occurrences") > 1)
+    counted = df.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("occurrences"))
+    return counted.where(F.col("occurrences") > 1)
 
 
-def orphan_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """``key_value`` and ``child_rows`` of each value of ``column`` that the parent lacks."""
-    known = parent.select(F.col(key).alias("key_value")).distinct()
-    return _rows_per_key(child, column, "child_rows").join(known, "key_value", "left_anti")
+def orphan_keys(references: DataFrame, known: DataFrame) -> DataFrame:
+    """Each distinct reference that ``known`` lacks in its columns, with its ``child_rows``."""
+    counted = references.groupBy(references.columns).agg(F.count("*").alias("child_rows"))
+    # Spark would move an anti join below the count, and repeat it for each part of a union.
+    flagged = known.distinct().withColumn("_known", F.lit(True))
+    matched = counted.join(flagged, known.columns, "left")
+    return matched.where(F.isnull("_known")).select(counted.columns)
 
 
 def key_cardinality(df: DataFrame, key: str, *version: str) -> DataFrame:

@@ -48,7 +48,7 @@ class IngestionFailed(RuntimeError):
 def ingest(
     landing_dir: str, warehouse: Warehouse, entities: Sequence[str] = ENTITIES
 ) -> list[Ingestion]:
-    """Replace the entities' bronze tables.
+    """Replace the entities' bronze tables, except those that a stream keeps up to date.
 
     One entity's failure does not stop the others. It is raised once all have been reported, so
     that no later step reads a stale table.
@@ -70,7 +70,10 @@ def _attempt(landing_dir: str, warehouse: Warehouse, entity: str) -> Ingestion:
 
 
 def _ingest_entity(landing_dir: str, warehouse: Warehouse, entity: str) -> Ingestion:
-    records = read_landing(warehouse.spark, landing_dir, entity)
+    if warehouse.is_streamed(bronze_table(entity)):
+        return Ingestion(entity, rows_stored=warehouse.read(bronze_table(entity)).count())
+    check_header = warehouse.run.settings.check_header
+    records = read_landing(warehouse.spark, landing_dir, entity, check_header=check_header)
     rows = add_lineage(records, entity, F.lit(warehouse.run.started_at))
     seen = Observation()
     warehouse.write(bronze_table(entity), rows.observe(seen, F.count("*").alias("rows")))

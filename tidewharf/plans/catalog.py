@@ -5,8 +5,9 @@ Tables are named ``layer.name``. A derived table is a function of its input tabl
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import Protocol
 
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from tidewharf.model import dimensions, facts
 from tidewharf.model.cleaning import clean_entity
 from tidewharf.model.histories import HISTORIES
+from tidewharf.model.screening import kept_rows
 from tidewharf.operators.history import History, build_history
-from tidewharf.plans.run import Run
+from tidewharf.plans.run import Run, Settings
 from tidewharf.sources.landing import LINEAGE_COLUMNS
 from tidewharf.sources.schemas import ENTITIES
 
@@ -54,25 +56,30 @@ class Layers(Protocol):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's recipe. Bronze tables have none, since they are ingested rather than derived."""
+    """A table's recipe. Bronze tables have none, since they are ingested rather than derived.
+
+    ``keeps_layout`` declares that rows stay in the partitions of the first input, so that a rebuild
+    from stored tables can write them file for file, without a shuffle.
+    """
 
     inputs: tuple[str, ...] = ()
     derive: Callable[..., DataFrame] | None = None
     uses_today: bool = False
+    uses_settings: bool = False
     drop: tuple[str, ...] = ()
     stamp: str | None = None
     partition_by: tuple[str, ...] = ()
     identity: str | None = None
+    keeps_layout: bool = False
 
-    @property
-    def shares_layout(self) -> bool:
-        """Whether the table is partitioned by the same columns as its first input."""
-        return bool(self.partition_by) and self.partition_by == TABLES[self.inputs[0]].partition_by
-
-    def build(self, source: Layers) -> DataFrame:
-        """Derive the rows from the inputs in ``source``. The calendar needs only the session."""
-        arguments = [source.read(name) for name in self.inputs] or [source.spark]
+    def build(self, source: Layers, given: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Derive the rows from the inputs, which are read from ``source`` unless they are given."""
+        given = given or {}
+        inputs = [given[name] if name in given else source.read(name) for name in self.inputs]
+        arguments = inputs or [source.spark]
         options = {"today": source.run.today} if self.uses_today else {}
+        if self.uses_settings:
+            options["settings"] = source.run.settings
         rows = self.derive(*arguments, **options).drop(*self.drop)
         return rows.withColumn(self.stamp, F.lit(source.run.started_at)) if self.stamp else rows
 
@@ -92,6 +99,11 @@ def history_table(entity: str) -> str:
     return f"silver.dim_{entity}"
 
 
+def quarantine_table(entity: str) -> str:
+    """The table of the entity's rows that a deduplicating load rejected."""
+    return f"quarantine.rejected_{entity}"
+
+
 def layer_of(table: str) -> str:
     """``gold`` for ``gold.dim_date``."""
     return table.partition(".")[0]
@@ -102,6 +114,15 @@ def short_name(table: str) -> str:
     return table.partition(".")[2]
 
 
+def _silver(entity: str, raw: DataFrame, today: date, settings: Settings) -> DataFrame:
+    cleaned = clean_entity(entity, raw, today)
+    return kept_rows(entity, cleaned, settings.calendar) if settings.deduplicate else cleaned
+
+
+def _calendar(spark: SparkSession, settings: Settings) -> DataFrame:
+    return dimensions.dim_date(spark, *settings.calendar)
+
+
 def _history(spec: History, states: DataFrame) -> DataFrame:
     return build_history(states, spec).select(*spec.columns)
 
@@ -114,11 +135,13 @@ BRONZE = {
 SILVER = {
     silver_table(entity): Table(
         (bronze_table(entity),),
-        partial(clean_entity, entity),
+        partial(_silver, entity),
         uses_today=True,
+        uses_settings=True,
         drop=tuple(name for name in LINEAGE_COLUMNS if name != "_source_object"),
         stamp=SILVER_STAMP,
         partition_by=SILVER_PARTITIONS.get(entity, ()),
+        keeps_layout=SILVER_PARTITIONS.get(entity) == BRONZE_PARTITIONS.get(entity),
     )
     for entity in ENTITIES
 }
@@ -133,7 +156,7 @@ HISTORY = {
 _gold = partial(Table, stamp=GOLD_STAMP)
 
 DIMENSIONS = {
-    "gold.dim_date": Table(derive=dimensions.dim_date),
+    "gold.dim_date": Table(derive=_calendar, uses_settings=True),
     "gold.dim_account": _gold(("silver.dim_accounts",), dimensions.dim_account),
     "gold.dim_vessel": _gold(("silver.dim_vessels",), dimensions.dim_vessel, uses_today=True),
     "gold.dim_port": _gold(("silver.dim_ports",), dimensions.dim_port),
@@ -155,6 +178,8 @@ FACTS = {
         facts.fact_cargo_events,
         partition_by=("event_date",),
         identity="event_fact_sk",
+        # A fleet and its ports do not grow with traffic, so their lookups never move the events.
+        keeps_layout=True,
     ),
     "gold.fact_cases": _gold(
         ("silver.cases", "gold.dim_account"),
@@ -171,6 +196,17 @@ TABLES = {name: table for stage in STAGES for name, table in stage.items()}
 # The one table that is appended to rather than replaced.
 QUALITY_LOG = "gold.dq_results_log"
 
+# Where each entity ends up. Contacts go no further than silver.
+GOLD_TABLES = {
+    "users": "gold.dim_user",
+    "ports": "gold.dim_port",
+    "vessels": "gold.dim_vessel",
+    "accounts": "gold.dim_account",
+    "contracts": "gold.dim_contract",
+    "bookings": "gold.fact_bookings",
+    "cargo_events": "gold.fact_cargo_events",
+    "cases": "gold.fact_cases",
+}
 DIMENSION_KEYS = {
     "gold.dim_date": "date_sk",
     "gold.dim_account": "account_sk",

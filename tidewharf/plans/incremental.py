@@ -6,21 +6,22 @@ Batches may come in any order and more than once, and a stopped merge can be run
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewharf.functions.measures import total
 from tidewharf.model.cleaning import booking_day, clean_bookings, clean_cargo_events
 from tidewharf.model.histories import ACCOUNTS
 from tidewharf.operators.history import History, build_history
+from tidewharf.operators.keys import require_keys
 from tidewharf.operators.latest import EXTRACTED_AT
 from tidewharf.operators.temporal import VersionLookup
 from tidewharf.plans.catalog import BOOKING_MONTH
-from tidewharf.session import cut_lineage
+from tidewharf.session import cut_lineage, interim
 from tidewharf.sources.merge import REPLACES, MergeTable
-
-HISTORY_BUCKETS = 16
+from tidewharf.sources.revisions import RevisedTable
 
 
 class CurrentBookings:
@@ -86,55 +87,58 @@ def _effects_by_day(changes: DataFrame) -> DataFrame:
 
 
 class StoredHistory:
-    """A type-2 history that takes in changes, stored in hash buckets of its key.
+    """A type-2 history that takes in changes at the cost of the batch.
 
-    A merge rebuilds the versions of the batch's keys only. Choose ``buckets`` so that a bucket is
-    a few files; the number can be changed between merges.
+    A merge scans the stored versions for the batch's keys without shuffling them, and writes only
+    the versions that are new or altered. Call :meth:`compact` from time to time, between merges.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, spec: History, buckets: int = HISTORY_BUCKETS
-    ) -> None:
-        self.table = MergeTable(spark, path, (spec.key,), ("bucket",))
+    def __init__(self, spark: SparkSession, path: str, spec: History) -> None:
+        self.table = RevisedTable(spark, path, spec.surrogate_key)
         self.spec = spec
-        self.buckets = buckets
 
     def read(self) -> DataFrame:
         """One row per version, with the ``_extracted_at`` that identifies it."""
-        return self.table.read().drop("bucket")
+        return self.table.read()
+
+    def compact(self) -> None:
+        """Rewrite the history as one table. Its rows stay the same."""
+        self.table.compact()
 
     def merge(self, states: DataFrame) -> None:
         """Place cleaned states in the history, however late. Identical ones count once.
 
         Neighbouring versions are shortened and renumbered, and all keep their surrogate keys.
         """
-        batch = states.withColumnRenamed(self.spec.effective, "valid_from").select(
-            *self._state_columns(),
-            F.lit(None).cast("long").alias(self.spec.surrogate_key),
-            self._bucket(),
-        )
-        self.table.merge(batch, self._rebuild)
-
-    def _rebuild(self, rows: DataFrame) -> DataFrame:
-        """Version stored and new states together. A new one avoids any key that is in use."""
-        spec, sk = self.spec, self.spec.surrogate_key
-        states = rows.groupBy(*self._state_columns()).agg(F.max(sk).alias("_stored_key"))
-        carried = (*spec.attributes, "_stored_key")
-        versions = build_history(states, replace(spec, effective="valid_from", attributes=carried))
-        if self.table.exists():
-            in_use = self.read().select(sk, F.lit(True).alias("_in_use"))
-            other = F.when(F.col("_in_use"), F.xxhash64(sk, *self._state_columns()))
-            versions = versions.join(in_use, sk, "left").withColumn(
-                sk, F.coalesce("_stored_key", other, sk)
-            )
-        return versions.select(*spec.columns, EXTRACTED_AT, self._bucket())
+        spec = self.spec
+        dated = require_keys(states, spec.key).withColumnRenamed(spec.effective, "valid_from")
+        batch = dated.select(*self._state_columns(), F.lit(None).cast("long").alias("_stored_key"))
+        if not self.table.exists():
+            self.table.write(self._versions(batch).drop("_stored_key"))
+            return
+
+        def stored_with(keys: DataFrame, column: str) -> DataFrame:
+            return self.table.read(lambda rows: rows.join(keys, column, "left_semi"))
+
+        sk = spec.surrogate_key
+        with interim(batch) as batch, interim(stored_with(batch, spec.key)) as known:
+            together = known.withColumnRenamed(sk, "_stored_key").select(batch.columns).union(batch)
+            with interim(self._versions(together)) as versions:
+                taken = stored_with(versions, sk).select(sk, F.lit(True).alias("_taken"))
+                other = F.when(F.col("_taken"), F.xxhash64(sk, *self._state_columns()))
+                keyed = versions.join(taken, sk, "left")
+                keyed = keyed.withColumn(sk, F.coalesce("_stored_key", other, sk))
+                self.table.write(keyed.select(known.columns).subtract(known))
+
+    def _versions(self, rows: DataFrame) -> DataFrame:
+        """The history of stored and new states together, each with its ``_stored_key`` if any."""
+        states = rows.groupBy(*self._state_columns()).agg(F.max("_stored_key").alias("_stored_key"))
+        carried = (*self.spec.attributes, "_stored_key")
+        return build_history(states, replace(self.spec, effective="valid_from", attributes=carried))
 
     def _state_columns(self) -> tuple[str, ...]:
         return (self.spec.key, "valid_from", EXTRACTED_AT, *self.spec.attributes)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.spec.key), F.lit(self.buckets)).alias("bucket")
-
 
 class KeyedBookings:
     """Each booking's latest state with the ``account_sk`` in force when it was made."""
@@ -150,22 +154,33 @@ class KeyedBookings:
         """Take in raw rows, keyed by the account history as it is known now."""
         self.table.upsert(_with_account(clean_bookings(raw), history), EXTRACTED_AT)
 
-    def rekey(self, history: DataFrame) -> DataFrame:
-        """Re-point the bookings that later account changes gave another version, and list them.
+    def rekey(self, history: DataFrame, changes: DataFrame) -> DataFrame:
+        """Re-point the bookings that account ``changes`` gave another version, and list them.
 
-        Only the months that hold such a booking are rewritten. The history still has the old
+        ``changes`` are the cleaned states that have been merged into ``history`` since the bookings
+        were keyed. Only bookings of those accounts are looked up, from the earliest changed month
+        on, and only months with a re-pointed booking are rewritten. The history still has the old
         versions under their old keys, which is where the old values come from.
         """
-        stored = self.read()
+        since = F.min(ACCOUNTS.effective).alias("since")
+        accounts = cut_lineage(changes.groupBy("account_id").agg(since).dropna())
+        earliest = accounts.agg(F.min("since")).first()[0] or date.max
+        history = cut_lineage(history.join(accounts, "account_id", "left_semi"))
+
+        stored = self.table.read_for_update()
+        month = F.make_date(*BOOKING_MONTH, F.lit(1))
+        candidates = stored.where(month >= earliest.replace(day=1))
         moved = cut_lineage(
             _with_account(
-                stored.withColumnRenamed("account_sk", "old_sk"),
+                candidates.join(accounts, "account_id", "left_semi").withColumnRenamed(
+                    "account_sk", "old_sk"
+                ),
                 history,
                 new_valid_from="valid_from",
                 new_tier="account_tier",
             ).where(~F.col("account_sk").eqNullSafe(F.col("old_sk")))
         )
-        self.table.replace_rows(moved.select(stored.columns))
+        self.table.replace(moved, moved.select(stored.columns))
 
         old = history.select("account_sk", "valid_from", "account_tier").toDF(
             "old_sk", "old_valid_from", "old_tier"

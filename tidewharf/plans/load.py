@@ -1,31 +1,39 @@
-"""The full load: landing files to bronze, silver, history and gold, then the quality checks.
+"""Loads: landing files to bronze, silver, history and gold, then the quality checks.
 
-Every step reads what earlier steps stored and replaces its own tables, so a stopped load is
-restarted by simply running it again. Only the quality log grows from run to run.
+In a full load, every step reads what earlier steps stored and replaces its own tables. An update
+takes the same steps with only the files that are new. Either is restarted after a stop by simply
+running it again. The quality log grows from run to run.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import time
-from collections.abc import Callable, Collection
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, astuple, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewharf.model.cleaning import clean_entity
 from tidewharf.model.histories import HISTORIES
+from tidewharf.model.screening import rejected_rows
 from tidewharf.operators.frames import union_all
 from tidewharf.plans import catalog
 from tidewharf.plans.bronze import ingest
-from tidewharf.plans.run import Run
+from tidewharf.plans.delivery import Delivery
+from tidewharf.plans.run import Run, Settings
 from tidewharf.plans.summaries import row_counts
 from tidewharf.plans.warehouse import Warehouse
 from tidewharf.quality.checks import FATAL, WARNING, require_no_fatal
 from tidewharf.quality.integrity import verify_history
+from tidewharf.quality.readiness import require_extracts
 from tidewharf.quality.suite import run_and_log
 from tidewharf.session import side_by_side
+from tidewharf.sources.schemas import ENTITIES, ENTITY_COLUMNS
+from tidewharf.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +76,17 @@ class LoadReport:
         ]
         return "\n".join([f"load {self.run_id}", *lines])
 
+    @property
+    def status(self) -> str:
+        """FAILED after a failed step or a fatal check, otherwise SUCCESS."""
+        return FAILED if any(step.status == FAILED for step in self.steps) else SUCCESS
+
+    def to_json(self) -> str:
+        """For a scheduler: ``run_id``, ``status``, ``steps`` and ``duration_seconds``."""
+        steps = [asdict(step) for step in self.steps]
+        outcome = {"run_id": self.run_id, "status": self.status, "steps": steps}
+        return json.dumps(outcome | {"duration_seconds": sum(step.seconds for step in self.steps)})
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per step."""
         return spark.createDataFrame(
@@ -90,36 +109,84 @@ def load_warehouse(
     warehouse_dir: str,
     run_date: date | None = None,
     steps: Collection[str] = STEPS,
+    settings: Settings | None = None,
 ) -> LoadReport:
     """Rebuild the warehouse from everything that has landed, as of ``run_date`` or today.
 
     Name ``steps`` to redo only those, on the tables that the others stored earlier.
     """
-    run = Run(run_date) if run_date else Run()
-    return run_load(landing_dir, Warehouse(spark, warehouse_dir, run), steps)
+    return run_load(landing_dir, _open(spark, warehouse_dir, run_date, settings), steps)
+
+
+def update_warehouse(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    run_date: date | None = None,
+    settings: Settings | None = None,
+) -> LoadReport:
+    """Bring a loaded warehouse up to date from the files that have landed since.
+
+    Files are known by their path, so a landed file must not change. Without new ones, only the
+    checks run.
+    """
+    return run_update(landing_dir, _open(spark, warehouse_dir, run_date, settings))
+
+
+def _open(spark: SparkSession, root: str, day: date | None, settings: Settings | None) -> Warehouse:
+    return Warehouse(spark, root, Run(day or Run().today, settings=settings or Settings()))
 
 
 def run_load(landing_dir: str, warehouse: Warehouse, steps: Collection[str] = STEPS) -> LoadReport:
-    """Run the steps in order. A failure skips the rest and raises :class:`LoadFailed`."""
+    """Run a full load's steps in order. A failure skips the rest and raises :class:`LoadFailed`."""
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {STEPS}")
-    actions: dict[str, Callable[[], object]] = {
+    actions = {
         "bronze_ingestion": lambda: ingest(landing_dir, warehouse),
-        "silver_cleaning": lambda: warehouse.refresh(catalog.SILVER),
+        "silver_cleaning": lambda: _refresh_silver(warehouse),
         "silver_scd2": lambda: _refresh_histories(warehouse),
         "gold_dimensions": lambda: warehouse.refresh(catalog.DIMENSIONS),
         "gold_facts": lambda: warehouse.refresh(catalog.FACTS),
         "quality_checks": lambda: require_no_fatal(run_and_log(warehouse)),
     }
+    return _run_steps(landing_dir, warehouse, {step: actions[step] for step in steps})
+
+
+def run_update(landing_dir: str, warehouse: Warehouse) -> LoadReport:
+    """Like :func:`run_load`, for new files only. A stopped update is completed first."""
+    if warehouse.run.settings.deduplicate:
+        raise ValueError("new rows may supersede stored ones, so deduplication needs a full load")
+
+    def steps_of(delivery: Delivery) -> dict[str, Callable[[], object]]:
+        return {
+            "bronze_ingestion": delivery.add_to_bronze,
+            "silver_cleaning": delivery.add_to_silver,
+            "silver_scd2": delivery.update_histories,
+            "gold_dimensions": delivery.update_dimensions,
+            "gold_facts": delivery.update_facts,
+        }
+
+    if (stopped := Delivery(landing_dir, warehouse)).is_resumed:
+        _run_steps(landing_dir, warehouse, steps_of(stopped))
+    actions = steps_of(Delivery(landing_dir, warehouse))
+    actions["quality_checks"] = lambda: require_no_fatal(run_and_log(warehouse))
+    return _run_steps(landing_dir, warehouse, actions)
+
+
+def _run_steps(
+    landing_dir: str, warehouse: Warehouse, actions: Mapping[str, Callable[[], object]]
+) -> LoadReport:
     outcomes = []
     failure = None
     for number, step in enumerate(STEPS, start=1):
-        if failure is not None or step not in steps:
+        if failure is not None or step not in actions:
             outcomes.append(StepOutcome(number, step, SKIPPED))
             continue
         started = time.monotonic()
         status, message = SUCCESS, None
         try:
+            if step == "bronze_ingestion" and warehouse.run.settings.require_extracts:
+                require_extracts(warehouse.spark, landing_dir)
             actions[step]()
         except Exception as error:
             failure, status, message = error, FAILED, f"{type(error).__name__}: {error}"
@@ -132,6 +199,21 @@ def run_load(landing_dir: str, warehouse: Warehouse, steps: Collection[str] = ST
     return report
 
 
+def _refresh_silver(warehouse: Warehouse) -> None:
+    settings = warehouse.run.settings
+
+    def quarantine(entity: str) -> None:
+        raw = warehouse.read(catalog.bronze_table(entity)).select(ENTITY_COLUMNS[entity])
+        cleaned = clean_entity(entity, raw, warehouse.run.today)
+        rejected = rejected_rows(entity, cleaned, settings.calendar)
+        path = warehouse.path(catalog.quarantine_table(entity))
+        write_table(rejected, path, file_format=settings.file_format)
+
+    warehouse.refresh(catalog.SILVER)
+    if settings.deduplicate:
+        side_by_side(warehouse.spark, quarantine, ENTITIES)
+
+
 def _refresh_histories(warehouse: Warehouse) -> None:
     warehouse.refresh(catalog.HISTORY)
     side_by_side(warehouse.spark, lambda entity: verify_history(warehouse, entity), HISTORIES)

@@ -1,10 +1,49 @@
-"""The clock of one run, read once so that all its tables and log rows agree."""
+"""The clock and settings of one run, fixed once so that all its tables and log rows agree."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
+from tidewharf.model.dimensions import CALENDAR_END, CALENDAR_START
+from tidewharf.sources.schemas import ENTITIES
+
+
+@dataclass(frozen=True)
+class Settings:
+    """What a caller may choose about a load and its checks.
+
+    - ``minimum_rows`` overrides the fewest rows that an entity's extracts must have.
+    - ``first_year`` and ``last_year`` bound the calendar.
+    - ``allow_single_day`` lets versions that hold for just one day pass their check.
+    - ``require_extracts`` stops the load, before it replaces anything, unless every expected
+      extract has landed with the right header.
+    - ``check_header`` fails an entity whose files have another header than the declared one.
+    - ``deduplicate`` keeps repeated, superseded and unusable rows out of silver.
+    - ``file_format`` is that of the tables written. The quality log is always Parquet.
+    """
+
+    minimum_rows: Mapping[str, int] = field(default_factory=dict)
+    first_year: int = CALENDAR_START.year
+    last_year: int = CALENDAR_END.year
+    allow_single_day: bool = False
+    require_extracts: bool = False
+    check_header: bool = False
+    deduplicate: bool = False
+    file_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.minimum_rows) - set(ENTITIES):
+            raise ValueError(f"unknown entities {sorted(unknown)}; the entities are {ENTITIES}")
+        if self.first_year > self.last_year:
+            raise ValueError("the calendar must not end before it starts")
+
+    @property
+    def calendar(self) -> tuple[date, date]:
+        """The calendar's first and last day."""
+        return date(self.first_year, 1, 1), date(self.last_year, 12, 31)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -12,6 +51,7 @@ class Run:
 
     today: date = field(default_factory=lambda: datetime.now(UTC).date())
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+    settings: Settings = field(default_factory=Settings)
 
     @property
     def run_id(self) -> str:

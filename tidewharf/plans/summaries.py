@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 from tidewharf.functions.measures import percent, total
 from tidewharf.model.cleaning import UNKNOWN_CARGO, clean_entity
 from tidewharf.model.histories import HISTORIES
+from tidewharf.model.screening import usable_rows
 from tidewharf.operators.frames import labelled, union_all
 from tidewharf.operators.history import history_summary
+from tidewharf.operators.latest import EXTRACTED_AT
 from tidewharf.plans.catalog import (
     DIMENSION_KEYS,
     FACT_GRAINS,
+    GOLD_TABLES,
     STAGES,
     Layers,
     bronze_table,
     history_table,
     layer_of,
+    quarantine_table,
     short_name,
     silver_table,
 )
-from tidewharf.sources.schemas import ENTITIES, ENTITY_COLUMNS
+from tidewharf.sources.schemas import ENTITIES, ENTITY_COLUMNS, id_column
 
 
 def row_counts(layers: Layers, tables: Iterable[str]) -> DataFrame:
@@ -46,6 +50,48 @@ def table_sizes(layers: Layers) -> DataFrame:
     )
 
 
+def row_accounting(layers: Layers) -> DataFrame:
+    """What a deduplicating load made of each entity's bronze rows, read back from its tables.
+
+    ``repeats``, ``rejected``, ``superseded`` and ``kept`` add up to ``bronze_rows``. ``gold_rows``
+    is null for an entity that has no gold table.
+    """
+
+    def counted_rows(entity: str) -> DataFrame:
+        raw = layers.read(bronze_table(entity))
+        cleaned = clean_entity(entity, raw, layers.run.today)
+        usable = usable_rows(entity, cleaned, layers.run.settings.calendar)
+        tables = {
+            "bronze": raw,
+            "rejected": layers.read(quarantine_table(entity)),
+            "usable": usable.select(id_column(entity), EXTRACTED_AT).distinct(),
+            "kept": layers.read(silver_table(entity)),
+        }
+        if entity in GOLD_TABLES:
+            tables["gold"] = layers.read(GOLD_TABLES[entity])
+        marks = (labelled(rows.select(), entity=entity, of=of) for of, rows in tables.items())
+        return union_all(marks)
+
+    def count(of: str) -> Column:
+        return F.count_if(F.col("of") == of)
+
+    entities = layers.spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(ENTITIES))).alias("entity"), F.lit(None).cast("string").alias("of")
+    )
+    return (
+        union_all([entities, *map(counted_rows, ENTITIES)])
+        .groupBy("entity")
+        .agg(
+            count("bronze").alias("bronze_rows"),
+            (count("bronze") - count("rejected") - count("usable")).alias("repeats"),
+            count("rejected").alias("rejected"),
+            (count("usable") - count("kept")).alias("superseded"),
+            count("kept").alias("kept"),
+            F.when(F.col("entity").isin(*GOLD_TABLES), count("gold")).alias("gold_rows"),
+        )
+    )
+
+
 def cleaning_summary(layers: Layers) -> DataFrame:
     """Per silver table: rows in and out, and the single values that the rules rejected."""
     return union_all(_cleaning_figures(layers, entity) for entity in ENTITIES)

@@ -6,7 +6,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewharf.operators.frames import joins_are_broadcast
 from tidewharf.plans.catalog import (
     BRONZE,
     DIMENSIONS,
@@ -19,32 +18,38 @@ from tidewharf.plans.catalog import (
 from tidewharf.plans.run import Run
 from tidewharf.session import cut_lineage, side_by_side
 from tidewharf.sources.extracts import read_as_bronze, read_quality_log
-from tidewharf.sources.tables import append_log, is_stream_table, read_log, read_table, write_table
+from tidewharf.sources.partitions import PartitionedTable
+from tidewharf.sources.tables import append_log, is_stream_table, read_log, write_table
 
 
 class Warehouse:
     """The tables stored under one folder, as ``<root>/<layer>/<name>``."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, run: Run | None = None, file_format: str = "parquet"
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, run: Run | None = None) -> None:
         self.spark = spark
         self.root = root
         self.run = run or Run()
-        self.file_format = file_format
 
     def path(self, table: str) -> str:
         """The table's folder."""
         return f"{self.root}/{layer_of(table)}/{short_name(table)}"
 
+    def partitions(self, table: str) -> PartitionedTable:
+        """The table, for changing it partition by partition."""
+        partition_by = TABLES[table].partition_by if table in TABLES else ()
+        return PartitionedTable(self.spark, self.path(table), partition_by)
+
+    def is_streamed(self, table: str) -> bool:
+        """Whether a stream appends to the table, so that a load must leave it alone."""
+        return table in BRONZE and is_stream_table(self.spark, self.path(table))
+
     def read(self, table: str) -> DataFrame:
         """The table's stored rows, whether a load wrote them or a stream appends them."""
-        path = self.path(table)
         if table == QUALITY_LOG:
-            return read_log(self.spark, path, self.file_format)
-        if table in BRONZE and is_stream_table(self.spark, path):
-            return self.spark.read.parquet(path)
-        return read_table(self.spark, path)
+            return read_log(self.spark, self.path(table))
+        if self.is_streamed(table):
+            return self.spark.read.parquet(self.path(table))
+        return self.partitions(table).read()
 
     def write(self, table: str, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the table, in the layout that the catalog gives it."""
@@ -54,7 +59,7 @@ class Warehouse:
             self.path(table),
             recipe.partition_by,
             identity=recipe.identity,
-            file_format=self.file_format,
+            file_format=self.run.settings.file_format,
             clustered=clustered,
         )
 
@@ -63,18 +68,12 @@ class Warehouse:
         side_by_side(self.spark, self.rebuild, tables)
 
     def rebuild(self, table: str) -> None:
-        """Rebuild one table from its stored inputs.
-
-        One that is partitioned like its main input is written file for file, without a shuffle,
-        unless a lookup is too large to broadcast.
-        """
-        recipe = TABLES[table]
-        rows = recipe.build(self)
-        self.write(table, rows, recipe.shares_layout and joins_are_broadcast(rows))
+        """Rebuild one table from its stored inputs."""
+        self.write(table, TABLES[table].build(self), TABLES[table].keeps_layout)
 
     def log(self, results: DataFrame) -> None:
         """Append check results to the quality log."""
-        append_log(results, self.path(QUALITY_LOG), self.file_format)
+        append_log(results, self.path(QUALITY_LOG))
 
 
 class Extracts:

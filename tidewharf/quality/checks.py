@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.measures import money_total, percent
-from tidewharf.operators.keys import duplicate_keys, orphan_keys
+from tidewharf.operators.keys import duplicate_keys
 
 PASS, WARNING, FATAL = "PASS", "WARNING", "FATAL"
 
-MAX_FAILURES_IN_MESSAGE = 100
-
 
 @dataclass(frozen=True)
 class Measurement:
@@ -62,12 +60,12 @@ def _result(check: Check) -> Column:
 
 
 def require_no_fatal(results: DataFrame) -> None:
-    """Raise if any result is FATAL, naming the checks with expected and actual values."""
+    """Raise if any result is FATAL, naming every such check with expected and actual values."""
     fatal = results.where(F.col("status") == FATAL).orderBy("layer", "table_name", "check_name")
     failures = [
         f"{row.layer}.{row.table_name} {row.check_name}: "
         f"expected {row.expected_value}, found {row.actual_value}"
-        for row in fatal.take(MAX_FAILURES_IN_MESSAGE)
+        for row in fatal.collect()
     ]
     if failures:
         raise QualityGateError("; ".join(failures))
@@ -122,9 +120,15 @@ def single_current_version(history: DataFrame, key: str) -> Measurement:
     return _none(_row_count(duplicate_keys(history.where("is_current"), key)))
 
 
-def foreign_key(child: DataFrame, parent: DataFrame, key: str) -> Measurement:
-    """The parent holds every value of the key. Measures the distinct values it lacks."""
-    return _none(_row_count(orphan_keys(child, key, parent, key)))
+def with_parent(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The child's rows, each once, prepared for measuring :func:`foreign_key`."""
+    known = parent.select(F.col(key).alias(f"_known_{key}")).distinct()
+    return child.join(known, F.col(key) == F.col(f"_known_{key}"), "left")
+
+
+def foreign_key(key: str) -> Measurement:
+    """The parent holds every value of the key. Measures the distinct values it lacks, null too."""
+    return _none(F.count_distinct(F.when(F.isnull(f"_known_{key}"), F.struct(key))))
 
 
 def share_at_most(condition: Column, limit: int) -> Measurement:

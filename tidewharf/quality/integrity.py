@@ -103,19 +103,44 @@ def duplicate_keys(layers: Layers) -> DataFrame:
 
 
 def orphan_keys(layers: Layers) -> DataFrame:
-    """Foreign keys of the raw fact entities that point to no record."""
-    raw = {entity: layers.read(bronze_table(entity)) for entity in ENTITIES}
-    return union_all(
-        labelled(
-            keys.orphan_keys(raw[child], column, raw[parent], id_column(parent)),
-            child_table=child,
-            child_column=column,
-        )
-        for child, parents in FOREIGN_KEYS.items()
-        for column, parent in parents.items()
+    """Foreign keys of the raw fact entities that point to no record.
+
+    Each entity is scanned once for all its references, and once for its ids if others refer to it.
+    """
+
+    def references(child: str) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(column).alias("child_column"),
+                F.lit(parent).alias("parent"),
+                F.col(column).alias("key_value"),
+            )
+            for column, parent in FOREIGN_KEYS[child].items()
+        ]
+        rows = layers.read(bronze_table(child)).select(F.inline(F.array(*columns)))
+        return labelled(rows, child_table=child)
+
+    def ids(parent: str) -> DataFrame:
+        rows = layers.read(bronze_table(parent)).select(F.col(id_column(parent)).alias("key_value"))
+        return labelled(rows, parent=parent)
+
+    parents = sorted({parent for columns in FOREIGN_KEYS.values() for parent in columns.values()})
+    referenced, known = union_all(map(references, FOREIGN_KEYS)), union_all(map(ids, parents))
+    return keys.orphan_keys(referenced, known).select(
+        "child_table", "child_column", "key_value", "child_rows"
     )
 
 
+def report_days_outside_calendar(warehouse: Warehouse, bookings: DataFrame) -> None:
+    """List the booking days that the calendar lacks in ``findings.days_outside_calendar``."""
+    table = "findings.days_outside_calendar"
+    days = bookings.select(fact_day("bookings").alias("full_date"))
+    calendar = warehouse.read("gold.dim_date").select("full_date")
+    write_table(keys.orphan_keys(days, calendar), warehouse.path(table))
+    if count := warehouse.read(table).count():
+        log.warning("booking days outside the calendar: %d, in %s", count, warehouse.path(table))
+
+
 def unresolved_key_reasons(layers: Layers) -> DataFrame:
     """For every point-in-time lookup: how many rows find a version, and why the others do not.
 

@@ -25,7 +25,8 @@ def publish_months(
     """Publish the latest state of cleaned bookings month by month, and return each verdict.
 
     A month with a fatal defect goes to the quarantine table with its ``hold_reason``, and what
-    was published for it earlier stays. The quarantine holds what the latest run kept back.
+    was published for it earlier stays. The quarantine holds what the latest run kept back, and
+    ``published_rows`` counts only what that run published.
     """
     spark = bookings.sparkSession
     candidates = cut_lineage(latest_rows(bookings, "booking_id"))
@@ -46,7 +47,8 @@ def publish_months(
     for name, path in {"published_rows": published_path, "held_rows": quarantine_path}.items():
         stored = read_table(spark, path).groupBy(_month()).agg(F.count("*").alias(name))
         report = report.join(stored, "_month", "left").withColumn(name, or_zero(name))
-    return report.drop("_month", "hold_reason")
+    this_run = F.when(F.isnull("hold_reason"), F.col("published_rows")).otherwise(0)
+    return report.withColumn("published_rows", this_run).drop("_month", "hold_reason")
 
 
 def judge_months(bookings: DataFrame, accounts: DataFrame) -> DataFrame:

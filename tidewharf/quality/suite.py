@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.model.cleaning import HIGHEST_RATING, LOWEST_RATING, UNKNOWN_CARGO
-from tidewharf.model.dimensions import CALENDAR_END, CALENDAR_START
 from tidewharf.model.histories import ACCOUNTS, PORTS, VESSELS
 from tidewharf.operators.frames import labelled, union_all
 from tidewharf.operators.history import History
 from tidewharf.plans.catalog import Layers, bronze_table, layer_of, short_name
-from tidewharf.plans.run import Run
+from tidewharf.plans.run import Run, Settings
 from tidewharf.plans.warehouse import Warehouse
 from tidewharf.quality import checks
 from tidewharf.quality.checks import WARNING, Check
@@ -42,7 +41,7 @@ ChecksOfTable = Callable[[DataFrame], Iterator[Check]]
 
 def check_bronze(layers: Layers, minimum_rows: Mapping[str, int] | None = None) -> DataFrame:
     """Did every extract land, with enough rows and with lineage? Minimums can be overridden."""
-    minimums = {**MINIMUM_ROWS, **(minimum_rows or {})}
+    minimums = {**MINIMUM_ROWS, **layers.run.settings.minimum_rows, **(minimum_rows or {})}
     return _measure(layers, {bronze_table(e): partial(_landed, e, minimums[e]) for e in ENTITIES})
 
 
@@ -52,7 +51,7 @@ def check_silver(layers: Layers) -> DataFrame:
         layers,
         {
             "silver.bookings": _cleaned_bookings,
-            "silver.dim_accounts": _account_history,
+            "silver.dim_accounts": partial(_account_history, layers.run.settings),
             "silver.dim_vessels": partial(_history, VESSELS, "entities"),
             "silver.dim_ports": partial(_history, PORTS, "entities"),
             "silver.contracts": _cleaned_contracts,
@@ -63,26 +62,26 @@ def check_silver(layers: Layers) -> DataFrame:
 
 def check_gold(layers: Layers) -> DataFrame:
     """Do the facts keep their grain, find their keys and hold sensible measures?"""
+    bookings, calendar = layers.read("gold.fact_bookings"), layers.read("gold.dim_date")
     return _measure(
         layers,
         {
-            "gold.fact_bookings": partial(_booking_fact, layers.read("gold.dim_date")),
+            "gold.fact_bookings": _booking_fact,
             "gold.fact_cargo_events": partial(_grain, "event_id"),
             "gold.fact_cases": _case_fact,
-            "gold.dim_date": _calendar,
+            "gold.dim_date": partial(_calendar, layers.run.settings),
         },
+        {"gold.fact_bookings": checks.with_parent(bookings, calendar, "date_sk")},
     )
 
 
-def run_and_log(warehouse: Warehouse, minimum_rows: Mapping[str, int] | None = None) -> DataFrame:
-    """Measure all stored layers, append the results to the log and return them.
+def run_and_log(warehouse: Warehouse) -> DataFrame:
+    """Measure all stored layers under the run's settings, log the results and return them.
 
     Nothing is raised here, so a failing run is logged too. Pass the results to
     :func:`tidewharf.quality.checks.require_no_fatal` to stop on them.
     """
-    measured = union_all(
-        [check_bronze(warehouse, minimum_rows), check_silver(warehouse), check_gold(warehouse)]
-    )
+    measured = union_all([check_bronze(warehouse), check_silver(warehouse), check_gold(warehouse)])
     results = cut_lineage(as_log_rows(measured, warehouse.run))
     warehouse.log(results)
     return results
@@ -93,9 +92,13 @@ def as_log_rows(results: DataFrame, run: Run) -> DataFrame:
     return labelled(results, run_id=run.run_id, run_timestamp=run.run_timestamp)
 
 
-def _measure(layers: Layers, suite: Mapping[str, ChecksOfTable]) -> DataFrame:
+def _measure(
+    layers: Layers,
+    suite: Mapping[str, ChecksOfTable],
+    prepared: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     def results(table: str) -> DataFrame:
-        rows = layers.read(table)
+        rows = prepared[table] if table in (prepared or ()) else layers.read(table)
         return checks.run_checks(rows, layer_of(table), short_name(table), list(suite[table](rows)))
 
     return union_all(map(results, suite))
@@ -151,12 +154,14 @@ def _history(spec: History, noun: str, rows: DataFrame) -> Iterator[Check]:
     )
 
 
-def _account_history(rows: DataFrame) -> Iterator[Check]:
+def _account_history(settings: Settings, rows: DataFrame) -> Iterator[Check]:
     yield from _history(ACCOUNTS, "accounts", rows)
     yield Check(
         "scd2_valid_date_range",
         "Closed versions end after they start",
-        checks.ends_after_start("valid_from", "valid_to"),
+        checks.ends_after_start(
+            "valid_from", "valid_to", allow_single_day=settings.allow_single_day
+        ),
         "rows with invalid date range",
     )
 
@@ -189,7 +194,7 @@ def _grain(id_column: str, _: DataFrame) -> Iterator[Check]:
     )
 
 
-def _booking_fact(calendar: DataFrame, rows: DataFrame) -> Iterator[Check]:
+def _booking_fact(rows: DataFrame) -> Iterator[Check]:
     yield from _grain("booking_id", rows)
     yield Check(
         "account_sk_resolution",
@@ -207,7 +212,7 @@ def _booking_fact(calendar: DataFrame, rows: DataFrame) -> Iterator[Check]:
     yield Check(
         "date_sk_in_dim_date",
         "The calendar holds every booking day",
-        checks.foreign_key(rows, calendar, "date_sk"),
+        checks.foreign_key("date_sk"),
         "unmatched date_sk values",
     )
     yield Check(
@@ -234,10 +239,10 @@ def _case_fact(rows: DataFrame) -> Iterator[Check]:
     )
 
 
-def _calendar(_: DataFrame) -> Iterator[Check]:
+def _calendar(settings: Settings, _: DataFrame) -> Iterator[Check]:
     yield Check(
         "no_date_gaps",
         "The calendar has a row for every day",
-        checks.one_row_per_day(CALENDAR_START, CALENDAR_END),
+        checks.one_row_per_day(*settings.calendar),
         "rows",
     )

@@ -107,18 +107,6 @@ def interim(df: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache for the block, letting adaptive execution size the cached partitions as usual."""
-    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with default_settings(df.sparkSession, adaptive):
-        df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def _new_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
     return OwnedFolder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
 

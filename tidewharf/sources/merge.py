@@ -1,77 +1,62 @@
-"""Merging batches into a partitioned table by rewriting only the partitions they touch.
+"""Merging batches into a keyed, partitioned table while writing as little of it as possible.
 
-Spark cannot safely overwrite files that it is reading, so the new content of those partitions is
-first staged under ``_staged`` and then published with a dynamic partition overwrite. If a job
-stops before staging ends, the table is as it was. If it stops later, the staged rows are
-complete: readers see them, and the next merge finishes publishing them. One writer at a time.
-
-A job removes only what it staged itself. What a stopped job left in ``_staged`` can be deleted by
-hand once a later merge has succeeded.
+Rows with new keys are appended. Only partitions in which a stored row is replaced are rewritten,
+and all of those at once, so a row that moves is never lost or seen twice. A stopped merge can be
+run again. To find a batch's keys, the table's key columns are scanned but not shuffled.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewharf.operators.keys import require_keys
 from tidewharf.operators.latest import latest_rows
-from tidewharf.session import cached, interim
-from tidewharf.sources import files
-from tidewharf.sources.tables import (
-    append_rows,
-    overwrite_partitions,
-    read_table,
-    table_exists,
-    write_table,
-)
-
-STAGING_FOLDER = "_staged"
-
-# Markers beside a staged folder: it is complete, and a later run has published it.
-READY = ".ready"
-RECOVERED = ".recovered"
-
-# A dynamic overwrite skips a partition that has no rows left, so such a partition gets a single
-# row with this flag set. ``MergeTable.read`` leaves it out.
-VACANT = "_vacant"
+from tidewharf.session import interim
+from tidewharf.sources.partitions import PartitionedTable
+from tidewharf.sources.tables import append_rows, cluster, write_table
 
 # In the output of ``MergeTable.changes``: the partition of the stored row that is replaced.
 REPLACES = "_replaces"
 
 
-@dataclass(frozen=True)
 class MergeTable:
-    """A stored table with a ``key``, partitioned by dates or bucket numbers.
+    """A stored table with one row per ``key``.
 
-    A row with a null key could be neither matched nor replaced, so it fails its batch.
+    A row with a null key could be neither matched nor replaced, so it fails its batch. Batches are
+    written out before they are joined, so that Spark knows their size and broadcasts small ones.
     """
 
-    spark: SparkSession
-    path: str
-    key: tuple[str, ...]
-    partition_by: tuple[str, ...]
+    def __init__(
+        self, spark: SparkSession, path: str, key: tuple[str, ...], partition_by: tuple[str, ...]
+    ) -> None:
+        self.spark, self.path, self.key, self.partition_by = spark, path, key, partition_by
+        self.partitions = PartitionedTable(spark, path, partition_by)
 
     def exists(self) -> bool:
         """Whether a first batch has been stored."""
-        return table_exists(self.spark, self.path)
+        return self.partitions.exists()
 
     def read(self) -> DataFrame:
-        """The rows as of the last merge that was completely staged."""
-        rows = read_table(self.spark, self.path)
-        for path in self._unpublished():
-            staged = read_table(self.spark, path)
-            rows = rows.where(~self._in_partitions_of(staged)).unionByName(staged)
-        return rows.where(~F.col(VACANT)).drop(VACANT)
+        """The stored rows, including those of a merge that was stopped while it published them."""
+        return self.partitions.read()
+
+    def read_for_update(self) -> DataFrame:
+        """The stored rows, after any stopped merge has been finished."""
+        self.partitions.recover()
+        return self.read()
+
+    def create(self, rows: DataFrame) -> None:
+        """Store the first rows, which must have distinct keys."""
+        write_table(rows, self.path, self.partition_by)
 
     def upsert(self, batch: DataFrame, version: str) -> None:
         """Keep, per key, the row with the greatest ``version``, whenever it arrives."""
         if not self.exists():
-            self._create(latest_rows(self._checked(batch), *self.key, by=[version]))
+            self.create(self._latest(batch, version))
             return
         with self.changes(batch, version) as changes:
             self.apply(changes)
@@ -79,57 +64,67 @@ class MergeTable:
     @contextmanager
     def changes(self, batch: DataFrame, version: str) -> Iterator[DataFrame]:
         """The rows of the batch that an upsert would store; ``REPLACES`` is null for inserts."""
-        self._recover()
-        with self._keys(batch) as keys:
-            known = self._matching(self.read(), keys) if self.exists() else batch.limit(0)
-            stored = known.select(
+        with interim(self._latest(batch, version)) as latest:
+            stored = self.read_for_update() if self.exists() else latest.limit(0)
+            known = self._matching(stored, latest).select(
                 *self.key,
                 F.col(version).alias("_stored_version"),
                 F.struct(*self.partition_by).alias(REPLACES),
             )
-            newer = (
-                latest_rows(self._checked(batch), *self.key, by=[version])
-                .join(stored, list(self.key), "left")
-                .where(F.col(REPLACES).isNull() | (F.col(version) > F.col("_stored_version")))
-            )
-            with cached(newer.select(*batch.columns, REPLACES)) as changes:
-                yield changes
+            is_newer = F.col(REPLACES).isNull() | (F.col(version) > F.col("_stored_version"))
+            with interim(known) as known:
+                newer = latest.join(known, list(self.key), "left").where(is_newer)
+                yield newer.select(*batch.columns, REPLACES)
 
     def apply(self, changes: DataFrame) -> None:
         """Store the output of :meth:`changes`. A row whose partition differs moves."""
         if not self.exists():
-            self._create(changes.drop(REPLACES))
+            self.create(changes.drop(REPLACES))
             return
-        former = changes.where(F.col(REPLACES).isNotNull()).select(f"{REPLACES}.*")
-        self.replace_rows(changes.drop(REPLACES), former)
+        updates, inserts = changes.where(F.isnotnull(REPLACES)), changes.where(F.isnull(REPLACES))
+        old = updates.select(*self.key, f"{REPLACES}.*")
+        self.replace(old, updates.drop(REPLACES), inserts.drop(REPLACES))
+
+    def replace(self, old: DataFrame, successors: DataFrame, new: DataFrame | None = None) -> None:
+        """Exchange stored rows, given by key and partition, for their successors in one step.
 
-    def replace_rows(self, rows: DataFrame, former_partitions: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of those with their keys, in their own or former partitions."""
-        partitions = rows.select(*self.partition_by)
-        if former_partitions is not None:
-            partitions = partitions.unionByName(former_partitions)
-        self._rewrite(partitions, lambda stored: self._without(stored, rows).unionByName(rows))
+        ``new`` rows replace nothing. They are appended, unless their partition is rewritten anyway.
+        None of the three frames may depend on the table's files.
+        """
+        table, columns = self.partitions, list(self.partition_by)
+        stored = self.read_for_update()
+        rewritten = table.labels(old.select(columns).union(successors.select(columns)))
+        if rewritten:
+            rows = self._without(table.within(stored, rewritten), old).unionByName(successors)
+            if new is not None:
+                rows = rows.unionByName(table.within(new, rewritten))
+            table.rewrite(rewritten, cluster(rows, columns))
+        if new is not None and not (rest := table.outside(new, rewritten)).isEmpty():
+            append_rows(rest, self.path, columns)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of the batch's keys by ``combine`` of those rows and the batch.
+        """Let ``combine`` make one row of each key's rows in the batch and its stored row.
 
-        ``combine`` receives the columns of the batch. It must put each result in a partition
-        that one of the key's input rows is in.
+        It must also accept its own output, as minima and maxima do. A row that comes out as it is
+        stored is not written again.
         """
-        batch = self._checked(batch)
+        combined = combine(self._checked(batch))
         if not self.exists():
-            self._create(combine(batch))
+            self.create(combined)
             return
-        self._recover()
-        with cached(batch), self._keys(batch) as keys:
-            holding = self._matching(self.read(), keys).select(*self.partition_by)
-
-            def merged(stored: DataFrame) -> DataFrame:
-                affected = self._matching(stored, keys).select(batch.columns)
-                combined = combine(affected.unionByName(batch))
-                return self._without(stored, keys).unionByName(combined)
-
-            self._rewrite(holding.unionByName(batch.select(*self.partition_by)), merged)
+        row = F.struct(*combined.columns)
+        with (
+            interim(combined) as arrived,
+            interim(self._matching(self.read_for_update(), arrived)) as known,
+        ):
+            partition = F.struct(*self.partition_by).alias(REPLACES)
+            changed = (
+                combine(known.unionByName(arrived))
+                .join(known.select(*self.key, row.alias("_was"), partition), list(self.key), "left")
+                .where(~row.eqNullSafe(F.col("_was")))
+            )
+            with interim(changed.drop("_was")) as changes:
+                self.apply(changes)
 
     def insert_missing(self, batch: DataFrame) -> None:
         """Append the rows whose key is new, rewriting nothing.
@@ -137,84 +132,22 @@ class MergeTable:
         The batch must hold a key once, and the key must determine the partition: only the
         batch's own partitions are searched.
         """
-        batch = self._checked(batch)
         if not self.exists():
-            self._create(batch)
+            self.create(self._checked(batch))
             return
-        self._recover()
-        with cached(batch):
-            stored = self.read().where(self._in_partitions_of(batch))
-            missing = self._without(batch, self._matching(stored, batch))
-            append_rows(_occupied(missing), self.path, self.partition_by)
-
-    def _rewrite(self, partitions: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that occur in ``partitions`` by ``change`` of their rows."""
-        self._recover()
-        labels = self._labels(partitions)
-        if not labels:
-            return
-        stored = self.read().where(_label(self.partition_by).isin(labels))
-        placeholders = stored.select(*self.partition_by).distinct().withColumn(VACANT, F.lit(True))
-        content = _occupied(change(stored)).unionByName(placeholders, allowMissingColumns=True)
+        with interim(self._checked(batch)) as arrived:
+            stored = self.partitions.within(self.read_for_update(), self.partitions.labels(arrived))
+            missing = self._without(arrived, self._matching(stored, arrived))
+            append_rows(missing, self.path, self.partition_by)
 
-        staging = files.OwnedFolder(self.spark, f"{self.path}/{STAGING_FOLDER}/{uuid.uuid4().hex}")
-        write_table(content, staging.path)
-        ready = files.OwnedFolder(self.spark, staging.path + READY)
-        self._publish(staging.path)
-        ready.remove()
-        staging.remove()
+    def _latest(self, batch: DataFrame, version: str) -> DataFrame:
+        return latest_rows(self._checked(batch), *self.key, by=[version])
 
     def _checked(self, batch: DataFrame) -> DataFrame:
-        for name in self.key:
-            message = f"cannot merge a row without {name}; set such rows aside first"
-            batch = batch.where(F.assert_true(F.isnotnull(name), message).isNull())
-        return batch
-
-    def _keys(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The batch's keys, written out so that Spark knows their size.
-
-        A small batch is then broadcast and the table only scanned for it, not shuffled.
-        """
-        return interim(batch.select(*self.key).distinct())
+        return require_keys(batch, *self.key)
 
     def _matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         return rows.join(keys, list(self.key), "left_semi")
 
     def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         return rows.join(keys, list(self.key), "left_anti")
-
-    def _create(self, rows: DataFrame) -> None:
-        write_table(_occupied(rows), self.path, self.partition_by)
-
-    def _publish(self, staged_path: str) -> None:
-        staged = read_table(self.spark, staged_path)
-        rows = staged.where(~F.col(VACANT))
-        emptied = (
-            staged.groupBy(*self.partition_by).agg(F.bool_and(VACANT).alias(VACANT)).where(VACANT)
-        )
-        content = rows.unionByName(emptied, allowMissingColumns=True)
-        overwrite_partitions(content, self.path, self.partition_by)
-
-    def _recover(self) -> None:
-        for path in self._unpublished():
-            self._publish(path)
-            files.write_text(self.spark, path + RECOVERED, "")
-
-    def _unpublished(self) -> list[str]:
-        found = files.children(self.spark, f"{self.path}/{STAGING_FOLDER}")
-        return [path for path in found if path + READY in found and path + RECOVERED not in found]
-
-    def _in_partitions_of(self, rows: DataFrame) -> Column:
-        return _label(self.partition_by).isin(self._labels(rows))
-
-    def _labels(self, rows: DataFrame) -> list[str]:
-        """One short text per partition: a list no longer than Spark's own list of folders."""
-        return [row[0] for row in rows.select(_label(self.partition_by)).distinct().collect()]
-
-
-def _label(partition_by: Sequence[str]) -> Column:
-    return F.concat_ws("/", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in partition_by))
-
-
-def _occupied(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(VACANT, F.lit(False))

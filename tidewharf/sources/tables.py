@@ -2,13 +2,19 @@
 
 A table's schema is saved beside its data once the data is complete. Readers use it to restore
 column order and partition types and to read an empty table, and they refuse a half-written one.
+
+Partition folders are named after the real values, so any Parquet reader finds them. A few texts
+cannot be a folder's name: the empty one, Spark's marker for null, one with a NUL character, and one
+too long for file systems. Their rows go to the folder for null and keep the text in an extra column
+``_exact_<name>``, from which :func:`read_table` restores it.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +28,18 @@ TABLE_ENTRY = re.compile(
     r"_temporary|_SUCCESS|_layout\.json|part-.*|\w+=.*|\.spark-staging-.*|\..*\.crc"
 )
 
-# Text that comes back unchanged from a folder name. Empty text would come back as null, and long
-# or non-ASCII text is refused by some file systems; such values share one folder.
-FOLDER_SAFE_TEXT = r"\A[A-Za-z0-9]([A-Za-z0-9 _-]{0,62}[A-Za-z0-9])?\z"
-OTHER_FOLDER = "_other"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+MAX_FOLDER_BYTES = 255
+# The characters that Spark writes as %XX in the name of a folder.
+ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+
+
+class Layout(NamedTuple):
+    """How a table is stored."""
+
+    file_format: str
+    partition_by: list[str]
+    schema: StructType
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -33,6 +47,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return files.has_content(spark, f"{path}/{LAYOUT_FILE}")
 
 
+def read_layout(spark: SparkSession, path: str) -> Layout:
+    """The layout of the table at ``path``."""
+    if not table_exists(spark, path):
+        raise FileNotFoundError(f"no complete table at {path}")
+    saved = json.loads(files.read_text(spark, f"{path}/{LAYOUT_FILE}"))
+    return Layout(saved["format"], saved["partition_by"], StructType.fromJson(saved["schema"]))
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -44,15 +66,13 @@ def write_table(
 ) -> None:
     """Replace the table's data and schema, so that a rerun adds no rows.
 
-    ``identity`` names a new first column with a number unique to each row. It is assigned by the
-    task that writes the row, after the last shuffle, so a retried task cannot repeat a number.
-
-    ``clustered`` says that rows already come grouped by partition, which saves a shuffle.
+    ``identity`` names a new first column with a number unique to each row. ``clustered`` says that
+    rows already come grouped by partition, which saves a shuffle.
     """
     _require_table_folder(df.sparkSession, path)
-    rows = df if clustered else _rebalanced(df, partition_by)
+    rows = df if clustered else cluster(df, partition_by)
     if identity:
-        rows = rows.select(F.monotonically_increasing_id().alias(identity), "*")
+        rows = with_identity(rows, identity)
     _save(rows, path, partition_by, file_format, mode="overwrite", partitionOverwriteMode="static")
     layout = {
         "format": file_format,
@@ -62,37 +82,70 @@ def write_table(
     files.write_text(df.sparkSession, f"{path}/{LAYOUT_FILE}", json.dumps(layout))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], *, clustered: bool = False
+) -> None:
     """Replace only the partitions that ``df`` has rows for, creating the table if needed."""
-    _write_into(df, path, partition_by, "overwrite")
+    _write_into(df if clustered else cluster(df, partition_by), path, partition_by, "overwrite")
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def append_rows(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), *, clustered: bool = False
+) -> None:
     """Add rows of the table's schema, creating the table if needed."""
-    _write_into(df, path, partition_by, "append")
+    _write_into(df if clustered else cluster(df, partition_by), path, partition_by, "append")
 
 
-def read_table(
-    spark: SparkSession, path: str, partition: Mapping[str, object] | None = None
-) -> DataFrame:
-    """The table as it was written.
+def empty_partition(spark: SparkSession, path: str, values: Sequence[str | None]) -> None:
+    """Replace the partition with these values, given as text, by one without rows."""
+    layout = read_layout(spark, path)
+    for name, value in zip(layout.partition_by, values, strict=True):
+        escaped = re.sub(ESCAPED_IN_FOLDERS, lambda found: f"%{ord(found[0]):02X}", value or "")
+        path = f"{path}/{name}={escaped or NULL_FOLDER}"
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in layout.schema]
+    nothing = spark.range(0, numPartitions=1).select(columns).drop(*layout.partition_by)
+    nothing.write.save(path, layout.file_format, mode="overwrite")
+
 
-    Filters on numeric and date partition columns prune folders by themselves. To prune by a text
-    column, name its value in ``partition``.
+def cluster(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each partition's rows into few files; Spark splits a hot partition over tasks."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def with_identity(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
+    """Put a number before each row that is unique and at least ``first``.
+
+    Do this after the last shuffle before a write, so that a retried task cannot repeat a number.
     """
-    layout = _read_layout(spark, path)
-    schema = StructType.fromJson(layout["schema"])
-    texts = _text_columns(schema, layout["partition_by"])
-    stored = StructType([*schema, *(StructField(_exact(name), StringType()) for name in texts)])
-    with default_settings(spark, _table_settings(spark, layout["partition_by"])):
-        rows = spark.read.format(layout["format"]).schema(stored).load(path)
+    return rows.select((F.monotonically_increasing_id() + first).alias(name), "*")
+
 
-    restored = {name: F.coalesce(_exact(name), name) for name in texts}
-    for name, value in (partition or {}).items():
-        if name in texts:
-            rows = rows.where(F.col(name).eqNullSafe(_folder_name(F.lit(value).cast("string"))))
-        rows = rows.where(restored.get(name, F.col(name)).eqNullSafe(value))
-    return rows.withColumns(restored).select(schema.names)
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table as it was written. Filters on its partition columns prune folders."""
+    layout = read_layout(spark, path)
+    rows = scan_table(spark, path, layout)
+    for name in _text_columns(layout.schema, layout.partition_by):
+        unnamed = rows.where(F.isnull(name)).withColumn(name, F.col(_exact(name)))
+        rows = rows.where(F.isnotnull(name)).union(unnamed)
+    return rows.select(layout.schema.names)
+
+
+def scan_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """The table's files as they are, which also offers Spark's ``_metadata`` column."""
+    texts = _text_columns(layout.schema, layout.partition_by)
+    stored = StructType([*layout.schema, *(StructField(_exact(n), StringType()) for n in texts)])
+    with default_settings(spark, _table_settings(spark, layout.partition_by)):
+        return spark.read.format(layout.file_format).schema(stored).load(path)
+
+
+def read_external(
+    spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | None = None
+) -> DataFrame:
+    """A table that other software wrote, partition columns included. Nothing in it is changed.
+
+    Without a ``schema`` it is taken from the files. Whether they are complete cannot be known.
+    """
+    return spark.read.load(path, file_format, schema)
 
 
 def is_stream_table(spark: SparkSession, path: str) -> bool:
@@ -100,25 +153,35 @@ def is_stream_table(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_spark_metadata")
 
 
-def append_log(df: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Add rows to a log without rewriting it. They may bring columns that it lacks."""
-    df.hint("rebalance").write.format(file_format).mode("append").save(path)
+def append_log(df: DataFrame, path: str) -> None:
+    """Add rows to a Parquet log without rewriting it. They may bring columns that it lacks."""
+    df.hint("rebalance").write.parquet(path, mode="append")
 
 
-def read_log(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The whole log. A column is null in the rows written before it was introduced."""
-    return spark.read.format(file_format).option("mergeSchema", "true").load(path)
+    return spark.read.parquet(path, mergeSchema=True)
+
 
+def folder_value(schema: StructType, name: str) -> Column:
+    """A partition column as its folder names it: null for text that no folder can name."""
+    value = F.col(name)
+    if not isinstance(schema[name].dataType, StringType):
+        return value
+    size = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(ESCAPED_IN_FOLDERS))
+    fits = size.between(1, MAX_FOLDER_BYTES - len(f"{name}=".encode()))
+    return F.when(fits & (value != NULL_FOLDER) & ~value.contains("\0"), value)
 
-def _write_into(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    if not table_exists(df.sparkSession, path):
-        write_table(df, path, partition_by)
+
+def _write_into(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    if not table_exists(rows.sparkSession, path):
+        write_table(rows, path, partition_by, clustered=True)
         return
-    layout = _read_layout(df.sparkSession, path)
-    if layout["partition_by"] != list(partition_by):
-        raise ValueError(f"{path} is partitioned by {layout['partition_by']}, not {partition_by}")
-    rows = _rebalanced(df.select(StructType.fromJson(layout["schema"]).names), partition_by)
-    _save(rows, path, partition_by, layout["format"], mode=mode, partitionOverwriteMode="dynamic")
+    layout = read_layout(rows.sparkSession, path)
+    if layout.partition_by != list(partition_by):
+        raise ValueError(f"{path} is partitioned by {layout.partition_by}, not {partition_by}")
+    rows = rows.select(layout.schema.names)
+    _save(rows, path, partition_by, layout.file_format, mode=mode, partitionOverwriteMode="dynamic")
 
 
 def _require_table_folder(spark: SparkSession, path: str) -> None:
@@ -130,18 +193,13 @@ def _require_table_folder(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not a table and will not be replaced: found {child}")
 
 
-def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows into few files; Spark splits a hot partition over tasks."""
-    return df.hint("rebalance", *partition_by) if partition_by else df
-
-
 def _save(
     df: DataFrame, path: str, partition_by: Sequence[str], file_format: str, **options: str
 ) -> None:
     encoded = {}
     for name in _text_columns(df.schema, partition_by):
-        encoded[name] = _folder_name(F.col(name))
-        encoded[_exact(name)] = F.when(~F.col(name).rlike(FOLDER_SAFE_TEXT), F.col(name))
+        encoded[name] = folder_value(df.schema, name)
+        encoded[_exact(name)] = F.when(encoded[name].isNull(), F.col(name))
     writer = df.withColumns(encoded).write.format(file_format).partitionBy(*partition_by)
     with default_settings(df.sparkSession, _table_settings(df.sparkSession, partition_by)):
         writer.save(path, **options)
@@ -163,19 +221,9 @@ def _table_settings(spark: SparkSession, partition_by: Sequence[str]) -> dict[st
     }
 
 
-def _read_layout(spark: SparkSession, path: str) -> dict:
-    if not table_exists(spark, path):
-        raise FileNotFoundError(f"no complete table at {path}")
-    return json.loads(files.read_text(spark, f"{path}/{LAYOUT_FILE}"))
-
-
 def _text_columns(schema: StructType, names: Sequence[str]) -> list[str]:
     return [name for name in names if isinstance(schema[name].dataType, StringType)]
 
 
-def _folder_name(text: Column) -> Column:
-    return F.when(~text.rlike(FOLDER_SAFE_TEXT), OTHER_FOLDER).otherwise(text)
-
-
 def _exact(name: str) -> str:
     return f"_exact_{name}"

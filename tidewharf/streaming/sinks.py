@@ -32,8 +32,8 @@ class Sink:
     the job runs until it is stopped; without one it takes in what has arrived and ends. Either
     way the next start resumes from the checkpoint.
 
-    Tables that are merged into have one partition per ``period``, and a batch rewrites those it
-    touches. Choose a shorter period for heavy traffic, and keep it for the table's life.
+    Tables that are merged into have one partition per ``period``, and a batch rewrites those in
+    which it replaces a row. Choose a shorter one for heavy traffic, and never change it later.
     """
 
     table_path: str

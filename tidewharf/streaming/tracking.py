@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,14 +12,14 @@ from tidewharf.model.cleaning import clean_cargo_events, clean_cases
 from tidewharf.model.facts import is_delay_event
 from tidewharf.operators.intervals import merge_periods
 from tidewharf.operators.latest import EXTRACTED_AT
-from tidewharf.session import cached
+from tidewharf.session import interim
 from tidewharf.sources.merge import MergeTable
 from tidewharf.streaming.sinks import PERIOD, Sink
 
 DELAY_WINDOW = "6 hours"
 
 QUAYSIDE_EVENTS = ("On Board", "Sailed", "Berthed", "Unloaded")
-CALL_GAP_HOURS = 48
+CALL_GAP_SECONDS = 48 * SECONDS_PER_HOUR
 CALL_KEY = ("vessel_id", "port_id")
 CALL_COUNTS = ("messages", "loadings", "unloadings")
 
@@ -51,12 +51,7 @@ def count_port_delays(raw_events: DataFrame, sink: Sink) -> StreamingQuery:
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select("port_id", start.alias("window_start"), *figures, sink.period_of(start))
     )
-
-    def store(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            table.upsert(batch, "messages")
-
-    return sink.for_each_batch(windows, store)
+    return sink.for_each_batch(windows, lambda batch, _: table.upsert(batch, "messages"))
 
 
 def read_port_delays(spark: SparkSession, path: str) -> DataFrame:
@@ -91,9 +86,7 @@ def track_bookings(raw_events: DataFrame, sink: Sink) -> StreamingQuery:
             sink.period_of(time),
         )
     )
-    return sink.for_each_batch(
-        sightings, lambda batch, _: table.merge(_last_sighting(batch), _last_sighting)
-    )
+    return sink.for_each_batch(sightings, lambda batch, _: table.merge(batch, _last_sighting))
 
 
 def _last_sighting(sightings: DataFrame) -> DataFrame:
@@ -138,8 +131,10 @@ def derive_port_calls(raw_events: DataFrame, sink: Sink) -> StreamingQuery:
 def _merge_calls(table: MergeTable, messages: DataFrame, batch_id: int) -> None:
     """Add one batch of cleaned quayside messages to the stored calls, at most once.
 
-    Counts add up, so calls remember the batch that last changed them and ignore it thereafter.
-    A day is shorter than the gap, so its messages are first condensed to a single span.
+    A day is shorter than the gap, so its messages are first condensed to a single span. Only the
+    stored calls within the gap of such a span are replaced, and calls that are new are appended.
+    Counts add up, so a call remembers the batch that last changed it. If that batch comes again,
+    the spans inside such a call have been counted already.
     """
     days = (
         messages.groupBy(*CALL_KEY, "event_date")
@@ -154,22 +149,50 @@ def _merge_calls(table: MergeTable, messages: DataFrame, batch_id: int) -> None:
         )
         .drop("event_date")
     )
-
-    def combine(periods: DataFrame) -> DataFrame:
-        last_batch = F.max("_batch_id").over(Window.partitionBy(*CALL_KEY))
-        counts = F.isnotnull("_batch_id") | ~last_batch.eqNullSafe(batch_id)
-        return merge_periods(
-            periods.withColumn("counts", counts).where("counts"),
-            CALL_KEY,
-            "call_start",
-            "call_end",
-            CALL_GAP_HOURS * SECONDS_PER_HOUR,
-            *(F.sum(name).alias(name) for name in CALL_COUNTS),
-            F.lit(batch_id).cast("long").alias("_batch_id"),
-            F.min(PERIOD).alias(PERIOD),
-        )
-
-    table.merge(days, combine)
+    if not table.exists():
+        table.create(_calls(days, batch_id).drop("extends_stored"))
+        return
+
+    with interim(days) as spans:
+        first, last = spans.agg(
+            F.min(F.unix_seconds("call_start")), F.max(F.unix_seconds("call_end"))
+        ).first()
+        recent = table.read_for_update().where(_is_within_gap(F.lit(first), F.lit(last)))
+        with interim(_near(recent, spans, "left_semi")) as near:
+            is_counted = F.col("_batch_id") == batch_id
+            old = near.where(~is_counted)
+            pending = _near(spans, near.where(is_counted), "left_anti")
+            with interim(_calls(old.unionByName(pending), batch_id)) as calls:
+                extended, new = calls.where("extends_stored"), calls.where("NOT extends_stored")
+                table.replace(old, extended.select(old.columns), new.select(old.columns))
+
+
+def _is_within_gap(first_second: Column, last_second: Column) -> Column:
+    """Whether a call is close enough to a stretch of time to be joined with it."""
+    ends_late = F.col("call_end") >= F.timestamp_seconds(first_second - CALL_GAP_SECONDS)
+    return ends_late & (F.col("call_start") <= F.timestamp_seconds(last_second + CALL_GAP_SECONDS))
+
+
+def _near(periods: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join periods to the others of their vessel and port that are within the gap."""
+    bounds = others.select(*CALL_KEY, F.unix_seconds("call_start"), F.unix_seconds("call_end"))
+    same_place = (F.col("vessel_id") == F.col("vessel")) & (F.col("port_id") == F.col("port"))
+    is_near = same_place & _is_within_gap(F.col("first"), F.col("last"))
+    return periods.join(bounds.toDF("vessel", "port", "first", "last"), is_near, how)
+
+
+def _calls(periods: DataFrame, batch_id: int) -> DataFrame:
+    return merge_periods(
+        periods,
+        CALL_KEY,
+        "call_start",
+        "call_end",
+        CALL_GAP_SECONDS,
+        *(F.sum(name).alias(name) for name in CALL_COUNTS),
+        (F.count("_batch_id") > 0).alias("extends_stored"),
+        F.lit(batch_id).cast("long").alias("_batch_id"),
+        F.min(PERIOD).alias(PERIOD),
+    )
 
 
 def read_port_calls(spark: SparkSession, path: str) -> DataFrame:
@@ -178,7 +201,7 @@ def read_port_calls(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _port_calls(spark: SparkSession, path: str) -> MergeTable:
-    return MergeTable(spark, path, CALL_KEY, (PERIOD,))
+    return MergeTable(spark, path, (*CALL_KEY, "call_start"), (PERIOD,))
 
 
 def match_cases_to_delays(
@@ -194,7 +217,7 @@ def match_cases_to_delays(
         clean_cases(raw_cases)
         .select("case_id", "booking_id", "created_date")
         .dropna(subset=["booking_id", "created_date"])
-        .transform(_thin_out_repeats)
+        .transform(_without_repeats)
         .withColumn("days_after", F.explode(F.sequence(F.lit(0), F.lit(CASE_FOLLOWS_WITHIN_DAYS))))
         .withColumn("event_date", F.date_sub("created_date", "days_after"))
     )
@@ -203,7 +226,7 @@ def match_cases_to_delays(
         .where(is_delay_event())
         .select("event_id", "booking_id", "event_timestamp", "event_date", "delay_hours")
         .dropna(subset=["booking_id", "event_date"])
-        .transform(_thin_out_repeats)
+        .transform(_without_repeats)
     )
     matches = cases.join(delays, ["booking_id", "event_date"]).select(
         "case_id",
@@ -214,13 +237,14 @@ def match_cases_to_delays(
         "delay_hours",
         "days_after",
     )
-    return sink.append(matches.dropDuplicates())
+    return sink.append(matches)
 
 
-def _thin_out_repeats(rows: DataFrame) -> DataFrame:
-    """Keep at most ``REPEAT_SALTS`` copies of a row.
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, so that repeats never reach the join.
 
-    Deduplicating a stream sends all copies to one task, so a flood of them is salted first.
+    Deduplicating a stream sends all copies to one task, so a flood of them is first thinned out to
+    at most ``REPEAT_SALTS``.
     """
     salted = rows.withColumn("_salt", F.spark_partition_id() % REPEAT_SALTS)
-    return salted.dropDuplicates().drop("_salt")
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()
