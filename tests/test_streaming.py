@@ -8,15 +8,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, raw, rows, write_csv
+from tests.support import arrow_table, data_files, raw, rows, write_csv
 from tidewharf.model.cleaning import clean_ports, clean_vessels
 from tidewharf.model.histories import PORTS, VESSELS
 from tidewharf.operators.history import build_history
+from tidewharf.plans import bronze
 from tidewharf.plans.warehouse import Warehouse
+from tidewharf.session import default_settings
+from tidewharf.sources import merge
 from tidewharf.sources.extracts import stream_extracts
 from tidewharf.sources.landing import LINEAGE_COLUMNS
 from tidewharf.sources.schemas import ENTITY_COLUMNS
-from tidewharf.streaming import tracking, warehouse
+from tidewharf.streaming import gate, tracking, warehouse
 from tidewharf.streaming.sinks import Sink
 
 
@@ -81,6 +84,8 @@ def test_streamed_bronze_feeds_the_later_layers(spark, tmp_path):
     sink = Sink(stored.path("bronze.cargo_events"), str(tmp_path / "checkpoint"))
     write_csv(tmp_path / "cargo_events/1.csv", "cargo_events", [event("e", 0)])
     warehouse.ingest_landing(spark, str(tmp_path), "cargo_events", sink).awaitTermination()
+    (outcome,) = bronze.ingest(str(tmp_path), stored, ["cargo_events"])
+    assert (outcome.status, outcome.rows_stored) == ("SUCCESS", 1)
     stored.refresh(["silver.cargo_events"])
     assert rows(stored.read("silver.cargo_events"), "event_id", "event_timestamp") == [("e", at(0))]
 
@@ -162,6 +167,73 @@ def test_a_late_message_joins_two_calls(spark, tmp_path, crash, period):
     ]
 
 
+def test_a_new_day_of_calls_leaves_three_years_of_them_untouched(spark, tmp_path):
+    feed = Feed(spark, tmp_path, tracking.derive_port_calls, "cargo_events")
+    feed.deliver([event(str(week), -168 * week) for week in range(156)])
+    before = data_files(tmp_path / "table")
+    feed.deliver([event("extends", 5), event("elsewhere", 6, port_id="q")])
+    replaced = before - data_files(tmp_path / "table")
+    assert {name.split("/")[0] for name in replaced} == {"period=2024-01-01"}
+
+    before = data_files(tmp_path / "table")
+    feed.deliver([event("late and alone", -168 * 100 - 84)])
+    assert before < data_files(tmp_path / "table")
+    assert tracking.read_port_calls(spark, feed.path).count() == 158
+
+
+def test_a_long_call_is_found_by_its_end_and_a_half_stored_batch_counts_once(
+    spark, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise OSError("stopped before the new calls")
+
+    feed = Feed(spark, tmp_path, tracking.derive_port_calls, "cargo_events")
+    feed.deliver([event(str(day), 24 * day) for day in range(100)])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+        patch.setattr(merge, "append_rows", stop)
+        feed.deliver([event("extends", 24 * 101), event("new", 24 * 200)])
+    feed.start().awaitTermination()
+    calls = rows(tracking.read_port_calls(spark, feed.path), "call_start", "call_end", "messages")
+    assert calls == [(at(0), at(24 * 101), 101), (at(24 * 200), at(24 * 200), 1)]
+
+
+def test_copies_of_a_case_and_a_delay_make_one_match(spark, tmp_path):
+    case = {"case_id": "c", "booking_id": "b", "created_date": "2024-01-30"}
+    for entity, record in {"cases": case, "cargo_events": event("e", 1, delay_hours=1)}.items():
+        (tmp_path / entity).mkdir()
+        for copy in range(64):
+            table = arrow_table(ENTITY_COLUMNS[entity], [record])
+            pq.write_table(table, tmp_path / entity / f"{copy}.parquet")
+    feed = Feed(spark, tmp_path, tracking.match_cases_to_delays, "cases", "cargo_events")
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "64"}):
+        query = feed.start()
+        query.awaitTermination()
+    join, *deduplications = query.recentProgress[0].stateOperators
+    assert (join.operatorName, join.numRowsTotal) == ("symmetricHashJoin", 8 + 1)
+    assert sorted(step.numRowsTotal for step in deduplications) == [1, 1, 64, 64]
+    assert spark.read.parquet(feed.path).count() == 1
+
+
+def test_the_gate_publishes_only_passing_rows_and_logs_each_batch_once(spark, tmp_path):
+    def booking(key: str, exported: str, teu: int | None, year: str = "2024") -> dict:
+        state = {"booking_date": f"{year}-01-01T00:00:00Z", "teu_count": teu}
+        return {"booking_id": key, "_extracted_at": exported, **state}
+
+    feed = Feed(spark, tmp_path, gate.gate_bookings, "bookings")
+    feed.deliver([booking("a", "1", 5), booking("b", "1", 0, "2019"), booking("c", "1", 0, "")] * 2)
+    feed.deliver([booking("a", "2", 0), booking("b", "2", None), booking("c", "1", 0, "")])
+    feed.crash_before_commit()
+    tables = gate.GatedBookings(spark, feed.path)
+    assert rows(tables.published.read(), "booking_id", "teu_count") == [("a", 5), ("b", None)]
+    assert rows(tables.quarantine.read(), "booking_id", "failed_check") == [
+        ("a", "positive_teu_count"),
+        ("b", "date_sk_in_dim_date"),
+        ("c", "no_null_booking_date"),
+    ]
+    logged = rows(tables.read_log(), "batch_id", "check_name", "actual_value")
+    assert [failed for _, _, failed in logged] == ["1", "1", "0", "0", "1", "1"]
+
+
 def test_cases_and_delays_match_whichever_comes_first(spark, tmp_path):
     def case(key: str, day: str) -> dict:
         return {"case_id": key, "booking_id": "b", "created_date": day}
