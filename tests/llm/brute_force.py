@@ -109,7 +109,8 @@ def best_similarities(corpus: Corpus, items: Corpus) -> dict[tuple[int, int], fl
         for item, wanted in bags.items():
             passages = shingles(tokens(text), len(tokens(items[item])))
             found = (Counter(shingles(passage)) for passage in passages)
-            overlaps = (weight(bag & wanted) / weight(bag | wanted) for bag in found if bag & wanted)
+            sharing = (bag for bag in found if bag & wanted)
+            overlaps = (weight(bag & wanted) / weight(bag | wanted) for bag in sharing)
             best[doc_id, item] = max(overlaps, default=0.0)
     return best
 

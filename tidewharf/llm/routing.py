@@ -289,7 +289,7 @@ def _homes(ranges: np.ndarray) -> np.ndarray:
 
 
 def _together(parts: Iterable[np.ndarray]) -> np.ndarray:
-    """The ranges of all parts. Copying them as bytes is several times faster than field by field."""
+    """The ranges of all parts. Copying them as bytes is much faster than field by field."""
     return np.concatenate([part.view(np.uint8) for part in parts]).view(RANGE)
 
 

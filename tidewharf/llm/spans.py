@@ -16,7 +16,8 @@ def covered_spans(
     """The ``SPANS`` that runs of repeated windows cover, given where each window starts."""
     edges = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False))
     first, last = edges[::2], edges[1::2] - 1
-    return pa.table({"doc_id": doc_ids[first], "start": starts[first], "end": starts[last] + window})
+    ends = starts[last] + window
+    return pa.table({"doc_id": doc_ids[first], "start": starts[first], "end": ends})
 
 
 def maximal_spans(spans: DataFrame) -> DataFrame:
