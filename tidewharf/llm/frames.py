@@ -50,7 +50,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
     row = F.struct("*")
-    winner = F.max_by(row, F.struct("text", row.dropFields("text").cast("string")))
+    winner = F.max_by(row, F.struct("text", row.withField("text", F.lit("")).cast("string")))
     winners = named.groupBy("doc_id").agg(winner.alias("winner")).select("winner.*")
     return winners.union(docs.where(F.col("doc_id").isNull()))
 
