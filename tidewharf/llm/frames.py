@@ -36,9 +36,13 @@ def group_count(df: DataFrame, work: float, work_per_group: int) -> int:
     return max(math.ceil(work / work_per_group), df.sparkSession.sparkContext.defaultParallelism)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a table of a few numbers per row for broadcast, if a count shows that it is small."""
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
+def broadcast_if_small(df: DataFrame, entries: str | None = None) -> DataFrame:
+    """Mark a table of a few numbers per row for broadcast, if a count shows that it is small.
+
+    If its rows hold lists, name that column as ``entries``, and those are counted instead.
+    """
+    size = total(df, F.size(entries)) if entries else df.count()
+    return F.broadcast(df) if size <= MAX_BROADCAST_ROWS else df
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
