@@ -141,8 +141,10 @@ def _exchange(
         of_each = [part.tobytes() for part in np.split(ranges, starts)[1:]]
         return pa.table({"doc_id": ranges["doc_id"][starts], "ranges": of_each})
 
+    # What a task settles depends on the order of its rows, and a retried task must send the same.
     return (
         texts.select("doc_id", "start", "content")
+        .sortWithinPartitions("doc_id", "start")
         .mapInArrow(send, PARCELS)
         .groupBy("bucket")
         .applyInArrow(settle, PARCELS)
