@@ -56,6 +56,8 @@ FRAGMENTS = "doc_id long, role long, home long, start long, length long, content
 
 BYTE_HASHES = scrambled(np.arange(256))
 
+Symbols = bytes | list[bytes]
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -74,11 +76,19 @@ class Repeats:
         if not 1 <= self.anchor <= self.window:
             raise ValueError("a window needs at least one symbol and must contain its anchor")
 
-    def symbol_hashes(self, content: bytes) -> np.ndarray:
-        """A hash of each symbol of the content."""
+    def symbols(self, content: bytes) -> Symbols:
+        """The symbols of the content."""
+        return content.split() if self.of_words else content
+
+    def content(self, symbols: Symbols) -> bytes:
+        """Content that has these symbols."""
+        return b" ".join(symbols) if self.of_words else symbols
+
+    def hashes(self, symbols: Symbols) -> np.ndarray:
+        """A hash of each symbol."""
         if self.of_words:
-            return word_hashes(content.split())
-        return BYTE_HASHES.take(np.frombuffer(content, np.uint8))
+            return word_hashes(symbols)
+        return BYTE_HASHES.take(np.frombuffer(symbols, np.uint8))
 
 
 Settle = Callable[[np.ndarray, Repeats], np.ndarray]
@@ -175,9 +185,9 @@ def _pieces(batches: Iterable[pa.RecordBatch], repeats: Repeats) -> Iterator[tup
     """Id, start and symbol hashes of overlapping pieces that hold each window exactly once."""
     overlap = repeats.window - 1
     for doc_id, start, content in _rows(batches):
-        hashes = repeats.symbol_hashes(content)
-        for at in range(0, len(hashes) - overlap, WINDOWS_PER_STEP):
-            yield doc_id, start + at, hashes[at : at + WINDOWS_PER_STEP + overlap]
+        symbols = repeats.symbols(content)
+        for at in range(0, len(symbols) - overlap, WINDOWS_PER_STEP):
+            yield doc_id, start + at, repeats.hashes(symbols[at : at + WINDOWS_PER_STEP + overlap])
 
 
 def _anchored_ranges(pieces: list[tuple], repeats: Repeats, buckets: int) -> np.ndarray:
@@ -353,13 +363,12 @@ def _cut_out(parts: DataFrame, ranges: DataFrame, repeats: Repeats) -> DataFrame
 def _fragments_of(doc_id: int, parts: list[dict], wanted: bytes, repeats: Repeats) -> Iterator:
     ranges = sorted(np.frombuffer(wanted, RANGE)[["first", "count", "role", "key"]].tolist())
     for part in reversed(parts):
-        symbols = part["content"].split() if repeats.of_words else part["content"]
+        symbols = repeats.symbols(part["content"])
         while ranges and ranges[-1][0] >= part["start"]:
             first, count, role, home = ranges.pop()
             at = first - part["start"]
             covered = symbols[at : at + count + repeats.window - 1]
-            content = b" ".join(covered) if repeats.of_words else covered
-            yield doc_id, role, home, first, len(covered), content
+            yield doc_id, role, home, first, len(covered), repeats.content(covered)
 
 
 def with_role(fragments: pa.Table, role: int) -> pa.Table:
