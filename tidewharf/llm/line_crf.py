@@ -11,6 +11,9 @@ from tidewharf.llm.arrays import word_hashes
 from tidewharf.llm.text_shape import SHAPE_FEATURES, shape_features
 
 LINE_FEATURES = SHAPE_FEATURES + 4
+# Headers and footers are among this many lines at either end of a text, and no longer than this.
+EDGE_LINES = 2
+MAX_STOCK_LINE_BYTES = 160
 MIN_LINE_OCCURRENCES = 3
 STEPS = 300
 LEARNING_RATE = 1.0
@@ -43,17 +46,22 @@ class LineModel(NamedTuple):
 
 
 def read_lines(text: bytes) -> Lines:
-    """Features are a line's shape, whether it repeats one, is first or is last, and a constant."""
+    """The lines with their features.
+
+    These are a line's shape, whether it repeats one, whether it could be a header or footer by its
+    place and length, its share of the text, and a constant.
+    """
     numbers, contents, rows, seen = [], [], [], set()
-    for number, line in enumerate(text.split(b"\n")):
+    lines = text.split(b"\n")
+    for number, line in enumerate(lines):
         if words := line.split():
+            at_edge = min(number, len(lines) - 1 - number) < EDGE_LINES
+            place = [at_edge and len(line) <= MAX_STOCK_LINE_BYTES, len(line) / len(text)]
             numbers.append(number)
             contents.append(line)
-            rows.append([*shape_features(line, words), line in seen, not seen, 0.0, 1.0])
+            rows.append([*shape_features(line, words), line in seen, *place, 1.0])
             seen.add(line)
-    features = np.array(rows, np.float64).reshape(-1, LINE_FEATURES)
-    features[-1:, -2] = 1.0
-    return Lines(numbers, contents, features)
+    return Lines(numbers, contents, np.array(rows, np.float64).reshape(-1, LINE_FEATURES))
 
 
 def line_keys(lines: Lines) -> np.ndarray:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tidewharf.llm.arrays import occurrences, window_hashes, word_hashes
 from tidewharf.llm.frames import labelled_sample, text_bytes, with_row_results
 from tidewharf.llm.line_crf import (
+    EDGE_LINES,
     LINE_FEATURES,
+    MAX_STOCK_LINE_BYTES,
     MIN_LINE_OCCURRENCES,
     LineModel,
     fit_chains,
@@ -24,8 +26,6 @@ from tidewharf.llm.text_shape import SYMBOLS
 from tidewharf.session import cut_lineage
 
 CHAIN_LINES = 32
-EDGE_LINES = 2
-MAX_STOCK_LINE_LENGTH = 160
 
 VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -144,7 +144,7 @@ def line_examples(docs: DataFrame, labels: DataFrame, max_documents: int = 3_000
     edge_lines = (
         texts.select("doc_id", last.alias("last"), F.posexplode("lines").alias("number", "line"))
         .where(F.least("number", F.col("last") - F.col("number")) < EDGE_LINES)
-        .where(F.length("line") <= MAX_STOCK_LINE_LENGTH)
+        .where(F.octet_length("line") <= MAX_STOCK_LINE_BYTES)
     )
     stock = edge_lines.groupBy("line").agg(F.count_distinct("doc_id").alias("texts"))
     stock_numbers = (
