@@ -17,7 +17,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.llm.frames import Store, broadcast_if_small, working_tables
+from tidewharf.llm.frames import MAX_BROADCAST_ROWS, Store, broadcast_if_small, working_tables
 from tidewharf.operators.frames import union_all
 from tidewharf.session import cut_lineage
 
@@ -82,12 +82,12 @@ def flag_contamination(
     with working_tables() as store:
         items = store(_distinct_items(benchmark))
         item_shingles = store(_shingle_counts(items, "item", scheme, "n_words"))
-        windows = store(_screened_windows(texts, item_shingles, scheme, store))
+        windows = store(_screened_windows(texts, item_shingles, scheme))
 
         passages = windows.select("passage", "n_words", "words").distinct()
         candidates = store(_within_radius(store(passages), items, scheme, store))
         verified = store(_verified(candidates, item_shingles, items.count(), scheme, store))
-        found = cut_lineage(_best_matches(windows, verified, items))
+        found = broadcast_if_small(cut_lineage(_best_matches(windows, verified, items)), "matches")
 
     # The output names carry the join, since any other name might be a column of the documents.
     return (
@@ -129,36 +129,53 @@ def _shingle_counts(df: DataFrame, key: str, scheme: SimHash, *kept: str) -> Dat
     return shingles.groupBy(key, *kept, "shingle").agg(F.count("*").alias(f"in_{key}"))
 
 
-def _screened_windows(
-    texts: DataFrame, item_shingles: DataFrame, scheme: SimHash, store: Store
-) -> DataFrame:
-    """Every window that has the size of some item and one of the shingles of such an item."""
+def _screened_windows(texts: DataFrame, item_shingles: DataFrame, scheme: SimHash) -> DataFrame:
+    """Every window that has the size of some item and one of the shingles of such an item.
+
+    Each such shingle takes an excerpt along that holds all its windows. Neighbours take the same
+    one, so it is shuffled once.
+    """
     size, position, first = F.col("n_words"), F.col("position"), F.col("first_word")
     width = F.least(size, F.lit(scheme.shingle_words))
-    widths = [row[0] for row in item_shingles.select(width).distinct().collect()]
-    screen = broadcast_if_small(item_shingles.select("shingle", "n_words").distinct())
-    shingles = union_all(
-        _shingles(texts.withColumn("words", _words()), words, "document")
-        for words in widths or [scheme.shingle_words]
-    )
-    starts = F.sequence(F.greatest(position + width - size, F.lit(0)), position)
-    wanted = (
-        shingles.join(screen, "shingle")
-        .select("document", "n_words", F.explode(starts).alias("first_word"))
-        .distinct()
-        .groupBy("document")
-        .agg(F.collect_list(F.struct("n_words", "first_word")).alias("wanted"))
+    screen = item_shingles.select("shingle", "n_words").distinct()
+    entries = dict(screen.groupBy(width).count().collect()) or {scheme.shingle_words: 0}
+
+    offset = position - position % size - size
+    excerpt = F.slice("words", F.greatest(offset, F.lit(0)) + 1, 3 * size)
+    excerpts = union_all(
+        _hits(texts, screen.where(width == words), words, count <= MAX_BROADCAST_ROWS).select(
+            "document", "n_words", "position", offset.alias("offset"), excerpt.alias("excerpt")
+        )
+        for words, count in entries.items()
     )
+    starts = F.sequence(F.greatest(F.min(position) + width - size, F.lit(0)), F.max(position))
+    window = F.slice("excerpt", first - F.greatest("offset", F.lit(0)) + 1, size)
     return (
-        texts.join(store(wanted), "document")
-        .withColumn("words", _words())
-        .select("document", "words", F.inline("wanted"))
-        .where((first + size <= F.size("words")) | (first == 0))
-        .withColumn("words", F.slice("words", first + 1, size))
+        excerpts.groupBy("document", "n_words", "offset", "excerpt")
+        .agg(starts.alias("starts"))
+        .withColumn("first_word", F.explode("starts"))
+        .select("document", "n_words", "first_word", window.alias("words"))
+        .where((F.size("words") == size) | (first == 0))
         .withColumn("passage", F.xxhash64(size, "words"))
     )
 
 
+def _hits(texts: DataFrame, screen: DataFrame, width: int, is_small: bool) -> DataFrame:
+    """Where the texts have a shingle of the screen, with the ``words`` of that text.
+
+    Past a small screen the texts stream where they lie. Otherwise their shingles are shuffled, and
+    the texts are fetched afterwards.
+    """
+    if is_small:
+        shingles = _shingles(texts.withColumn("words", _words()), width, "document", "words")
+        return shingles.join(F.broadcast(screen), "shingle")
+    hits = _shingles(texts.withColumn("words", _words()), width, "document").join(screen, "shingle")
+    hit = F.struct("position", "n_words")
+    lists = hits.groupBy("document").agg(F.collect_list(hit).alias("hits"))
+    worded = texts.join(lists, "document").withColumn("words", _words())
+    return worded.select("document", "words", F.inline("hits"))
+
+
 def _fingerprints(df: DataFrame, key: str) -> DataFrame:
     """The SimHash of each row's distinct words: each bit is the majority of their hashes' bits."""
     votes = df.select(key, "n_words", F.explode(F.array_distinct("words")).alias("word"))
