@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.llm.frames import (
+    broadcast_if_small,
     group_count,
     one_row_per_id,
     total,
@@ -70,7 +71,7 @@ def remove_repeated_words(
         spans = cut_lineage(maximal_spans(in_place.union(shuffled)))
 
     return with_row_results(
-        with_removed_spans(docs, spans),
+        with_removed_spans(docs, broadcast_if_small(spans, "removed_spans")),
         _without_spans,
         "text string, n_words long",
         F.col("text").cast("binary"),
