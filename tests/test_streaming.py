@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -91,7 +92,8 @@ def test_streamed_bronze_feeds_the_later_layers(spark, tmp_path):
 
 
 def test_the_history_is_right_after_every_batch(spark, tmp_path):
-    feed = Feed(spark, tmp_path, warehouse.maintain_account_history, "accounts")
+    job = partial(warehouse.maintain_account_history, compact_every=2)
+    feed = Feed(spark, tmp_path, job, "accounts")
 
     def deliver(*days: int) -> list[tuple]:
         dates = [f"2024-01-0{day}" for day in days]

@@ -26,10 +26,21 @@ def ingest_landing(
     return sink.append(add_lineage(records, entity, F.current_timestamp()))
 
 
-def maintain_account_history(raw_accounts: DataFrame, sink: Sink) -> StreamingQuery:
-    """Merge full and change rows into a stored history, which is right after every batch."""
+def maintain_account_history(
+    raw_accounts: DataFrame, sink: Sink, compact_every: int = 500
+) -> StreamingQuery:
+    """Merge full and change rows into a stored history, which is right after every batch.
+
+    As the table's only writer, the stream also compacts it, once in ``compact_every`` batches.
+    """
     history = StoredHistory(raw_accounts.sparkSession, sink.table_path, ACCOUNTS)
-    return sink.for_each_batch(clean_accounts(raw_accounts), lambda batch, _: history.merge(batch))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        history.merge(batch)
+        if (batch_id + 1) % compact_every == 0:
+            history.compact()
+
+    return sink.for_each_batch(clean_accounts(raw_accounts), store)
 
 
 def read_account_history(spark: SparkSession, path: str) -> DataFrame:
