@@ -20,6 +20,7 @@ from tests.llm.support import (
     with_extras,
 )
 from tests.support import rows
+from tidewharf.llm import ranges
 from tidewharf.llm.frames import working_tables
 from tidewharf.llm.repeated_bytes import remove_repeated_bytes
 from tidewharf.llm.repeated_words import remove_repeated_words
@@ -48,8 +49,11 @@ def corpus() -> dict[int, str | None]:
     )
 
 
-@pytest.mark.parametrize(("width", "shard_bytes"), [(50, 1_500_000), (13, 40_000)])
-def test_bytes_are_removed_exactly(spark, corpus, width, shard_bytes):
+@pytest.mark.parametrize(
+    ("width", "shard_bytes", "fan_out"), [(50, 1_500_000, ranges.MAX_FAN_OUT), (13, 40_000, 2)]
+)
+def test_bytes_are_removed_exactly(spark, monkeypatch, corpus, width, shard_bytes, fan_out):
+    monkeypatch.setattr(ranges, "MAX_FAN_OUT", fan_out)
     result = remove_repeated_bytes(documents(spark, corpus), width, shard_bytes).collect()
     wanted = brute_force.removed_bytes(corpus, width)
     assert sorted(row.doc_id for row in result) == sorted(corpus)

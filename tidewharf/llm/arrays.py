@@ -1,4 +1,4 @@
-"""NumPy helpers for tasks: hashes of words and windows, and runs in arrays.
+"""Helpers for use inside tasks: batches, hashes of words and windows, and runs in arrays.
 
 Words are what ``bytes.split`` gives: runs of anything but space, tab, line feed, vertical tab,
 form feed and carriage return.
@@ -6,15 +6,36 @@ form feed and carriage return.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches, turned into Python values one at a time."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield tuple(value.as_py() for value in row)
+
+
+def batched_by_size(items: Iterable, limit: int, size_of: Callable) -> Iterator[list]:
+    """The items in lists, each of which ends as soon as their sizes reach the limit."""
+    batch, size = [], 0
+    for item in items:
+        batch.append(item)
+        size += size_of(item)
+        if size >= limit:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 from tokenizers import Tokenizer
 
-from tidewharf.llm.arrays import opens_run, scrambled
+from tidewharf.llm.arrays import batched_by_size, opens_run, scrambled
 
 CHARACTERS_PER_STEP = 1 << 19
 MAX_HASHED_LENGTH = 32
@@ -87,15 +87,8 @@ class PreTokenizer:
 
     def split(self, texts: Iterable[str]) -> Iterator[PreTokens]:
         """All pre-tokens of the texts, in steps of bounded size."""
-        step, size = [], 0
-        for row, text in enumerate(texts):
-            for segment in self._segments(text):
-                step.append((row, segment))
-                size += len(segment)
-                if size >= CHARACTERS_PER_STEP:
-                    yield self._split_segments(*zip(*step))
-                    step, size = [], 0
-        if step:
+        parts = ((row, part) for row, text in enumerate(texts) for part in self._segments(text))
+        for step in batched_by_size(parts, CHARACTERS_PER_STEP, lambda part: len(part[1])):
             yield self._split_segments(*zip(*step))
 
     def _segments(self, text: str) -> Iterator[str]:

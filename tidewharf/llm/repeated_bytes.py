@@ -16,7 +16,8 @@ from tidewharf.llm.frames import (
     with_row_results,
     working_tables,
 )
-from tidewharf.llm.routing import QUERY, REFERENCE, Repeats, places, route_fragments, with_role
+from tidewharf.llm.ranges import QUERY, REFERENCE
+from tidewharf.llm.routing import Repeats, places, route_fragments, with_role
 from tidewharf.llm.run_length_index import RunLengthIndex
 from tidewharf.llm.spans import SPANS, covered_spans, maximal_spans, with_removed_spans
 from tidewharf.session import cut_lineage

@@ -22,14 +22,15 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.llm.arrays import (
+    batched_by_size,
     last_marked,
     occurrences,
     opens_run,
+    rows_of,
     run_sizes,
     run_totals,
     scrambled,
@@ -37,21 +38,24 @@ from tidewharf.llm.arrays import (
     word_hashes,
 )
 from tidewharf.llm.frames import Store, group_count, text_bytes, total
+from tidewharf.llm.ranges import (
+    CROWDED,
+    OPEN,
+    PARCELS,
+    QUERY,
+    RANGE,
+    RANGES_PER_BUCKET,
+    REFERENCE,
+    Post,
+    together,
+    unpack,
+)
 
 CROWD = 32
 HOME_SYMBOLS = 4096
 WINDOWS_PER_STEP = 1 << 15
-RANGES_PER_BUCKET = 500_000
 BYTES_PER_BATCH = 1 << 22
 
-# A range is `count` consecutive windows of a document. Its key is the hash of its anchor while its
-# role is open, and its home once it is a reference or a query.
-RANGE = np.dtype(
-    [("key", "u8"), ("doc_id", "i8"), ("first", "i4"), ("count", "i4"), ("role", "i8")]
-)
-OPEN, CROWDED, REFERENCE, QUERY = range(4)
-
-PARCELS = "bucket long, ranges binary"
 FRAGMENTS = "doc_id long, role long, home long, start long, length long, content binary"
 
 BYTE_HASHES = scrambled(np.arange(256))
@@ -122,69 +126,45 @@ def _exchange(
 ) -> DataFrame:
     """Let ranges with equal anchors meet, and list for each document the roles they were given.
 
-    Ranges travel in compressed parcels, at a fraction of the bytes that rows would take. Those that
-    ``in_task`` leaves open are settled by ``in_bucket``, or else have no partner.
+    Those that ``in_task`` leaves open are settled by ``in_bucket``, or else have no partner.
     """
     expected = 2 * symbols / (repeats.window - repeats.anchor + 2)
-    buckets = group_count(texts, expected, RANGES_PER_BUCKET)
+    post = Post.serving(group_count(texts, expected, RANGES_PER_BUCKET))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = _batched(_pieces(batches, repeats), WINDOWS_PER_STEP, lambda piece: len(piece[2]))
-        found = (_anchored_ranges(pieces, repeats, buckets) for pieces in steps)
-        for parts in _batched(found, RANGES_PER_BUCKET, len):
-            ranges = in_task(_together(parts), repeats)
+        pieces = _pieces(batches, repeats)
+        steps = batched_by_size(pieces, WINDOWS_PER_STEP, lambda piece: len(piece[-1]))
+        found = (_anchored_ranges(step, repeats, post.buckets) for step in steps)
+        for parts in batched_by_size(found, RANGES_PER_BUCKET, len):
+            ranges = in_task(together(parts), repeats)
             is_open = ranges["role"] == OPEN
             settled = _joined_up(ranges.compress(~is_open), repeats)
-            ranges = _together([ranges.compress(is_open), settled])
-            yield from _parcels(ranges, buckets).to_batches()
+            ranges = together([ranges.compress(is_open), settled])
+            yield from post.pack(ranges).to_batches()
 
     def settle(parcels: pa.Table) -> pa.Table:
-        ranges = _unpacked(parcels)
+        ranges = unpack(parcels["ranges"].to_pylist())
         is_open = ranges["role"] == OPEN
         answers = in_bucket(ranges.compress(is_open), repeats)
         settled = [ranges.compress(~is_open), answers.compress(answers["role"] != OPEN)]
-        return _parcels(_together(settled), buckets)
+        return post.pack(together(settled))
 
-    def deliver(parcels: pa.Table) -> pa.Table:
-        ranges = _joined_up(_unpacked(parcels), repeats)
+    def by_document(parcels: pa.Table) -> pa.Table:
+        ranges = _joined_up(unpack(parcels["ranges"].to_pylist()), repeats)
         starts = np.flatnonzero(opens_run(ranges["doc_id"]))
         of_each = [part.tobytes() for part in np.split(ranges, starts)[1:]]
         return pa.table({"doc_id": ranges["doc_id"][starts], "ranges": of_each})
 
     # What a task settles depends on the order of its rows, and a retried task must send the same.
-    return (
-        texts.select("doc_id", "start", "content")
-        .sortWithinPartitions("doc_id", "start")
-        .mapInArrow(send, PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(settle, PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(deliver, "doc_id long, ranges binary")
-    )
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for row in zip(*batch.columns):
-            yield tuple(value.as_py() for value in row)
-
-
-def _batched(items: Iterable, limit: int, size_of: Callable) -> Iterator[list]:
-    batch, size = [], 0
-    for item in items:
-        batch.append(item)
-        size += size_of(item)
-        if size >= limit:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch
+    in_order = texts.select("doc_id", "start", "content").sortWithinPartitions("doc_id", "start")
+    settled = post.deliver(in_order.mapInArrow(send, PARCELS)).applyInArrow(settle, PARCELS)
+    return post.deliver(settled).applyInArrow(by_document, "doc_id long, ranges binary")
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
     """Id, start and symbol hashes of overlapping pieces that hold each window exactly once."""
     overlap = repeats.window - 1
-    for doc_id, start, content in _rows(batches):
+    for doc_id, start, content in rows_of(batches):
         symbols = repeats.symbols(content)
         for at in range(0, len(symbols) - overlap, WINDOWS_PER_STEP):
             yield doc_id, start + at, repeats.hashes(symbols[at : at + WINDOWS_PER_STEP + overlap])
@@ -242,7 +222,7 @@ def _hold_back_crowds(ranges: np.ndarray, repeats: Repeats) -> np.ndarray:
     signals["count"] = 0
     frequent[crowded] = _as(CROWDED, frequent.compress(crowded), 0)
     ranges[many] = frequent
-    return _together([ranges, signals])
+    return together([ranges, signals])
 
 
 def _gather_at_first(ranges: np.ndarray, repeats: Repeats) -> np.ndarray:
@@ -255,7 +235,7 @@ def _gather_at_first(ranges: np.ndarray, repeats: Repeats) -> np.ndarray:
     crowded = _is_crowd(size, last_place == first) | (run_totals(opens_key, is_signal) > 0)
     has_earlier = ~crowded & (place > first)
     has_later = ~crowded & (place < last_place)
-    return _together(
+    return together(
         [
             _as(CROWDED, ranges.compress(crowded & ~is_signal), 0),
             _as(QUERY, ranges.compress(has_earlier), home[has_earlier]),
@@ -277,7 +257,7 @@ def _send_to_earlier(ranges: np.ndarray, repeats: Repeats) -> np.ndarray:
     is_later = place > last_marked(opens_key)
     host = last_marked(opens_key | opens_place & (home % CROWD == 0))[place[is_later] - 1]
     hosts = host[opens_run(host)]
-    return _together(
+    return together(
         [
             single,
             ranges.compress(~is_later),
@@ -300,11 +280,6 @@ def _homes(ranges: np.ndarray) -> np.ndarray:
     return scrambled(scrambled(ranges["doc_id"]) + stretch) >> np.uint64(24)
 
 
-def _together(parts: Iterable[np.ndarray]) -> np.ndarray:
-    """The ranges of all parts. Copying them as bytes is much faster than field by field."""
-    return np.concatenate([part.view(np.uint8) for part in parts]).view(RANGE)
-
-
 def _as(role: int, ranges: np.ndarray, home: np.ndarray | int) -> np.ndarray:
     ranges["role"], ranges["key"] = role, home
     return ranges
@@ -324,37 +299,13 @@ def _joined_up(ranges: np.ndarray, repeats: Repeats) -> np.ndarray:
     return merged
 
 
-def _parcels(ranges: np.ndarray, buckets: int) -> pa.Table:
-    """Open ranges addressed by their anchor and the others by their document, as ``PARCELS``."""
-    is_open = ranges["role"] == OPEN
-    address = np.where(is_open, ranges["key"], scrambled(ranges["doc_id"]))
-    rest, bucket = np.divmod(address, np.uint64(buckets))
-    ranges["key"] = np.where(is_open, rest, ranges["key"])
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    starts = np.flatnonzero(opens_run(bucket[order]))
-    as_bytes = ranges.take(order).view(np.uint8).reshape(-1, RANGE.itemsize)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    packed = [compress(part.T.tobytes()) for part in np.split(as_bytes, starts)[1:]]
-    return pa.table(
-        {"bucket": bucket[order[starts]].astype(np.int64), "ranges": pa.array(packed, pa.binary())}
-    )
-
-
-def _unpacked(parcels: pa.Table) -> np.ndarray:
-    decompress = zstandard.ZstdDecompressor().decompress
-    return _together(
-        np.frombuffer(decompress(parcel), np.uint8).reshape(RANGE.itemsize, -1).T.ravel()
-        for parcel in parcels["ranges"].to_pylist()
-    )
-
-
 def _cut_out(parts: DataFrame, ranges: DataFrame, repeats: Repeats) -> DataFrame:
     """The fragment that each range covers, given each document's id and its parts in order."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fragments = (found for row in _rows(batches) for found in _fragments_of(*row, repeats))
+        fragments = (found for row in rows_of(batches) for found in _fragments_of(*row, repeats))
         names = [field.split()[0] for field in FRAGMENTS.split(", ")]
-        for rows in _batched(fragments, BYTES_PER_BATCH, lambda fragment: len(fragment[-1])):
+        for rows in batched_by_size(fragments, BYTES_PER_BATCH, lambda fragment: len(fragment[-1])):
             yield pa.record_batch([pa.array(column) for column in zip(*rows)], names=names)
 
     return parts.toDF("doc_id", "parts").join(ranges, "doc_id").mapInArrow(cut, FRAGMENTS)
