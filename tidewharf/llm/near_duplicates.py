@@ -2,9 +2,9 @@
 
 1. Every text gets a signature of hash minima. Texts with equal shingle sets go on as one.
 2. Signatures that agree in a whole band share a bucket.
-3. The members of a bucket are compared with its most central one, first by signature and then on
-   their full sets. That links a group of any size with one comparison per member.
-4. Buckets whose members are still in different components are searched to the end, so no link is
+3. The members of a bucket are compared with its most central one, the pivot, first by signature and
+   then on their full sets. That links a group of any size with one comparison per member.
+4. Members of one pivot that are still in different components are compared too, so no link is
    lost to step 3. A counting bound rules most members out, and the rest meet in bounded tiles.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from tidewharf.llm.arrays import opens_run, scrambled, window_hashes, word_hashe
 from tidewharf.llm.components import connected_components
 from tidewharf.llm.frames import (
     Store,
+    broadcast_if_small,
     one_row_per_id,
     text_bytes,
     with_row_results,
@@ -75,6 +76,21 @@ class MinHash:
         hashes = np.sort(window_hashes(words, width).view(np.int64))
         return hashes[opens_run(hashes)]
 
+    def signature(self, shingles: np.ndarray) -> np.ndarray:
+        """The minimum over the shingles of each universal multiply-add-shift hash."""
+        multipliers, increments = self._coefficients
+        keys = shingles.view(np.uint64) >> np.uint64(32)
+        minima = np.full(self.hashes, np.iinfo(np.uint64).max, np.uint64)
+        for start in range(0, len(keys), SHINGLES_PER_STEP):
+            hashes = multipliers * keys[start : start + SHINGLES_PER_STEP]
+            hashes += increments
+            np.minimum(minima, hashes.min(axis=1), out=minima)
+        return (minima >> np.uint64(32)).astype(np.int32)
+
+    @cached_property
+    def _coefficients(self) -> np.ndarray:
+        return scrambled(np.arange(2 * self.hashes)).reshape(2, -1, 1)
+
 
 def find_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -97,12 +113,13 @@ def find_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
         )
         distinct = sketches.join(classes, F.col("doc_id") == F.col("node"), "left_semi")
         members = store(_bucket_members(distinct, scheme, store))
-        sets = store(_full_sets(texts.join(members, "doc_id", "left_semi"), scheme))
+        involved = members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
+        sets = store(_full_sets(texts.join(broadcast_if_small(involved), "doc_id"), scheme))
 
-        components = connected_components(_pivot_links(members, sketches, sets, scheme), store)
+        components = connected_components(_pivot_links(members, sets, scheme), store)
         undecided = _undecided(members, components, sets, scheme, store)
         if not undecided.isEmpty():
-            further = _tile_links(undecided, sketches, sets, scheme)
+            further = _tile_links(undecided, sets, scheme)
             components = connected_components(components.union(further), store)
 
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
@@ -115,39 +132,32 @@ def find_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The documents that :func:`find_near_duplicates` keeps, with all their columns."""
-    copies = find_near_duplicates(docs, scheme).where("NOT kept")
-    return one_row_per_id(docs).join(copies, "doc_id", "left_anti")
+    copies = find_near_duplicates(docs, scheme).where("NOT kept").select("doc_id")
+    return one_row_per_id(docs).join(broadcast_if_small(copies), "doc_id", "left_anti")
 
 
 def _sketches(texts: DataFrame, scheme: MinHash) -> DataFrame:
-    multipliers, increments = scrambled(np.arange(2 * scheme.hashes)).reshape(2, -1, 1)
-    sketch = partial(_sketch, scheme, multipliers, increments)
+    def sketch(text: bytes) -> tuple[int, bytes, np.ndarray]:
+        shingles = scheme.shingles(text)
+        return len(shingles), xxhash.xxh3_128_digest(shingles), scheme.signature(shingles)
+
     schema = "n_shingles long, digest binary, signature array<int>"
     return with_row_results(texts, sketch, schema, text_bytes()).drop("text")
 
 
-def _sketch(scheme: MinHash, multipliers: np.ndarray, increments: np.ndarray, text: bytes) -> tuple:
-    """The size, digest and signature of the text's set, by multiply-add-shift hashing."""
-    shingles = scheme.shingles(text)
-    keys = shingles.view(np.uint64) >> np.uint64(32)
-    minima = np.full(scheme.hashes, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(keys), SHINGLES_PER_STEP):
-        hashes = multipliers * keys[start : start + SHINGLES_PER_STEP]
-        hashes += increments
-        np.minimum(minima, hashes.min(axis=1), out=minima)
-    signature = (minima >> np.uint64(32)).astype(np.int32)
-    return len(shingles), xxhash.xxh3_128_digest(shingles), signature
-
-
 def _full_sets(texts: DataFrame, scheme: MinHash) -> DataFrame:
-    def full_set(text: bytes) -> tuple[np.ndarray]:
-        return (scheme.shingles(text),)
+    """Sets are larger than their texts, so only candidates have theirs made again and stored."""
+
+    def full_set(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        shingles = scheme.shingles(text)
+        return shingles, scheme.signature(shingles)
 
-    return with_row_results(texts, full_set, "shingles array<long>", text_bytes()).drop("text")
+    schema = "shingles array<long>, signature array<int>"
+    return with_row_results(texts, full_set, schema, text_bytes()).drop("text")
 
 
 def _bucket_members(sketches: DataFrame, scheme: MinHash, store: Store) -> DataFrame:
-    """``bucket``, ``doc_id``, ``n_shingles`` and ``pivot``, for buckets with several members.
+    """Each ``doc_id`` with every other document that is the ``pivot`` of one of its buckets.
 
     The pivot is the member with the most company over all bands. Among variants of one original,
     that is the one closest to it.
@@ -156,62 +166,60 @@ def _bucket_members(sketches: DataFrame, scheme: MinHash, store: Store) -> DataF
         F.xxhash64(F.lit(start), F.slice("signature", start + 1, scheme.band_rows))
         for start in range(0, scheme.hashes, scheme.band_rows)
     ]
-    entries = sketches.select("doc_id", "n_shingles", F.explode(F.array(*bands)).alias("bucket"))
+    entries = sketches.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
     shared = splittable(entries.groupBy("bucket").count().where("count > 1"))
     company = F.sum("count").over(Window.partitionBy("doc_id"))
     members = store(entries.join(shared, "bucket").withColumn("company", company))
     pivots = members.groupBy("bucket").agg(
         F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("pivot")
     )
-    return members.join(splittable(pivots), "bucket").drop("count", "company")
+    pairs = members.join(splittable(pivots), "bucket").select("doc_id", "pivot")
+    return pairs.where("doc_id != pivot").distinct()
 
 
-def _pivot_links(
-    members: DataFrame, sketches: DataFrame, sets: DataFrame, scheme: MinHash
-) -> DataFrame:
+def _pivot_links(members: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
     """The confirmed links between members and their pivots."""
 
-    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        values = table.select("doc_id", column)
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        values = sets.select("doc_id", column)
         own, other = values.toDF("doc_id", "own"), values.toDF("pivot", "other")
         return pairs.select("doc_id", "pivot").join(own, "doc_id").join(other, "pivot")
 
     def size(array: Column | str) -> Column:
         return F.size(array).cast("long")
 
-    pairs = members.where("doc_id != pivot").select("doc_id", "pivot").distinct()
     agreement = size(F.array_remove(F.zip_with("own", "other", lambda a, b: a == b), False))
-    likely = with_both(pairs, sketches, "signature").where(agreement >= scheme.min_agreement)
+    likely = with_both(members, "signature").where(agreement >= scheme.min_agreement)
     confirmed = scheme.is_link(size(F.array_intersect("own", "other")), size("own"), size("other"))
-    return with_both(likely, sets, "shingles").where(confirmed).select("doc_id", "pivot")
+    return with_both(likely, "shingles").where(confirmed).select("doc_id", "pivot")
 
 
 def _undecided(
     members: DataFrame, components: DataFrame, sets: DataFrame, scheme: MinHash, store: Store
 ) -> DataFrame:
-    """The members, with their ``component``, that may yet be linked to another in their bucket.
+    """The members, with ``component`` and ``size``, that may yet link to another of their pivot.
 
     Such a link needs ``percent`` of the member's shingles to occur in other components. Documents
     that merely share a passage fail that test, however many they are.
     """
-    others = (
-        members.where("doc_id != pivot")
-        .join(components.toDF("doc_id", "component"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    )
-    mixed = store(_spanning_components(others, "bucket"))
+    labelled = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = store(_spanning_components(labelled, "pivot"))
     if mixed.isEmpty():
         return mixed
-    documents = mixed.select("doc_id", "component", "n_shingles").distinct()
-    shingles = documents.join(sets, "doc_id").withColumn("shingles", F.explode("shingles"))
+    shingles = (
+        mixed.select("doc_id", "component")
+        .distinct()
+        .join(sets, "doc_id")
+        .selectExpr("doc_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
+    )
     reachable = (
-        _spanning_components(shingles, "shingles")
-        .groupBy("doc_id", "n_shingles")
+        _spanning_components(shingles, "shingle")
+        .groupBy("doc_id", "size")
         .count()
-        .where(100 * F.col("count") >= scheme.percent * F.col("n_shingles"))
+        .where(scheme.is_link(F.col("count"), F.col("count"), F.col("size")))
     )
-    remaining = store(mixed.join(reachable, "doc_id", "left_semi"))
-    return store(_spanning_components(remaining, "bucket"))
+    return store(mixed.join(reachable.drop("count"), "doc_id"))
 
 
 def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
@@ -220,9 +228,7 @@ def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(splittable(spans.where("spans")), key, "left_semi")
 
 
-def _tile_links(
-    undecided: DataFrame, sketches: DataFrame, sets: DataFrame, scheme: MinHash
-) -> DataFrame:
+def _tile_links(undecided: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
     """Enough links between components to stand for all that the undecided members have."""
 
     def search(tile: pa.Table) -> pa.Table:
@@ -230,22 +236,21 @@ def _tile_links(
 
     return (
         _tiles(undecided)
-        .join(sketches.select("doc_id", "signature"), "doc_id")
         .join(sets, "doc_id")
-        .groupBy("bucket", "tile_row", "tile_column")
+        .groupBy("pivot", "tile_row", "tile_column")
         .applyInArrow(search, "node long, component long")
     )
 
 
 def _tiles(undecided: DataFrame) -> DataFrame:
-    """Each member in every tile of its block. A tile is a pair of blocks of one bucket.
+    """Each member in every tile of its block. A tile is a pair of blocks of one pivot.
 
-    The bucket's largest component has blocks of its own, which need not meet each other.
+    The members' largest component has blocks of its own, which need not meet each other.
     """
-    weights = undecided.groupBy("bucket", "component").agg(
-        F.sum(F.col("n_shingles") + MEMBER_WEIGHT).alias("weight")
+    weights = undecided.groupBy("pivot", "component").agg(
+        F.sum(F.col("size") + MEMBER_WEIGHT).alias("weight")
     )
-    layouts = weights.groupBy("bucket").agg(
+    layouts = weights.groupBy("pivot").agg(
         F.max_by("component", F.struct("weight", "component")).alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("mixed_blocks"),
         F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("own_blocks"),
@@ -255,12 +260,12 @@ def _tiles(undecided: DataFrame) -> DataFrame:
     block = F.when(in_largest, mixed + F.pmod(spread, own)).otherwise(F.pmod(spread, mixed))
     partners = F.sequence(F.lit(0), F.when(in_largest, mixed).otherwise(mixed + own) - 1)
     return (
-        undecided.join(splittable(layouts), "bucket")
+        undecided.join(splittable(layouts.where("mixed_blocks > 0")), "pivot")
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .where("partner != block")
         .select(
-            "bucket",
+            "pivot",
             F.least("block", "partner").alias("tile_row"),
             F.greatest("block", "partner").alias("tile_column"),
             "doc_id",
