@@ -92,10 +92,10 @@ def working_tables() -> Iterator[Store]:
         yield store
 
 
-def with_batch_results(
-    df: DataFrame, compute: Callable[..., Iterable[tuple]], schema: str, *inputs: Column | str
-) -> DataFrame:
-    """Add or replace the columns of ``schema``, without a shuffle.
+def batch_results(
+    compute: Callable[..., Iterable[tuple]], schema: str, *inputs: Column | str
+) -> dict[str, Column]:
+    """The columns of ``schema`` by name, computed in Python where the rows lie.
 
     ``compute`` receives a list of values for each input and gives a tuple for each row.
     """
@@ -104,18 +104,26 @@ def with_batch_results(
 
     @F.arrow_udf(fields)
     def results(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array([], arrow_type)]
+        # Arrow's own pool would keep freed memory for as long as the worker lives.
+        parts, pool = [pa.array([], arrow_type)], pa.system_memory_pool()
         for start in range(0, len(columns[0]), ROWS_PER_CALL):
             values = (column.slice(start, ROWS_PER_CALL).to_pylist() for column in columns)
-            parts.append(pa.array(list(compute(*values)), arrow_type))
-        return pa.concat_arrays(parts)
+            parts.append(pa.array(list(compute(*values)), arrow_type, memory_pool=pool))
+        return pa.concat_arrays(parts, pool)
 
     result = results(*inputs)
-    return df.withColumns({name: result[name] for name in fields.names})
+    return {name: result[name] for name in fields.names}
+
+
+def row_results(
+    compute: Callable[..., tuple], schema: str, *inputs: Column | str
+) -> dict[str, Column]:
+    """Like :func:`batch_results`, for a function of one row's values."""
+    return batch_results(partial(map, compute), schema, *inputs)
 
 
 def with_row_results(
     df: DataFrame, compute: Callable[..., tuple], schema: str, *inputs: Column | str
 ) -> DataFrame:
-    """Like :func:`with_batch_results`, for a function of one row's values."""
-    return with_batch_results(df, partial(map, compute), schema, *inputs)
+    """Add the :func:`row_results` to the frame, replacing columns with their names."""
+    return df.withColumns(row_results(compute, schema, *inputs))

@@ -9,11 +9,12 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from tidewharf.llm.arrays import batched_by_size, opens_run, scrambled
 
@@ -64,11 +65,12 @@ class PreTokenizer:
     def __init__(self, definition: str, cache_size: int) -> None:
         tokenizer = Tokenizer.from_str(definition)
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._encode = tokenizer.model.tokenize
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         longest_first = sorted(added, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._classes = np.zeros(0x110000, np.uint8)
+        # Nothing here refers back to this object, so the cache is freed as soon as it is dropped.
+        self._length = partial(_encoded_length, tokenizer.model)
         self._cached_length = lru_cache(cache_size)(self._length)
 
     def special_tokens(self, text: str) -> int:
@@ -82,9 +84,6 @@ class PreTokenizer:
         lengths = ((cached if b - a <= MAX_HASHED_LENGTH else direct)(text[a:b]) for a, b in spans)
         return np.fromiter(lengths, np.int64, len(chosen))
 
-    def _length(self, pre_token: str) -> int:
-        return len(self._encode(pre_token.encode().decode("latin-1").translate(BYTE_SPELLING)))
-
     def split(self, texts: Iterable[str]) -> Iterator[PreTokens]:
         """All pre-tokens of the texts, in steps of bounded size."""
         parts = ((row, part) for row, text in enumerate(texts) for part in self._segments(text))
@@ -131,6 +130,10 @@ class PreTokenizer:
         return self._classes.take(codes)
 
 
+def _encoded_length(model: Model, pre_token: str) -> int:
+    return len(model.tokenize(pre_token.encode().decode("latin-1").translate(BYTE_SPELLING)))
+
+
 def _boundaries(codes: np.ndarray, classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Whether a pre-token starts at each character, given the edges of the segments, end included.
 

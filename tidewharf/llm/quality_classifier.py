@@ -22,7 +22,7 @@ from tidewharf.llm.factorisation_machine import (
     as_batch,
     fit_machine,
 )
-from tidewharf.llm.frames import labelled_sample, text_bytes, with_batch_results, with_row_results
+from tidewharf.llm.frames import batch_results, labelled_sample, text_bytes, with_row_results
 from tidewharf.llm.text_shape import SHAPE_FEATURES, shape_features
 
 WORD_BUCKETS = 1 << 15
@@ -91,7 +91,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             yield tuple(machine.probabilities(as_batch([_standardised(row, means, scales)])))
 
     buckets = _metadata_buckets(docs, model.metadata)
-    scored = with_batch_results(docs, score, "score double", text_bytes(), buckets)
+    scored = docs.withColumns(batch_results(score, "score double", text_bytes(), buckets))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

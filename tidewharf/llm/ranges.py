@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 
 from tidewharf.llm.arrays import batched_by_size, opens_run, rows_of, scrambled
 
-RANGES_PER_BUCKET = 500_000
+RANGES_PER_BUCKET = 250_000
 MAX_FAN_OUT = 4096
 
 # A range is `count` consecutive windows of a document. Its key is the hash of its anchor while its

@@ -14,8 +14,8 @@ from tidewharf.llm.frames import (
     broadcast_if_small,
     group_count,
     one_row_per_id,
+    row_results,
     total,
-    with_row_results,
     working_tables,
 )
 from tidewharf.llm.ranges import QUERY, REFERENCE
@@ -71,12 +71,10 @@ def remove_repeated_words(
         shuffled = fragments.where(~is_broadcast).groupBy("shard").applyInArrow(search, SPANS)
         spans = cut_lineage(maximal_spans(in_place.union(shuffled)))
 
-    return with_row_results(
-        with_removed_spans(docs, broadcast_if_small(spans, "removed_spans")),
-        _without_spans,
-        "text string, n_words long",
-        F.col("text").cast("binary"),
-        "removed_spans",
+    content = F.col("text").cast("binary")
+    cut = row_results(_without_spans, "rewritten string, n_words long", content, "removed_spans")
+    return with_removed_spans(docs, broadcast_if_small(spans, "removed_spans")).withColumns(
+        {"text": F.coalesce(cut["rewritten"], "text"), "n_words": cut["n_words"]}
     )
 
 
@@ -145,11 +143,12 @@ def _repeated_spans(shard: Shard, queries: pa.Table, min_words: int) -> pa.Table
 
 
 def _without_spans(text: bytes | None, spans: list[dict[str, int]]) -> tuple[str | None, int]:
-    """The text less the spans' words and the white space after them, and its words before."""
-    if text is None:
-        return None, 0
+    """The text less the spans' words and the white space after them, and its words before.
+
+    A text that stays as it is need not be sent back.
+    """
     if not spans:
-        return text.decode(errors="replace"), len(text.split())
+        return None, len((text or b"").split())
     offsets = [*(word.start() for word in WORD.finditer(text)), len(text)]
     cuts = [0, *(offsets[span[edge]] for span in spans for edge in ("start", "end")), len(text)]
     kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))

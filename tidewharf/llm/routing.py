@@ -308,7 +308,10 @@ def _cut_out(parts: DataFrame, ranges: DataFrame, repeats: Repeats) -> DataFrame
         for rows in batched_by_size(fragments, BYTES_PER_BATCH, lambda fragment: len(fragment[-1])):
             yield pa.record_batch([pa.array(column) for column in zip(*rows)], names=names)
 
-    return parts.toDF("doc_id", "parts").join(ranges, "doc_id").mapInArrow(cut, FRAGMENTS)
+    # A large join needs this shuffle anyway. Without it, a small one would put two Python steps in
+    # one task, and each core would keep a second worker from then on.
+    by_document = ranges.repartition("doc_id")
+    return parts.toDF("doc_id", "parts").join(by_document, "doc_id").mapInArrow(cut, FRAGMENTS)
 
 
 def _fragments_of(doc_id: int, parts: list[dict], wanted: bytes, repeats: Repeats) -> Iterator:

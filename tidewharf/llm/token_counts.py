@@ -15,14 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
 from tidewharf.llm.arrays import opens_run, run_sizes
-from tidewharf.llm.frames import text_bytes, with_batch_results
+from tidewharf.llm.frames import batch_results, text_bytes
 from tidewharf.llm.pre_tokens import PreTokenizer, PreTokens, require_byte_level
 
-CACHE_ENTRIES = 1 << 18
+CACHE_ENTRIES = 1 << 17
 SUMMARIES_PER_MERGE = 8
 SUMMARY = np.dtype([("hash", "u8"), ("count", "i8"), ("length", "u1")])
 
@@ -76,7 +76,7 @@ def count_tokens(
             np.add.at(counts, found.rows, lengths)
         return zip(counts.tolist())
 
-    return with_batch_results(docs, count, "n_tokens long", text_bytes())
+    return docs.withColumns(batch_results(count, "n_tokens long", text_bytes()))
 
 
 def build_length_table(docs: DataFrame, tokenizer_path: str, entries: int = 1 << 18) -> LengthTable:
@@ -95,13 +95,20 @@ def build_length_table(docs: DataFrame, tokenizer_path: str, entries: int = 1 <<
             parts.append(_recurring(tokenizer, found))
             if sum(map(len, parts)) > 2 * entries * SUMMARY.itemsize:
                 parts = [merge(*parts)]
-        yield pa.record_batch({"summary": [merge(*parts)]})
+        yield from as_row(TaskContext.get().partitionId(), parts).to_batches()
 
-    # DataFrames have no tree-shaped merge, and a flat one would bring all summaries to one place.
-    texts = docs.select(text_bytes().alias("text"))
-    summaries = texts.mapInArrow(summarise, "summary binary").rdd.keys()
-    depth = math.ceil(math.log(summaries.getNumPartitions() + 2, SUMMARIES_PER_MERGE))
-    return _hash_table(np.frombuffer(summaries.treeAggregate(b"", merge, merge, depth), SUMMARY))
+    def merge_branch(rows: pa.Table) -> pa.Table:
+        return as_row(rows["branch"][0].as_py(), rows["summary"].to_pylist())
+
+    def as_row(number: int, parts: list[bytes]) -> pa.Table:
+        return pa.table({"branch": [number // SUMMARIES_PER_MERGE], "summary": [merge(*parts)]})
+
+    texts, schema = docs.select(text_bytes().alias("text")), "branch long, summary binary"
+    summaries, remaining = texts.mapInArrow(summarise, schema), texts.rdd.getNumPartitions()
+    while remaining > 1:
+        summaries = summaries.groupBy("branch").applyInArrow(merge_branch, schema)
+        remaining = math.ceil(remaining / SUMMARIES_PER_MERGE)
+    return _hash_table(np.frombuffer(merge(*(row.summary for row in summaries.collect())), SUMMARY))
 
 
 def _share_tokenizer(docs: DataFrame, path: str) -> Broadcast:
