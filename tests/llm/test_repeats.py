@@ -84,6 +84,15 @@ def test_words_are_removed_exactly_however_many_shards_are_broadcast(
         assert any(removed) or row.text == text
 
 
+@pytest.mark.parametrize(
+    ("remove", "removed"),
+    [(remove_repeated_bytes, [0, 2_400_000]), (remove_repeated_words, [1_199_999, 1_200_000])],
+)
+def test_huge_texts_of_one_word(spark, remove, removed):
+    result = remove(documents(spark, {1: "a " * 1_200_000, 2: "a " * 1_200_000}))
+    assert rows(result, "doc_id", "n_removed") == list(enumerate(removed, 1))
+
+
 def test_the_layout_around_a_removed_passage_stays(spark):
     corpus = {1: "a b c", 2: " x\n\na  b\tc y\nz a b c\n", 3: "c a b"}
     assert rows(remove_repeated_words(documents(spark, corpus), 3), "doc_id", "text") == [

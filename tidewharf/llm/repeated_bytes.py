@@ -17,7 +17,7 @@ from tidewharf.llm.frames import (
     working_tables,
 )
 from tidewharf.llm.ranges import QUERY, REFERENCE
-from tidewharf.llm.routing import Repeats, places, route_fragments, with_role
+from tidewharf.llm.routing import Repeats, in_steps, places, route_fragments, with_role
 from tidewharf.llm.run_length_index import RunLengthIndex
 from tidewharf.llm.spans import SPANS, covered_spans, maximal_spans, with_removed_spans
 from tidewharf.session import cut_lineage
@@ -66,10 +66,14 @@ def _repeated_spans(fragments: pa.Table, min_length: int) -> pa.Table:
     index = RunLengthIndex(
         passages["content"].to_pylist(), passages["doc_id_min"].to_pylist(), min_length
     )
-    lengths, found_at = index.matching_statistics(queries["content"].to_pylist())
-    doc_ids, positions = places(queries)
-    starts_repeat = (lengths >= min_length) & (index.earliest_owners(found_at) < doc_ids)
-    return covered_spans(doc_ids, positions, starts_repeat, min_length)
+
+    def stream(step: pa.Table) -> pa.Table:
+        lengths, found_at = index.matching_statistics(step["content"].to_pylist())
+        doc_ids, positions = places(step)
+        starts_repeat = (lengths >= min_length) & (index.earliest_owners(found_at) < doc_ids)
+        return covered_spans(doc_ids, positions, starts_repeat, min_length)
+
+    return pa.concat_tables(map(stream, in_steps(queries)))
 
 
 def _outside_spans() -> Column:

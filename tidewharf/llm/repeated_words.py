@@ -19,13 +19,12 @@ from tidewharf.llm.frames import (
     working_tables,
 )
 from tidewharf.llm.ranges import QUERY, REFERENCE
-from tidewharf.llm.routing import Repeats, places, route_fragments, with_role
+from tidewharf.llm.routing import Repeats, in_steps, places, route_fragments, with_role
 from tidewharf.llm.spans import SPANS, covered_spans, maximal_spans, with_removed_spans
 from tidewharf.llm.suffix_automaton import SuffixAutomaton, build_automaton, matching_statistics
 from tidewharf.session import cut_lineage
 
 MAX_BROADCAST_SHARDS = 1000
-QUERY_WORDS_PER_STEP = 500_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 # The arrays of a reference shard: its automaton, and the document and position of each word.
@@ -117,9 +116,8 @@ def _search_by_broadcast(fragments: DataFrame, min_words: int) -> DataFrame:
     def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shard_of = batch["shard"].to_numpy()
-            step_of = np.cumsum(batch["length"].to_numpy()) // QUERY_WORDS_PER_STEP
-            for shard, step in set(zip(shard_of, step_of)):
-                queries = pa.table(batch.filter((shard_of == shard) & (step_of == step)))
+            for shard in np.unique(shard_of):
+                queries = pa.table(batch.filter(shard_of == shard))
                 yield from _repeated_spans(shared.value[shard], queries, min_words).to_batches()
 
     return fragments.where(F.col("role") == QUERY).mapInArrow(stream, SPANS)
@@ -134,12 +132,16 @@ def _reference_shard(fragments: pa.Table) -> Shard:
 def _repeated_spans(shard: Shard, queries: pa.Table, min_words: int) -> pa.Table:
     """The spans of the queries whose first match among the references ends earlier than they do."""
     automaton = SuffixAutomaton(*(shard[name] for name in SuffixAutomaton._fields))
-    lengths, first_ends = matching_statistics(automaton, queries["content"].to_pylist(), min_words)
-    doc_ids, positions = places(queries)
-    first_doc, first_position = shard["doc_ids"][first_ends], shard["positions"][first_ends]
-    is_later = (first_doc < doc_ids) | (first_doc == doc_ids) & (first_position < positions)
-    ends_repeat = is_later & (lengths >= min_words)
-    return covered_spans(doc_ids, positions - min_words + 1, ends_repeat, min_words)
+
+    def stream(step: pa.Table) -> pa.Table:
+        lengths, first_ends = matching_statistics(automaton, step["content"].to_pylist(), min_words)
+        doc_ids, positions = places(step)
+        first_doc, first_position = shard["doc_ids"][first_ends], shard["positions"][first_ends]
+        is_later = (first_doc < doc_ids) | (first_doc == doc_ids) & (first_position < positions)
+        ends_repeat = is_later & (lengths >= min_words)
+        return covered_spans(doc_ids, positions - min_words + 1, ends_repeat, min_words)
+
+    return pa.concat_tables(map(stream, in_steps(queries)))
 
 
 def _without_spans(text: bytes | None, spans: list[dict[str, int]]) -> tuple[str | None, int]:

@@ -54,6 +54,7 @@ from tidewharf.llm.ranges import (
 CROWD = 32
 HOME_SYMBOLS = 4096
 WINDOWS_PER_STEP = 1 << 15
+SYMBOLS_PER_STREAM = 1 << 20
 BYTES_PER_BATCH = 1 << 22
 
 FRAGMENTS = "doc_id long, role long, home long, start long, length long, content binary"
@@ -260,7 +261,7 @@ def _send_to_earlier(ranges: np.ndarray, repeats: Repeats) -> np.ndarray:
     return together(
         [
             single,
-            ranges.compress(~is_later),
+            _joined_up(ranges.compress(~is_later), repeats),
             _as(QUERY, ranges.compress(is_later), home[host]),
             _as(REFERENCE, ranges.take(hosts), home[hosts]),
         ]
@@ -320,9 +321,11 @@ def _fragments_of(doc_id: int, parts: list[dict], wanted: bytes, repeats: Repeat
         symbols = repeats.symbols(part["content"])
         while ranges and ranges[-1][0] >= part["start"]:
             first, count, role, home = ranges.pop()
-            at = first - part["start"]
-            covered = symbols[at : at + count + repeats.window - 1]
-            yield doc_id, role, home, first, len(covered), repeats.content(covered)
+            step = count if role == CROWDED else WINDOWS_PER_STEP
+            for start in range(first, first + count, step):
+                at, windows = start - part["start"], min(step, first + count - start)
+                covered = symbols[at : at + windows + repeats.window - 1]
+                yield doc_id, role, home, start, len(covered), repeats.content(covered)
 
 
 def with_role(fragments: pa.Table, role: int) -> pa.Table:
@@ -331,6 +334,12 @@ def with_role(fragments: pa.Table, role: int) -> pa.Table:
     return chosen.sort_by([("doc_id", "ascending"), ("start", "ascending")])
 
 
+def in_steps(queries: pa.Table) -> Iterator[pa.Table]:
+    """The fragments in consecutive slices of about ``SYMBOLS_PER_STREAM`` symbols."""
+    opens = opens_run(np.cumsum(queries["length"].to_numpy()) // SYMBOLS_PER_STREAM)
+    return map(queries.slice, np.flatnonzero(opens), run_sizes(opens))
+
+
 def places(fragments: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Document and position of each symbol, with the fragments in a row and a gap after each."""
     sizes = fragments["length"].to_numpy() + 1
