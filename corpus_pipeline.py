@@ -32,7 +32,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occurred earlier, and drop documents that had nothing else."""
-    cut = remove_repeated_words(docs).where("n_removed = 0 OR n_removed < n_words")
+    # The one-element explode keeps the filter from running the Python step a second time.
+    stays = F.explode(F.array(F.expr("n_removed = 0 OR n_removed < n_words")))
+    cut = remove_repeated_words(docs).withColumn("stays", stays).where("stays")
     return _as_documents(cut.withColumn("n_chars", F.length("text").cast("long")))
 
 
