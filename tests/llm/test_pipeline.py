@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import documents, edited, prose, with_extras
-from tests.support import rows
+from tests.support import plan_of, rows
 
 CLEAN, JUNK = range(60), range(100, 130)
 COPY, NEAR_COPY, QUOTING, EXCERPT, LEAKED, LONG, EMPTY, NULL = range(200, 208)
@@ -36,7 +36,9 @@ def outcomes(monkeypatch) -> list[list]:
     def watched(stage):
         def run_stage(spark, docs, sf_dir):
             handed.append(docs.collect())
-            return stage(spark, with_extras(docs, "kept n_removed contaminated copy"), sf_dir)
+            result = stage(spark, with_extras(docs, "kept n_removed stays contaminated"), sf_dir)
+            assert plan_of(result).count("ArrowEvalPython") <= 1
+            return result
 
         return run_stage
 
