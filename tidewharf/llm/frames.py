@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import partial
@@ -104,17 +106,24 @@ def batch_results(
 
     @F.arrow_udf(fields)
     def results(*columns: pa.Array) -> pa.Array:
-        # Arrow's own pool would keep freed memory for as long as the worker lives.
         parts, pool = [pa.array([], arrow_type)], pa.system_memory_pool()
         for start in range(0, len(columns[0]), ROWS_PER_CALL):
             values = (column.slice(start, ROWS_PER_CALL).to_pylist() for column in columns)
             parts.append(pa.array(list(compute(*values)), arrow_type, memory_pool=pool))
+        _release_freed_memory()
         return pa.concat_arrays(parts, pool)
 
     result = results(*inputs)
     return {name: result[name] for name in fields.names}
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive jobs, and their allocators would keep the peak of every job before."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def row_results(
     compute: Callable[..., tuple], schema: str, *inputs: Column | str
 ) -> dict[str, Column]:

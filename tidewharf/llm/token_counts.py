@@ -22,7 +22,7 @@ from tidewharf.llm.arrays import opens_run, run_sizes
 from tidewharf.llm.frames import batch_results, text_bytes
 from tidewharf.llm.pre_tokens import PreTokenizer, PreTokens, require_byte_level
 
-CACHE_ENTRIES = 1 << 17
+CACHE_ENTRIES = 1 << 16
 SUMMARIES_PER_MERGE = 8
 SUMMARY = np.dtype([("hash", "u8"), ("count", "i8"), ("length", "u1")])
 
