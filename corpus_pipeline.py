@@ -17,10 +17,17 @@ from tidewharf.llm.repeated_words import remove_repeated_words
 from tidewharf.session import cut_lineage
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    As the first stage, it also has the session hand texts to Python in small batches, unless the
+    caller chose a size. Executors keep buffers as large as the largest batch through all stages.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     scored = jobs.with_quality_scores(docs, jobs.training_labels(spark, sf_dir))
     return _as_documents(scored.where("predicted = 1"))
 
