@@ -26,6 +26,19 @@ def spoken(example) -> list[str]:
     return [example.text[start:end].removesuffix(TURN_END) for start, end in example.loss_spans]
 
 
+def joined(result) -> dict[tuple, dict]:
+    """The parts of each dialogue and perspective, put together in order."""
+    examples = {}
+    for row in result.orderBy("part").collect():
+        empty = {"n_turns": 0, "text": "", "loss_spans": [], "input_ids": [], "loss_mask": []}
+        example = examples.setdefault((row.conv_id, row.perspective), empty)
+        offset = len(example["text"])
+        example["loss_spans"] += [(offset + start, offset + end) for start, end in row.loss_spans]
+        for name in ("n_turns", "text", "input_ids", "loss_mask"):
+            example[name] += row[name]
+    return examples
+
+
 def test_every_participant_is_the_assistant_once(spark, tokenizer_path, chat_tokenizer):
     said = [("system", "Be brief."), ("Ann", "Hi 😀"), ('B "o"', "Yo")]
     said += [("Cy", "\nHm"), ("Ann", "Bye")]
@@ -68,6 +81,28 @@ def test_a_long_dialogue_continues_in_bounded_parts_and_loses_nothing(spark, tok
         assert heard == [text for speaker, text in said if speaker == name]
 
 
+def test_the_parts_of_a_perspective_join_to_the_unsplit_example(spark, tokenizer_path):
+    # These turns are made up for the test. The long one fills a part of the default size.
+    long = "long " * 14_000
+    dialogues = {
+        1: [("user", long), ("assistant", "Reply")],
+        2: [("system", long), ("user", "Hi 😀"), ("assistant", "Hello")],
+        3: [("Ann", long), ("system", long), ("Bo", "Yo"), ("Cy", long), ("system", "Closed")],
+        None: [("Di", long), (None, "Who?")],
+    }
+    casts = {1: "user assistant", 2: "user assistant", 3: "Ann Bo Cy", None: "Di unknown"}
+    data = [(conv, n, *turn) for conv, said in dialogues.items() for n, turn in enumerate(said)]
+    turns = spark.createDataFrame(data, TURNS)
+
+    result = rotate_perspectives(turns, tokenizer_path)
+    assert {row.conv_id for row in result.where("part > 0").collect()} == dialogues.keys()
+    examples = joined(result)
+    assert {key: example["n_turns"] for key, example in examples.items()} == {
+        (conv, name): len(dialogues[conv]) for conv, cast in casts.items() for name in cast.split()
+    }
+    assert examples == joined(rotate_perspectives(turns, tokenizer_path, part_chars=10**9))
+
+
 def test_nulls_ties_repeated_rows_and_clashing_columns(spark, tokenizer_path):
     data = [
         *[(1, 0, "a", "first")] * 2,

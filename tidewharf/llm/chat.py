@@ -42,8 +42,10 @@ def rotate_perspectives(
     ``tokenizers`` file lacks get the next free ids. A marker spelt out in a turn stays plain text.
 
     A dialogue beyond ``part_chars`` continues in a further ``part``, so no task holds all of an
-    endless one. Turns are never cut, however long. A part has an example for everyone who speaks in
-    it; one with only system turns has nothing to learn from and gives none.
+    endless one. Turns are never cut, however long. Every part has a row for every participant of
+    the dialogue, even one who is silent in it, so a perspective's rows joined in order of ``part``
+    are its whole example. Part numbers may skip, and ``loss_spans`` count from the start of their
+    own row. A dialogue with only system turns has no participant and gives no example.
 
     A null text is empty and a null speaker is ``unknown``. Turns without a number come last, and
     turns without a ``conv_id`` form one dialogue. Repeated rows count once. Different rows with the
@@ -61,8 +63,8 @@ def rotate_perspectives(
         examples = (
             {"conv_id": conv_id.as_py(), "part": part.as_py(), **example}
             for batch in batches
-            for conv_id, part, speakers, texts in zip(*batch.columns)
-            for example in template.examples(speakers.as_py(), texts.as_py())
+            for conv_id, part, participants, speakers, texts in zip(*batch.columns)
+            for example in template.examples(participants.as_py(), speakers.as_py(), texts.as_py())
         )
         for rows in batched(examples, EXAMPLES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
@@ -71,30 +73,50 @@ def rotate_perspectives(
 
 
 def _dialogue_parts(turns: DataFrame, speaker: str, part_chars: int) -> DataFrame:
-    """``conv_id``, ``part``, and the speakers and texts of the turns that start in that part."""
-    distinct = turns.select(
+    """``conv_id``, ``part``, the dialogue's participants, and the turns that start in that part."""
+    cleaned = turns.select(
         "conv_id",
         F.col("turn").cast("long"),
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"),
-    ).distinct()
+    )
 
     unnumbered, content = F.col("turn").isNull(), F.xxhash64("speaker", "text")
     coarse = F.coalesce(F.floor(F.col("turn") / TURNS_PER_SLICE), F.shiftright(content, 52))
     size = F.length("speaker").cast("long") + F.length("text") + TURN_OVERHEAD
+    place = F.struct(unnumbered, "turn", content)
     measured = with_running_total(
-        distinct.withColumn("place", F.struct(unnumbered, "turn", content)),
+        cleaned.distinct().withColumns({"place": place, "size": size}),
         "end",
-        size,
+        F.col("size"),
         keys=["conv_id"],
         order="place",
         slice_by=F.struct(unnumbered, coarse),
     )
+    placed = measured.withColumn("part", F.floor((F.col("end") - F.col("size")) / part_chars))
+    # Joining the texts by dialogue would send all of a long one to a single task. The participants
+    # are joined to the parts' keys instead, and meet the texts where each part is gathered.
+    casts = _with_participants(placed.select("conv_id", "part").distinct(), cleaned)
     return (
-        measured.groupBy("conv_id", F.floor((F.col("end") - size) / part_chars).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns"))
-        .select("conv_id", "part", "turns.speaker", "turns.text")
+        placed.select("conv_id", "part", F.struct("place", "speaker", "text").alias("said"))
+        .unionByName(casts, allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(
+            F.flatten(F.collect_list("participants")).alias("participants"),
+            F.sort_array(F.collect_list("said")).alias("turns"),
+        )
+        .select("conv_id", "part", "participants", "turns.speaker", "turns.text")
+    )
+
+
+def _with_participants(parts: DataFrame, turns: DataFrame) -> DataFrame:
+    """The parts of dialogues that have ``participants``, with all of those as a list."""
+    casts = (
+        turns.where(F.col("speaker") != SYSTEM)
+        .groupBy(F.col("conv_id").alias("dialogue"))
+        .agg(F.collect_set("speaker").alias("participants"))
     )
+    return parts.join(casts, F.col("conv_id").eqNullSafe(F.col("dialogue"))).drop("dialogue")
 
 
 class ChatTemplate:
@@ -112,10 +134,12 @@ class ChatTemplate:
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def examples(self, speakers: list[str], texts: list[str]) -> Iterator[dict]:
+    def examples(
+        self, participants: list[str], speakers: list[str], texts: list[str]
+    ) -> Iterator[dict]:
         """The turns from the perspective of each participant. Texts are encoded only once."""
         bodies = [(text + TURN_END, [*self._encode(text), self._end]) for text in texts]
-        for perspective in sorted(set(speakers) - {SYSTEM}):
+        for perspective in sorted(participants):
             pieces, length, spans, ids, mask = [], 0, [], [], []
             for speaker, (body, body_ids) in zip(speakers, bodies):
                 role = _role_line(speaker, perspective)
