@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import data_files, rows, write_csv
+from tests.support import data_files, plan_of, rows, write_csv
 from tidewharf import cli
 from tidewharf.model.histories import HISTORIES
 from tidewharf.plans import catalog, delivery, load
@@ -18,6 +18,7 @@ from tidewharf.plans.summaries import row_accounting
 from tidewharf.plans.warehouse import Warehouse
 from tidewharf.quality.readiness import ExtractsNotReady, landing_readiness
 from tidewharf.session import default_settings, side_by_side
+from tidewharf.sources import tables
 from tidewharf.sources.schemas import ENTITIES, id_column
 
 TODAY = date(2025, 1, 1)
@@ -46,6 +47,19 @@ def landing(tmp_path) -> Path:
     return folder
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple[str, str]]:
+    """The last two folders and the plan of every write to a table."""
+    seen, save = [], tables._save
+
+    def watched(df, path, *arguments, **options):
+        seen.append(("/".join(path.split("/")[-2:]), plan_of(df)))
+        save(df, path, *arguments, **options)
+
+    monkeypatch.setattr(tables, "_save", watched)
+    return seen
+
+
 def land_more(landing: Path) -> None:
     """A late change, an undated one, a repeated export, and new facts, one of them twice."""
     later = {"_extracted_at": "2024-06-01T00:00:00Z"}
@@ -172,3 +186,8 @@ def test_a_stopped_and_repeated_update_equals_a_full_load(spark, landing, tmp_pa
     added = data_files(tmp_path / "updated") ^ settled
     assert {name.rpartition("/")[0] for name in added} == {"gold/dq_results_log"}
     assert warehouse().read(catalog.QUALITY_LOG).count() == 3 * 42
+
+
+def test_a_load_shuffles_only_the_daily_events_to_store_them(spark, landing, tmp_path, writes):
+    load.run_load(str(landing), Warehouse(spark, str(tmp_path / "warehouse")), load.STEPS[:-1])
+    assert [table for table, plan in writes if "REBALANCE" in plan] == ["silver/cargo_events"]

@@ -6,6 +6,7 @@ import random
 import re
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from tests.awkward import ODD_TEXT
 from tests.support import data_files, plan_of, rows
 from tidewharf import cli
 from tidewharf.plans.warehouse import Warehouse
-from tidewharf.session import shared_folder
+from tidewharf.session import default_settings, shared_folder
 from tidewharf.sources import files, merge, partitions, revisions, tables
 from tidewharf.sources.compaction import CompactionFailed, compact_table
 from tidewharf.sources.merge import MergeTable
@@ -326,3 +327,14 @@ def test_a_compaction_that_would_lose_a_row_replaces_nothing(spark, scattered, m
     with pytest.raises(CompactionFailed, match=re.escape("[Row(part=1)]")):
         compact_table(spark, scattered.path)
     assert rows(scattered.read()) == before
+
+
+@pytest.mark.parametrize(
+    ("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")]
+)
+def test_tables_use_zstandard_unless_the_session_names_a_codec(spark, tmp_path, chosen, codec):
+    with default_settings(spark, chosen):
+        tables.write_table(spark.range(3, numPartitions=1), str(tmp_path))
+    (name,) = data_files(tmp_path)
+    assert pq.read_metadata(tmp_path / name).row_group(0).column(0).compression == codec
+    assert rows(tables.read_table(spark, str(tmp_path))) == [(0,), (1,), (2,)]

@@ -60,6 +60,9 @@ class Table:
 
     ``keeps_layout`` declares that rows stay in the partitions of the first input, so that a rebuild
     from stored tables can write them file for file, without a shuffle.
+
+    ``few_partitions`` declares that the partitions are as coarse as statuses, regions or months.
+    Each task then writes a file of its own into each, and no row is shuffled just to be stored.
     """
 
     inputs: tuple[str, ...] = ()
@@ -71,6 +74,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     identity: str | None = None
     keeps_layout: bool = False
+    few_partitions: bool = False
 
     def build(self, source: Layers, given: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Derive the rows from the inputs, which are read from ``source`` unless they are given."""
@@ -128,7 +132,7 @@ def _history(spec: History, states: DataFrame) -> DataFrame:
 
 
 BRONZE = {
-    bronze_table(entity): Table(partition_by=BRONZE_PARTITIONS.get(entity, ()))
+    bronze_table(entity): Table(partition_by=BRONZE_PARTITIONS.get(entity, ()), few_partitions=True)
     for entity in ENTITIES
 }
 
@@ -142,6 +146,7 @@ SILVER = {
         stamp=SILVER_STAMP,
         partition_by=SILVER_PARTITIONS.get(entity, ()),
         keeps_layout=SILVER_PARTITIONS.get(entity) == BRONZE_PARTITIONS.get(entity),
+        few_partitions=entity != "cargo_events",
     )
     for entity in ENTITIES
 }
@@ -172,6 +177,7 @@ FACTS = {
         facts.fact_bookings,
         partition_by=BOOKING_MONTH,
         identity="booking_fact_sk",
+        few_partitions=True,
     ),
     "gold.fact_cargo_events": _gold(
         ("silver.cargo_events", "gold.dim_vessel", "gold.dim_port"),
@@ -186,6 +192,7 @@ FACTS = {
         facts.fact_cases,
         partition_by=("status",),
         identity="case_fact_sk",
+        few_partitions=True,
     ),
 }
 

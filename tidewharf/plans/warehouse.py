@@ -60,7 +60,7 @@ class Warehouse:
             recipe.partition_by,
             identity=recipe.identity,
             file_format=self.run.settings.file_format,
-            clustered=clustered,
+            clustered=clustered or recipe.few_partitions,
         )
 
     def refresh(self, tables: Collection[str]) -> None:

@@ -33,6 +33,13 @@ MAX_FOLDER_BYTES = 255
 # The characters that Spark writes as %XX in the name of a folder.
 ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
+# A task sorts all that it reads before it writes partitions, and rows take many times the room of
+# their compressed files. Splits of a quarter of Spark's own size keep that sort in memory.
+WRITE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 
 class Layout(NamedTuple):
     """How a table is stored."""
@@ -201,8 +208,16 @@ def _save(
         encoded[name] = folder_value(df.schema, name)
         encoded[_exact(name)] = F.when(encoded[name].isNull(), F.col(name))
     writer = df.withColumns(encoded).write.format(file_format).partitionBy(*partition_by)
-    with default_settings(df.sparkSession, _table_settings(df.sparkSession, partition_by)):
-        writer.save(path, **options)
+    spark = df.sparkSession
+    with default_settings(spark, WRITE_SETTINGS | _table_settings(spark, partition_by)):
+        writer.save(path, **_compression(spark, file_format), **options)
+
+
+def _compression(spark: SparkSession, file_format: str) -> dict[str, str]:
+    """Unless the session names a codec: Zstandard, at a level that is about as fast as Snappy."""
+    if file_format != "parquet" or spark.conf.get("spark.sql.parquet.compression.codec", None):
+        return {}
+    return {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def _table_settings(spark: SparkSession, partition_by: Sequence[str]) -> dict[str, str]:
