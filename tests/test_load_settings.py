@@ -191,3 +191,26 @@ def test_a_stopped_and_repeated_update_equals_a_full_load(spark, landing, tmp_pa
 def test_a_load_shuffles_only_the_daily_events_to_store_them(spark, landing, tmp_path, writes):
     load.run_load(str(landing), Warehouse(spark, str(tmp_path / "warehouse")), load.STEPS[:-1])
     assert [table for table, plan in writes if "REBALANCE" in plan] == ["silver/cargo_events"]
+
+
+def test_an_update_writes_facts_without_staging_or_regrouping(spark, landing, tmp_path, writes):
+    def warehouse() -> Warehouse:
+        return Warehouse(spark, str(tmp_path / "warehouse"), Run(TODAY, settings=SMALL_CARRIER))
+
+    load.run_load(str(landing), warehouse(), load.STEPS[:-1])
+    change = record("vessels", 2, last_updated="2023-01-01", _extracted_at="2024-06-01T00:00:00Z")
+    events = [record("cargo_events", number, event_id=f"new {number}") for number in (2, 3)]
+    write_csv(landing / "vessels/more.csv", "vessels", [change])
+    write_csv(landing / "cargo_events/more.csv", "cargo_events", events)
+    facts = tmp_path / "warehouse/gold/fact_cargo_events"
+    before = data_files(facts)
+    writes.clear()
+    load.run_update(str(landing), warehouse())
+
+    assert [table for table, _ in writes if table.startswith("_staged")] == []
+    assert [table for table, plan in writes if "REBALANCE" in plan] == ["silver/cargo_events"]
+    assert {name.split("/")[0] for name in before - data_files(facts)} == {"event_date=2024-02-15"}
+    stored = warehouse().read("gold.fact_cargo_events")
+    versions = [("1", 1), ("2", 2), ("3", 1), ("new 2", 2), ("new 3", 1)]
+    assert rows(stored, "event_id", "vessel_version") == versions
+    assert len(set(rows(stored, "event_fact_sk"))) == len(versions)

@@ -2,16 +2,17 @@
 
 New rows are appended to bronze, silver and the facts. Histories and dimensions with new rows are
 derived again, which leaves the keys of their stored versions as they are. Of the facts, only the
-partitions in which a late change affects a stored row are rewritten.
+partitions in which a late change affects a stored row are rewritten, straight from silver.
 
 A delivery's files and time stamp are recorded before anything is written. If it is stopped, the
-next run takes it up again and tells by that stamp which of its rows each table already has.
+next run takes it up again and tells by that stamp which of its rows each table already has. It
+also derives the affected fact partitions anew, which restores one that was being replaced.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 from urllib.parse import urlsplit
@@ -19,7 +20,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.functions.measures import or_zero
+from tidewharf.functions.measures import or_zero, total
 from tidewharf.model.cleaning import fact_day
 from tidewharf.model.histories import HISTORIES
 from tidewharf.operators.frames import labelled, union_all
@@ -33,7 +34,7 @@ from tidewharf.session import cut_lineage, side_by_side
 from tidewharf.sources import files
 from tidewharf.sources.landing import add_lineage, read_landing
 from tidewharf.sources.schemas import ENTITIES, FACT_ENTITIES
-from tidewharf.sources.tables import append_rows, cluster, with_identity
+from tidewharf.sources.tables import append_rows, cluster, overwrite_partitions, with_identity
 
 JOURNAL_FOLDER = "_deliveries"
 FINISHED = ".finished"
@@ -44,7 +45,8 @@ class Delivery:
     """The landed files that a warehouse lacks, and the steps that carry them through its layers.
 
     As a source of tables it has only its own raw rows, but the whole dimensions. The catalog's
-    recipes thus derive exactly the silver and fact rows that are to be added.
+    recipes thus derive exactly the silver rows that are to be added. Facts are made from those
+    rows as stored, where they are already cleaned and grouped by partition.
     """
 
     def __init__(self, landing_dir: str, warehouse: Warehouse) -> None:
@@ -61,10 +63,10 @@ class Delivery:
         self._landed: dict[str, DataFrame] = {}
 
     def read(self, table: str) -> DataFrame:
-        """The delivery's own rows of the table, or all rows of a dimension."""
+        """The delivery's own rows of a bronze or silver table, or all rows of a dimension."""
         if table in catalog.BRONZE:
             return self._landed[catalog.short_name(table)]
-        if table in catalog.SILVER or table in catalog.FACTS:
+        if table in catalog.SILVER:
             return TABLES[table].build(self)
         return self.warehouse.read(table)
 
@@ -134,23 +136,27 @@ class Delivery:
         chosen = records.where(path.isin(paths))
         return cut_lineage(add_lineage(chosen, entity, F.lit(self.run.started_at)))
 
-    def _add_own_rows(self, table: str, rewritten: Collection[str] = ()) -> None:
-        """Append the delivery's rows that the table lacks, outside the ``rewritten`` partitions."""
-        recipe, rows = TABLES[table], self.read(table)
-        partitions = self.warehouse.partitions(table)
+    def _add_own_rows(self, table: str) -> None:
+        self._append(table, self.read(table))
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        """Append those of the delivery's ``rows`` that the table lacks."""
+        recipe, partitions = TABLES[table], self.warehouse.partitions(table)
         partitions.recover()
-        if rewritten:
-            rows = partitions.outside(rows, rewritten)
         if self.is_resumed:
             stored = partitions.read().where(self._is_own(recipe.stamp or BRONZE_STAMP))
             rows = rows.exceptAll(stored.select(rows.columns))
-        arranged = self._arranged(table, rows)
+        arranged = self._arranged(table, rows, scattered=self.is_resumed)
         append_rows(arranged, partitions.path, recipe.partition_by, clustered=True)
 
-    def _arranged(self, table: str, rows: DataFrame) -> DataFrame:
-        """The rows grouped by partition, with row keys above all that the table has."""
+    def _arranged(self, table: str, rows: DataFrame, scattered: bool = False) -> DataFrame:
+        """The rows laid out as a full load writes them, with row keys above all the table has.
+
+        ``scattered`` rows have been shuffled, and so have lost their input's layout.
+        """
         recipe = TABLES[table]
-        rows = cluster(rows, recipe.partition_by)
+        if scattered or not (recipe.keeps_layout or recipe.few_partitions):
+            rows = cluster(rows, recipe.partition_by)
         if not recipe.identity:
             return rows
         highest = self.warehouse.read(table).agg(or_zero(F.max(recipe.identity))).first()[0]
@@ -172,7 +178,10 @@ class Delivery:
         )
 
     def _update_fact(self, entity: str, changes: Mapping[str, DataFrame]) -> None:
-        """A fact has no natural ids to look up, so affected partitions are derived from silver."""
+        """A fact has no natural ids to look up, so affected partitions are derived from silver.
+
+        They do not depend on the files that they replace, and so need no staged copy.
+        """
         table, source = GOLD_TABLES[entity], silver_table(entity)
         partitions, silver = self.warehouse.partitions(table), self.warehouse.read(source)
         partitions.recover()
@@ -186,9 +195,11 @@ class Delivery:
         labels = partitions.labels(union_all(affected)) if affected else []
         if labels:
             rows = TABLES[table].build(self, {source: partitions.within(silver, labels)})
-            partitions.rewrite(labels, self._arranged(table, rows))
+            arranged = self._arranged(table, rows)
+            overwrite_partitions(arranged, partitions.path, partitions.partition_by, clustered=True)
         if entity in self._landed:
-            self._add_own_rows(table, labels)
+            own = partitions.outside(silver, labels).where(self._is_own(catalog.SILVER_STAMP))
+            self._append(table, TABLES[table].build(self, {source: own}))
 
     def _is_own(self, stamp: str) -> Column:
         return F.col(stamp) == F.lit(self.run.started_at)
@@ -222,23 +233,28 @@ def delivery_effects(warehouse: Warehouse, started_at: datetime) -> DataFrame:
     def effects(entity: str, column: str, parent: str) -> DataFrame:
         spec, role = HISTORIES[parent], LOOKUP_ROLES[column]
         stored = (
-            warehouse.read(GOLD_TABLES[entity])
+            tables[GOLD_TABLES[entity]]
             .groupBy(F.col(f"{role}_sk").alias(spec.surrogate_key))
             .agg(F.count("*").alias("fact_rows"))
             .join(dimensions[parent], spec.surrogate_key, "left")
             .select("version_number", "fact_rows")
         )
         wanted = {name: name for name in ("version_number", "is_new_version")}
-        rows = warehouse.read(silver_table(entity))
-        traced = VersionLookup(dimensions[parent], spec.key).attach(
-            rows, column, fact_day(entity), wanted
-        )
-        both = stored.unionByName(
-            traced.select(*wanted, is_new.alias("is_new")), allowMissingColumns=True
+        traced = (
+            VersionLookup(dimensions[parent], spec.key)
+            .attach(tables[silver_table(entity)], column, fact_day(entity), wanted)
+            .groupBy("version_number")
+            .agg(
+                F.count_if(is_new).alias("new_rows"),
+                F.count_if(~is_new & F.col("is_new_version")).alias("rekeyed_rows"),
+            )
         )
+        both = stored.unionByName(traced, allowMissingColumns=True)
         return labelled(both, fact_table=f"fact_{entity}", lookup=role)
 
     dimensions = dict(zip(HISTORIES, side_by_side(warehouse.spark, versions_of, HISTORIES)))
+    names = [name for e in FACT_ENTITIES for name in (silver_table(e), GOLD_TABLES[e])]
+    tables = dict(zip(names, side_by_side(warehouse.spark, warehouse.read, names)))
     lookups = union_all(
         effects(entity, column, parent)
         for entity, parents in FOREIGN_KEYS.items()
@@ -247,6 +263,6 @@ def delivery_effects(warehouse: Warehouse, started_at: datetime) -> DataFrame:
     )
     return lookups.groupBy("fact_table", "lookup", "version_number").agg(
         F.sum("fact_rows").alias("fact_rows"),
-        F.count_if("is_new").alias("new_rows"),
-        F.count_if(~F.col("is_new") & F.col("is_new_version")).alias("rekeyed_rows"),
+        total("new_rows").alias("new_rows"),
+        total("rekeyed_rows").alias("rekeyed_rows"),
     )
