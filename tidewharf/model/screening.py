@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewharf.functions.labels import first_match
 from tidewharf.model.cleaning import booking_day
 from tidewharf.model.histories import HISTORIES
-from tidewharf.operators.latest import latest_rows
+from tidewharf.operators.latest import latest_rows_in_place
 from tidewharf.sources.schemas import id_column
 
 Calendar = tuple[date, date]
@@ -44,4 +44,4 @@ def usable_rows(entity: str, cleaned: DataFrame, calendar: Calendar) -> DataFram
 def kept_rows(entity: str, cleaned: DataFrame, calendar: Calendar) -> DataFrame:
     """The last usable export of each record, or of each of its days if it has a history."""
     days = [HISTORIES[entity].effective] if entity in HISTORIES else []
-    return latest_rows(usable_rows(entity, cleaned, calendar), id_column(entity), *days)
+    return latest_rows_in_place(usable_rows(entity, cleaned, calendar), id_column(entity), *days)

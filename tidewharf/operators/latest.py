@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewharf.session import cut_lineage
+
 EXTRACTED_AT = "_extracted_at"
 
+# The 64-bit words in the bitmap of repeated keys, and so the most rows that are broadcast for it.
+BITMAP_WORDS = 1 << 19
+
 
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str
@@ -25,3 +30,24 @@ def top_per_group(
 def latest_rows(df: DataFrame, *keys: str, by: Sequence[str] = (EXTRACTED_AT,)) -> DataFrame:
     """One row per key: the greatest by the ``by`` columns, where null is least."""
     return top_per_group(df, keys, [F.desc(name) for name in by], 1, "_rank").drop("_rank")
+
+
+def latest_rows_in_place(df: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`latest_rows`, for wide stored rows of which most are alone with their key.
+
+    Only hashes of the keys are shuffled to find those that repeat, which are marked in a bitmap of
+    fixed size. Unmarked rows stay where they are and the marked ones are ranked. A row that is
+    marked by coincidence ranks first, so a crowded bitmap costs time but never changes the result.
+    ``df`` is read three times and must give the same rows each time.
+    """
+    key_hash = F.col("_key_hash")
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(_key_hash & 63))")
+    hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy(key_hash).count().where(F.col("count") > 1)
+    bitmap = cut_lineage(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+
+    probed = hashed.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_alone = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) == 0
+    marked = probed.where(~is_alone).select(df.columns)
+    return probed.where(is_alone).select(df.columns).unionByName(latest_rows(marked, *keys))
