@@ -6,6 +6,7 @@ import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -252,3 +253,16 @@ def test_a_renamed_header_is_an_error_only_on_request(spark, tmp_path):
     assert rows(read_landing(spark, str(tmp_path), "users"), "user_id") == [("u",)]
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_landing(spark, str(tmp_path), "users", check_header=True).collect()
+
+
+def test_stored_tables_are_opened_side_by_side_for_counting(spark, loaded):
+    all_begun = Barrier(len(catalog.FACTS), timeout=20)
+
+    class Waiting(Warehouse):
+        def read(self, table):
+            all_begun.wait()
+            return super().read(table)
+
+    counted = load.rows_by_step(Waiting(spark, loaded[0].root), ["gold_facts"])
+    facts = sum(MINIMUM_ROWS[entity] for entity in ("bookings", "cargo_events", "cases"))
+    assert rows(counted) == [("gold_facts", facts)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import shutil
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -338,3 +339,15 @@ def test_tables_use_zstandard_unless_the_session_names_a_codec(spark, tmp_path,
     (name,) = data_files(tmp_path)
     assert pq.read_metadata(tmp_path / name).row_group(0).column(0).compression == codec
     assert rows(tables.read_table(spark, str(tmp_path))) == [(0,), (1,), (2,)]
+
+
+def test_times_are_stored_exactly_and_with_their_range(spark, tmp_path):
+    moments = [datetime(1, 1, 2, tzinfo=UTC), datetime(9999, 12, 30, 1, 2, 3, 456789, tzinfo=UTC)]
+    texts = F.lit([moment.isoformat() for moment in moments])
+    times = spark.range(1, numPartitions=1).select(F.explode(texts.cast("array<timestamp>")))
+    tables.write_table(times, str(tmp_path))
+    (name,) = data_files(tmp_path)
+    column = pq.read_metadata(tmp_path / name).row_group(0).column(0)
+    assert column.physical_type == "INT64"
+    assert [column.statistics.min, column.statistics.max] == moments
+    assert rows(tables.read_table(spark, str(tmp_path))) == rows(times)

@@ -28,7 +28,7 @@ from tidewharf.operators.latest import EXTRACTED_AT
 from tidewharf.operators.temporal import VersionLookup
 from tidewharf.plans import catalog
 from tidewharf.plans.catalog import GOLD_TABLES, TABLES, bronze_table, history_table, silver_table
-from tidewharf.plans.warehouse import Warehouse
+from tidewharf.plans.warehouse import Warehouse, read_all
 from tidewharf.quality.integrity import FOREIGN_KEYS, LOOKUP_ROLES, verify_history
 from tidewharf.session import cut_lineage, side_by_side
 from tidewharf.sources import files
@@ -254,7 +254,7 @@ def delivery_effects(warehouse: Warehouse, started_at: datetime) -> DataFrame:
 
     dimensions = dict(zip(HISTORIES, side_by_side(warehouse.spark, versions_of, HISTORIES)))
     names = [name for e in FACT_ENTITIES for name in (silver_table(e), GOLD_TABLES[e])]
-    tables = dict(zip(names, side_by_side(warehouse.spark, warehouse.read, names)))
+    tables = read_all(warehouse, names)
     lookups = union_all(
         effects(entity, column, parent)
         for entity, parents in FOREIGN_KEYS.items()

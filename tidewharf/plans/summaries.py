@@ -27,6 +27,7 @@ from tidewharf.plans.catalog import (
     short_name,
     silver_table,
 )
+from tidewharf.plans.warehouse import read_all
 from tidewharf.sources.schemas import ENTITIES, ENTITY_COLUMNS, id_column
 
 
@@ -34,11 +35,11 @@ def row_counts(layers: Layers, tables: Iterable[str]) -> DataFrame:
     """``layer``, ``table_name`` and ``row_count`` of each table."""
     return union_all(
         labelled(
-            layers.read(table).agg(F.count("*").alias("row_count")),
+            rows.agg(F.count("*").alias("row_count")),
             layer=layer_of(table),
             table_name=short_name(table),
         )
-        for table in tables
+        for table, rows in read_all(layers, tables).items()
     )
 
 

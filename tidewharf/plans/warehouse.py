@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -133,3 +133,11 @@ class PartialBuild:
             raise ValueError("bronze tables come from extracts, not from another warehouse")
         side_by_side(self.spark, store_table, tables)
         self._stored.update(tables)
+
+
+def read_all(layers: Layers, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """The tables by name. Stored ones are opened side by side, as no task runs meanwhile."""
+    names = list(tables)
+    if isinstance(layers, Warehouse):
+        return dict(zip(names, side_by_side(layers.spark, layers.read, names)))
+    return {name: layers.read(name) for name in names}

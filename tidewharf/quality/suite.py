@@ -14,7 +14,7 @@ from tidewharf.operators.frames import labelled, union_all
 from tidewharf.operators.history import History
 from tidewharf.plans.catalog import Layers, bronze_table, layer_of, short_name
 from tidewharf.plans.run import Run, Settings
-from tidewharf.plans.warehouse import Warehouse
+from tidewharf.plans.warehouse import Warehouse, read_all
 from tidewharf.quality import checks
 from tidewharf.quality.checks import WARNING, Check
 from tidewharf.session import cut_lineage
@@ -97,8 +97,11 @@ def _measure(
     suite: Mapping[str, ChecksOfTable],
     prepared: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
+    tables = dict(prepared or {})
+    tables |= read_all(layers, [table for table in suite if table not in tables])
+
     def results(table: str) -> DataFrame:
-        rows = prepared[table] if table in (prepared or ()) else layers.read(table)
+        rows = tables[table]
         return checks.run_checks(rows, layer_of(table), short_name(table), list(suite[table](rows)))
 
     return union_all(map(results, suite))

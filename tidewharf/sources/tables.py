@@ -35,9 +35,11 @@ ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 # A task sorts all that it reads before it writes partitions, and rows take many times the room of
 # their compressed files. Splits of a quarter of Spark's own size keep that sort in memory.
+# Times are stored as integers, which unlike Spark's INT96 let a filter on a stamp skip whole files.
 WRITE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
