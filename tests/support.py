@@ -69,9 +69,10 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
 
 
 def run_sql(sql: str, source_dir: str) -> pa.Table:
-    """Run DuckDB SQL over a folder of extracts."""
+    """Run DuckDB SQL over a folder of extracts, and over its documents if it has any."""
+    documents = ["documents"] if Path(source_dir, "documents.parquet").exists() else []
     with duckdb.connect() as database:
-        for name in EXTRACT_COLUMNS:
+        for name in [*EXTRACT_COLUMNS, *documents]:
             database.read_parquet(f"{source_dir}/{name}.parquet").create_view(name)
         return pa.table(database.sql(sql))
 
